@@ -35,13 +35,13 @@ def payload_state(info: DataFrame) -> DataFrame:
 def request_outcomes(requests: DataFrame, info: DataFrame, bars: DataFrame) -> DataFrame:
     """Every request with its outcome.
 
-    Columns: ``request_id, batch_id, run_date, Ticker, request_error,
+    Columns: ``request_id, batch_id, run_date, Ticker, requested_at, request_error,
     bars_fetched_at, info_fetched_at, info_error, reason, accepted``.
     ``reason`` is NULL for accepted requests, otherwise ``history_error``,
     ``empty_history`` or ``info_error``, tested in that order. Symbols match
     exactly, so padded or lower-case symbols never find bars.
     """
-    req = requests.select("request_id", "batch_id", "run_date", "Ticker",
+    req = requests.select("request_id", "batch_id", "run_date", "Ticker", "requested_at",
                           F.col("error").alias("request_error"))
     out = (req.join(responses(bars), RESPONSE_KEY, "left")
               .join(payload_state(info), RESPONSE_KEY, "left"))

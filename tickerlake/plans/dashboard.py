@@ -21,6 +21,84 @@ from tickerlake.plans.common import start
 from tickerlake.session import DEFAULT_RUN_DATE
 from tickerlake.sources.landings import Landings, watchlists
 
+from tickerlake.plans import sqlparts as sq
+
+# Reference statements (DuckDB) of what the entry points return, default run.
+MART_CTES = f"""{sq.bronze_ctes(sq.run_filter())},
+silver AS ({sq.silver_select('bronze')}),
+price_mart AS (SELECT Ticker, CAST(substr(Date, 1, 10) AS DATE) AS Date, Open, High, Low, Close, Volume
+               FROM silver),
+ind_mart AS (SELECT Ticker, CAST(substr(Date, 1, 10) AS DATE) AS Date, Volatility_30d FROM silver),
+fund_mart AS (SELECT Ticker, {sq.FUND} FROM silver),
+members AS (
+  SELECT DISTINCT w.watchlist_id, t.Ticker
+  FROM watchlists w
+  JOIN (SELECT DISTINCT Ticker FROM price_mart) t
+    ON upper(regexp_replace(w.Ticker, '^\\s+|\\s+$', '', 'g')) = t.Ticker),
+means AS (SELECT Ticker, avg(Volatility_30d) AS m FROM ind_mart GROUP BY Ticker),
+caps AS (SELECT Ticker, max("Market_Cap") AS Market_Cap FROM fund_mart GROUP BY Ticker)"""
+
+PRICE_TREND_SQL = f"WITH {MART_CTES}\nSELECT Ticker, Date, Close FROM price_mart"
+
+MARKET_PRICE_TREND_SQL = f"""WITH {MART_CTES}
+SELECT Date, avg(Close) AS Close, count(Close) AS tickers FROM price_mart GROUP BY Date"""
+
+LOWEST_VOLATILITY_TOP5_SQL = f"""WITH {MART_CTES},
+top AS (SELECT Ticker, row_number() OVER (ORDER BY m, Ticker) AS rk FROM means QUALIFY rk <= 5)
+SELECT i.Ticker, i.Date, i.Volatility_30d, CAST(t.rk AS INTEGER) AS rank
+FROM ind_mart i JOIN top t ON t.Ticker = i.Ticker"""
+
+PE_VS_PB_SQL = f"""WITH {MART_CTES}
+SELECT Ticker, max(PE_Ratio) AS PE_Ratio, max(PB_Ratio) AS PB_Ratio FROM fund_mart GROUP BY Ticker"""
+
+MARKET_CAP_SHARE_SQL = f"""WITH {MART_CTES}
+SELECT Ticker, Market_Cap,
+       CASE WHEN sum(Market_Cap) OVER () = 0 THEN NULL ELSE Market_Cap / sum(Market_Cap) OVER () END AS share,
+       CAST(row_number() OVER (ORDER BY Market_Cap DESC, Ticker) AS INTEGER) AS rank
+FROM caps"""
+
+PRICE_MART_LOCAL_DATES_SQL = f"""WITH {sq.bronze_ctes(sq.run_filter())}
+SELECT Ticker,
+       CAST(timezone(CASE WHEN Ticker LIKE '%.T' THEN 'Asia/Tokyo'
+                          WHEN Ticker LIKE '%.L' THEN 'Europe/London'
+                          ELSE 'America/New_York' END, Date) AS DATE) AS Date,
+       Open, High, Low, Close, Volume
+FROM bronze"""
+
+WATCHLIST_MEMBERS_SQL = f"WITH {MART_CTES}\nSELECT watchlist_id, Ticker FROM members"
+
+WATCHLIST_PRICE_TREND_SQL = f"""WITH {MART_CTES}
+SELECT m.watchlist_id, p.Ticker, p.Date, p.Close FROM members m JOIN price_mart p ON p.Ticker = m.Ticker"""
+
+WATCHLIST_LOWEST_VOLATILITY_SQL = f"""WITH {MART_CTES},
+top AS (
+  SELECT m.watchlist_id, m.Ticker,
+         row_number() OVER (PARTITION BY m.watchlist_id ORDER BY s.m, m.Ticker) AS rk
+  FROM members m JOIN means s ON s.Ticker = m.Ticker QUALIFY rk <= 5)
+SELECT t.watchlist_id, i.Ticker, i.Date, i.Volatility_30d, CAST(t.rk AS INTEGER) AS rank
+FROM top t JOIN ind_mart i ON i.Ticker = t.Ticker"""
+
+WATCHLIST_MARKET_CAP_SHARE_SQL = f"""WITH {MART_CTES},
+mc AS (SELECT m.watchlist_id, c.Ticker, c.Market_Cap,
+              sum(c.Market_Cap) OVER (PARTITION BY m.watchlist_id) AS total
+       FROM members m JOIN caps c ON c.Ticker = m.Ticker)
+SELECT watchlist_id, Ticker, Market_Cap,
+       CASE WHEN total = 0 THEN NULL ELSE Market_Cap / total END AS share,
+       CAST(row_number() OVER (PARTITION BY watchlist_id ORDER BY Market_Cap DESC, Ticker) AS INTEGER) AS rank
+FROM mc"""
+
+WATCHLIST_PE_VS_PB_SQL = f"""WITH {MART_CTES},
+pp AS (SELECT Ticker, max(PE_Ratio) AS PE_Ratio, max(PB_Ratio) AS PB_Ratio FROM fund_mart GROUP BY Ticker)
+SELECT m.watchlist_id, m.Ticker, pp.PE_Ratio, pp.PB_Ratio FROM members m JOIN pp ON pp.Ticker = m.Ticker"""
+
+DAILY_PRICE_CHANGE_SQL = f"""WITH {sq.bronze_ctes(sq.run_filter())}
+SELECT Ticker, Date, Close, Close - lag(Close) OVER (PARTITION BY Ticker ORDER BY Date) AS Price_Change
+FROM bronze"""
+
+GAIN_LOSS_AVERAGES_SQL = f"""WITH {sq.bronze_ctes(sq.run_filter())}
+SELECT Ticker, Date, Gain, Loss, avg_gain AS Avg_Gain, avg_loss AS Avg_Loss, RS, {sq.rsi()} AS RSI_14
+FROM ({sq.indicator_select('bronze')})"""
+
 
 def run_silver(landings: Landings, run_date: str) -> DataFrame:
     """Silver rows of one run, straight from the landings (nothing written)."""

@@ -22,6 +22,37 @@ from tickerlake.schemas import HISTORY, HISTORY_TABLE
 from tickerlake.session import DEFAULT_AS_OF, checkpoint_root
 from tickerlake.sources import warehouse as wh
 
+from tickerlake.plans import sqlparts as sq
+from tickerlake.plans.silver import FUNDAMENTALS_LATEST_CTE
+
+# Reference statements (DuckDB) of what the entry points return, defaults.
+HISTORY_COLS = "Ticker, Date, Open, High, Low, Close, Volume, run_date, batch_id"
+IND_COLS = "Ticker, Date, Close, Moving_Avg_5, Moving_Avg_20, Moving_Avg_50, Volatility_30d"
+
+CONSOLIDATE_PRICE_HISTORY_SQL = f"WITH {sq.history_ctes()}\nSELECT {HISTORY_COLS} FROM history"
+
+TECHNICAL_INDICATORS_HISTORY_SQL = f"""WITH {sq.history_ctes()}
+SELECT {IND_COLS}, {sq.rsi()} AS RSI_14 FROM ({sq.indicator_select('history')})"""
+
+TRAILING_YEAR_BARS_SQL = f"""WITH {sq.history_ctes()}
+SELECT {HISTORY_COLS} FROM history WHERE {sq.trailing_filter()}"""
+
+LEAST_VOLATILE_PAST_YEAR_SQL = f"""WITH {sq.history_ctes()},
+recent AS (SELECT Ticker, Date, Close FROM history WHERE {sq.trailing_filter()}),
+vol AS (SELECT Ticker, Date, Volatility_30d FROM ({sq.indicator_select('recent')})),
+top AS (SELECT Ticker, row_number() OVER (ORDER BY m, Ticker) AS rk
+        FROM (SELECT Ticker, avg(Volatility_30d) AS m FROM vol GROUP BY Ticker) QUALIFY rk <= 5)
+SELECT v.Ticker, v.Date, v.Volatility_30d, CAST(t.rk AS INTEGER) AS rank
+FROM vol v JOIN top t ON t.Ticker = v.Ticker"""
+
+FUNDAMENTALS_LATEST_SQL = f"""WITH {sq.outcome_ctes()},
+{FUNDAMENTALS_LATEST_CTE}
+SELECT * FROM fund_latest"""
+
+LATEST_INDICATORS_SQL = f"""WITH {sq.history_ctes()},
+ind AS (SELECT {IND_COLS}, {sq.rsi()} AS RSI_14 FROM ({sq.indicator_select('history')}))
+SELECT * FROM ind QUALIFY row_number() OVER (PARTITION BY Ticker ORDER BY Date DESC) = 1"""
+
 HISTORY_BUCKETS = 32
 BUCKET = "ticker_bucket"
 HISTORY_STORED = T.StructType(list(HISTORY.fields) + [

@@ -28,6 +28,32 @@ from tickerlake.schemas import (
 from tickerlake.session import DEFAULT_RUN_DATE
 from tickerlake.sources import warehouse as wh
 
+from tickerlake.plans import sqlparts as sq
+
+# Reference statements (DuckDB) of what the entry points return, default run.
+SILVER_CTES = f"{sq.bronze_ctes(sq.run_filter())},\nsilver AS ({sq.silver_select('bronze')})"
+MART_DAY = "CAST(substr(Date, 1, 10) AS DATE) AS Date"
+
+PUBLISH_PRICE_MART_SQL = f"""WITH {SILVER_CTES}
+SELECT Ticker, {MART_DAY}, Open, High, Low, Close, Volume FROM silver"""
+
+PUBLISH_INDICATOR_MART_SQL = f"""WITH {SILVER_CTES}
+SELECT Ticker, {MART_DAY}, Moving_Avg_5, Moving_Avg_20, Moving_Avg_50, Volatility_30d, RSI_14
+FROM silver"""
+
+PUBLISH_FUNDAMENTALS_MART_SQL = f"""WITH {SILVER_CTES}
+SELECT Ticker, {sq.FUND} FROM silver"""
+
+REFRESH_MARTS_SQL = f"""WITH {SILVER_CTES}
+SELECT 'bronze' AS table_name, count(*) AS row_count FROM bronze
+UNION ALL SELECT 'rejects', count(*) FROM outcomes WHERE reason IS NOT NULL
+UNION ALL SELECT 'fact_stock_prices_silver', count(*) FROM silver
+UNION ALL SELECT 'fact_stock_prices', count(*) FROM silver
+UNION ALL SELECT 'fact_technical_indicators', count(*) FROM silver
+UNION ALL SELECT 'fact_fundamental_metrics', count(*) FROM silver"""
+
+PRICE_WINDOW_LOOKUP_SQL = PUBLISH_PRICE_MART_SQL
+
 
 def publish_price(spark: SparkSession, root: str) -> None:
     """Replace ``fact_stock_prices``: partitioned by Date, sorted by Ticker per day."""

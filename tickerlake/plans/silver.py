@@ -7,13 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.operators import history as hist
 from tickerlake.operators.silver import to_silver
 from tickerlake.plans.common import start
+from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.ingest import backfill_runs, ingest_run, read_bronze
-from tickerlake.schemas import BRONZE, BRONZE_TABLE, SILVER, SILVER_BY_RUN_TABLE, SILVER_TABLE
+from tickerlake.schemas import (
+    BRONZE,
+    BRONZE_TABLE,
+    FUNDAMENTAL_COLUMNS,
+    SILVER,
+    SILVER_BY_RUN_TABLE,
+    SILVER_TABLE,
+)
 from tickerlake.session import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings
 
 
+# Reference statements (DuckDB) of what the entry points return, defaults.
+BRONZE_TO_SILVER_SQL = f"WITH {sq.bronze_ctes(sq.run_filter())}\n{sq.silver_select('bronze')}"
+
+SILVER_ALL_SNAPSHOTS_SQL = (f"WITH {sq.bronze_ctes()}\n"
+                            + sq.silver_select("bronze", keys="run_date, Ticker", extra=", run_date"))
+
+FUNDAMENTALS_LATEST_CTE = f"""latest_payload AS (
+  SELECT Ticker, run_date, batch_id FROM (
+    SELECT Ticker, run_date, batch_id,
+           row_number() OVER (PARTITION BY Ticker ORDER BY info_fetched_at DESC, batch_id DESC) AS rn
+    FROM accepted) WHERE rn = 1),
+fund_latest AS (
+  SELECT l.Ticker, l.run_date, l.batch_id, {', '.join(f'p."{c}"' for c in FUNDAMENTAL_COLUMNS)}
+  FROM latest_payload l JOIN payload p ON p.batch_id = l.batch_id AND p.Ticker = l.Ticker)"""
+
+SILVER_FROM_HISTORY_SQL = f"""WITH {sq.history_ctes()},
+{FUNDAMENTALS_LATEST_CTE},
+recent AS (
+  SELECT h.Ticker, h.Date, h.Open, h.High, h.Low, h.Close, h.Volume,
+         {', '.join(f'f."{c}"' for c in FUNDAMENTAL_COLUMNS)}
+  FROM history h JOIN fund_latest f ON f.Ticker = h.Ticker
+  WHERE {sq.trailing_filter().replace("(Date)", "(h.Date)")})
+{sq.silver_select('recent')}"""
+
+
 def silver_run(spark: SparkSession, root: str, run_date: str) -> None:
     """Replace the silver table with the silver rows of exactly one bronze snapshot."""
     wh.write_table(to_silver(read_bronze(spark, root, run_date)), root, SILVER_TABLE)

@@ -92,11 +92,11 @@ FROM (
     avg(Gain) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_gain,
     avg(Loss) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_loss,
     CASE WHEN len(closes30) >= 2 THEN sqrt(
-      list_reduce(list_transform(closes30, x -> (x - mean30) * (x - mean30)), (a, b) -> a + b)
+      list_reduce(list_transform(closes30, lambda x: (x - mean30) * (x - mean30)), lambda a, b: a + b)
       / (len(closes30) - 1)) ELSE 0.0 END AS Volatility_30d
   FROM (
     SELECT *,
-      CASE WHEN len(closes30) > 0 THEN list_reduce(closes30, (a, b) -> a + b) / len(closes30) END AS mean30,
+      CASE WHEN len(closes30) > 0 THEN list_reduce(closes30, lambda a, b: a + b) / len(closes30) END AS mean30,
       CASE WHEN chg > 0 THEN chg ELSE 0.0 END AS Gain,
       CASE WHEN chg < 0 THEN -chg ELSE 0.0 END AS Loss
     FROM (
@@ -105,7 +105,7 @@ FROM (
         avg({close}) OVER ({w} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS Moving_Avg_20,
         avg({close}) OVER ({w} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS Moving_Avg_50,
         list_filter(list({close}) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
-                    x -> x IS NOT NULL) AS closes30,
+                    lambda x: x IS NOT NULL) AS closes30,
         {close} - lag({close}) OVER ({w}) AS chg
       FROM {src})))"""
 
