@@ -18,10 +18,15 @@ from tickerlake.operators import dashboard as dash
 from tickerlake.operators import history as hist
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.plans.common import start
-from tickerlake.schemas import HISTORY, HISTORY_TABLE
+from tickerlake.schemas import (
+    HISTORY,
+    HISTORY_TABLE,
+    INDICATOR_COLUMNS,
+    INDICATOR_HISTORY_COLUMNS,
+    INDICATOR_HISTORY_TABLE,
+)
 from tickerlake.session import DEFAULT_AS_OF, checkpoint_root
 from tickerlake.sources import warehouse as wh
-
 from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.silver import FUNDAMENTALS_LATEST_CTE
 
@@ -59,6 +64,11 @@ HISTORY_STORED = T.StructType(list(HISTORY.fields) + [
     T.StructField(hist.ARRIVAL, T.TimestampType(), True),
     T.StructField(BUCKET, T.IntegerType(), True),
 ])
+INDICATOR_HISTORY_STORED = T.StructType(
+    [T.StructField("Ticker", T.StringType()), T.StructField("Date", T.TimestampType()),
+     T.StructField("Close", T.DoubleType())]
+    + [T.StructField(c, T.DoubleType()) for c in INDICATOR_COLUMNS]
+    + [T.StructField(BUCKET, T.IntegerType())])
 
 
 def ticker_bucket(ticker="Ticker", buckets: int = HISTORY_BUCKETS):
@@ -71,25 +81,51 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
-                       buckets: int = HISTORY_BUCKETS) -> None:
-    """Upsert candidate bars (history columns plus ``fetched_at``) into the history."""
+                       buckets: int = HISTORY_BUCKETS) -> list[int]:
+    """Upsert candidate bars (history columns plus ``fetched_at``) into the history.
+
+    Returns the ticker buckets that were rewritten.
+    """
     incoming = hist.latest_bars(candidates).withColumn(BUCKET, ticker_bucket(buckets=buckets))
+    # At most `buckets` distinct ids reach the driver: a fixed bound.
+    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    if not touched:
+        return touched
     merged = incoming
     if wh.table_exists(spark, root, HISTORY_TABLE):
-        # At most `buckets` distinct ids reach the driver: a fixed bound.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
         existing = read_history(spark, root).where(F.col(BUCKET).isin(touched))
         union = existing.drop(BUCKET).unionByName(incoming.drop(BUCKET))
         merged = hist.latest_bars(union).withColumn(BUCKET, ticker_bucket(buckets=buckets))
         checkpoint_root(spark, fallback=f"{root}/_checkpoints")
         merged = merged.checkpoint(eager=True)
+    write_buckets(merged.select(*HISTORY_STORED.fieldNames()), root, HISTORY_TABLE)
+    return touched
+
+
+def write_buckets(df: DataFrame, root: str, table: str) -> None:
+    """Replace the ticker buckets present in ``df``; other buckets stay untouched."""
     keys = [BUCKET, "Ticker", "Date"]
-    (merged.select(*HISTORY_STORED.fieldNames())
-           .repartitionByRange(*keys).sortWithinPartitions(*keys)
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(wh.table_path(root, HISTORY_TABLE)))
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BUCKET).parquet(wh.table_path(root, table)))
+
+
+def refresh_indicators(spark: SparkSession, root: str, touched: list[int]) -> None:
+    """Recompute the indicator history of every ticker in the given buckets.
+
+    A revised or late bar changes its own row and every later row of its
+    ticker (the expanding RSI reaches back to the first bar), so each touched
+    ticker is recomputed whole from the stored history; other buckets are
+    not read or written.
+    """
+    history = read_history(spark, root).where(F.col(BUCKET).isin(touched))
+    indicators = hist.indicator_history(history).withColumn(BUCKET, ticker_bucket())
+    write_buckets(indicators, root, INDICATOR_HISTORY_TABLE)
+
+
+def read_indicator_history(spark: SparkSession, root: str) -> DataFrame:
+    return wh.read_table(spark, root, INDICATOR_HISTORY_TABLE, INDICATOR_HISTORY_STORED) \
+             .select(*INDICATOR_HISTORY_COLUMNS)
 
 
 # Entry points ----------------------------------------------------------------
