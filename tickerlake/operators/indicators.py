@@ -37,17 +37,24 @@ def trailing_mean(value: str, rows: int, w) -> Column:
     return F.avg(value).over(w.rowsBetween(-(rows - 1), Window.currentRow))
 
 
-def sample_stddev(values: Column) -> Column:
-    """Sample standard deviation of an array of doubles, 0 below two values.
+def array_mean(values: Column) -> Column:
+    """Mean of an array of doubles as a left fold in array order (NULL when empty)."""
+    n = F.size(values)
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(n > 0, total / F.greatest(n, F.lit(1)))
+
+
+def sample_stddev(values: Column, mean: Column) -> Column:
+    """Sample standard deviation of an array of doubles around its ``mean``; 0 below two values.
 
-    Two passes over the window's values (mean, then squared deviations) in
-    frame order: numerically stable and independent of how the engine splits
-    the frame, so reruns give bit-identical results.
+    Two passes over the window's values (the mean, then squared deviations)
+    in frame order: numerically stable, and independent of how the engine
+    splits the frame, so reruns give bit-identical results. ``mean`` must be
+    a column already computed (see ``array_mean``) so the fold reads it once.
     """
     n = F.size(values)
-    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.greatest(n, F.lit(1))
     m2 = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.when(n >= 2, F.sqrt(m2 / (n - 1))).otherwise(F.lit(0.0))
+    return F.when(n >= 2, F.sqrt(m2 / F.greatest(n - 1, F.lit(1)))).otherwise(F.lit(0.0))
 
 
 def with_price_change(df: DataFrame, keys=("Ticker",), value: str = "Close") -> DataFrame:
@@ -84,6 +91,7 @@ def with_indicators(df: DataFrame, keys=("Ticker",), value: str = "Close") -> Da
         *[trailing_mean(value, n, w).alias(name) for name, n in MOVING_AVERAGES.items()],
         closes.alias("_closes30"),
         (F.col(value) - F.lag(value).over(w)).alias("Price_Change"),
-    ).withColumn("Volatility_30d", sample_stddev(F.col("_closes30")))
+    ).withColumn("_mean30", array_mean(F.col("_closes30")))
+    staged = staged.withColumn("Volatility_30d", sample_stddev(F.col("_closes30"), F.col("_mean30")))
     out = with_gain_loss(staged, keys)
-    return out.drop("_closes30", "Price_Change", "Gain", "Loss", "Avg_Gain", "Avg_Loss", "RS")
+    return out.drop("_closes30", "_mean30", "Price_Change", "Gain", "Loss", "Avg_Gain", "Avg_Loss", "RS")
