@@ -59,8 +59,10 @@ def _table_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids.append(page_id)
                 idx.append(i)
                 cells.append(row)
-        yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"),
-                            "row_index": pd.Series(idx, dtype="int32"), "cells": cells})
+        if ids:
+            yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"),
+                                "row_index": pd.Series(idx, dtype="int32"),
+                                "cells": pd.Series(cells, dtype="object")})
 
 
 def _section_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,6 +70,8 @@ def _section_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for page_id, html in zip(batch["page_id"], batch["html"]):
             rows.extend((page_id, *entry) for entry in section_entries(html))
+        if not rows:
+            continue
         frame = pd.DataFrame(rows, columns=SECTION_ROWS.fieldNames())
         yield frame.astype({"page_id": "int64", "section_index": "int32", "entry_index": "Int32"})
 
