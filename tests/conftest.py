@@ -7,6 +7,7 @@ the TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -42,4 +43,6 @@ def spark(scratch):
 
 @pytest.fixture
 def warehouse(scratch, request):
-    return tempfile.mkdtemp(prefix=f"{request.node.name[:40]}-", dir=scratch)
+    # Spark reads paths as glob patterns, so keep brackets out of folder names.
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", request.node.name)[:60]
+    return tempfile.mkdtemp(prefix=f"{name}-", dir=scratch)

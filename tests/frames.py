@@ -88,3 +88,8 @@ def assert_same(df, con, sql: str, rel: float = 1e-9, key_cols: int | None = Non
     for a, b in zip(srows, drows):
         assert _close(a, b, rel), f"row differs:\n spark {a}\n duck  {b}"
     return len(srows)
+
+
+def sorted_rows(df) -> list[tuple]:
+    """A Spark frame's rows as tuples in a total order (NULLs first)."""
+    return sorted((tuple(r) for r in df.collect()), key=_key)
