@@ -1,4 +1,4 @@
-"""Every report equals its reference SQL statement run by DuckDB on the same tables."""
+"""Every report equals its SQL statement statement run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

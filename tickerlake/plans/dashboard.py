@@ -23,7 +23,7 @@ from tickerlake.sources.landings import Landings, watchlists
 
 from tickerlake.plans import sqlparts as sq
 
-# Reference statements (DuckDB) of what the entry points return, default run.
+# DuckDB statements of what the entry points return, default run.
 MART_CTES = f"""{sq.bronze_ctes(sq.run_filter())},
 silver AS ({sq.silver_select('bronze')}),
 price_mart AS (SELECT Ticker, CAST(substr(Date, 1, 10) AS DATE) AS Date, Open, High, Low, Close, Volume

@@ -30,7 +30,7 @@ from tickerlake.sources import warehouse as wh
 from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.silver import FUNDAMENTALS_LATEST_CTE
 
-# Reference statements (DuckDB) of what the entry points return, defaults.
+# DuckDB statements of what the entry points return, defaults.
 HISTORY_COLS = "Ticker, Date, Open, High, Low, Close, Volume, run_date, batch_id"
 IND_COLS = "Ticker, Date, Close, Moving_Avg_5, Moving_Avg_20, Moving_Avg_50, Volatility_30d"
 

@@ -23,7 +23,7 @@ from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings
 
 
-# Reference statements (DuckDB) of what the entry points return, default run.
+# DuckDB statements of what the entry points return, default run.
 INGEST_BRONZE_SNAPSHOT_SQL = f"WITH {bronze_ctes(run_filter())}\nSELECT * FROM bronze"
 
 FETCH_REJECTS_SQL = f"""WITH {outcome_ctes(run_filter())}

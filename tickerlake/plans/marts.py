@@ -30,7 +30,7 @@ from tickerlake.sources import warehouse as wh
 
 from tickerlake.plans import sqlparts as sq
 
-# Reference statements (DuckDB) of what the entry points return, default run.
+# DuckDB statements of what the entry points return, default run.
 SILVER_CTES = f"{sq.bronze_ctes(sq.run_filter())},\nsilver AS ({sq.silver_select('bronze')})"
 MART_DAY = "CAST(substr(Date, 1, 10) AS DATE) AS Date"
 

@@ -10,7 +10,7 @@ from tickerlake.operators.bronze import bronze_rows
 from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.common import start
 
-# Reference statements (DuckDB) of what the entry points return.
+# DuckDB statements of what the entry points return.
 SNAPSHOT_INVENTORY_SQL = f"""WITH {sq.bronze_ctes()},
 per_run AS (
   SELECT run_date, count(*) AS requests,

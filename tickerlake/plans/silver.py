@@ -22,7 +22,7 @@ from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings
 
 
-# Reference statements (DuckDB) of what the entry points return, defaults.
+# DuckDB statements of what the entry points return, defaults.
 BRONZE_TO_SILVER_SQL = f"WITH {sq.bronze_ctes(sq.run_filter())}\n{sq.silver_select('bronze')}"
 
 SILVER_ALL_SNAPSHOTS_SQL = (f"WITH {sq.bronze_ctes()}\n"

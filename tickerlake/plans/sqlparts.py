@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL statements (DuckDB dialect).
+"""Building blocks of the SQL statements (DuckDB dialect) that state what reports return.
 
 Each job module states, as a top-level SQL constant, what one of its reports
 returns, written independently of the Spark plan; the test suite runs the
