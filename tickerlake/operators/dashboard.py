@@ -1,7 +1,7 @@
 """The dashboard's chart data, computed from the gold marts.
 
 Each function takes mart DataFrames and returns the rows one chart plots.
-The ``*_by_watchlist`` variants apply the same rule inside every user list.
+The ``watchlist_*`` variants apply the same rule inside every user list.
 """
 
 from __future__ import annotations
@@ -39,7 +39,11 @@ def mean_volatility(indicators: DataFrame) -> DataFrame:
 
 
 def lowest_volatility(indicators: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` calmest tickers and their daily volatility series, ranked from 1."""
+    """The ``k`` calmest tickers and their daily volatility series, ranked from 1.
+
+    ``indicators`` is read twice (ranking, then the series): pass stored or
+    checkpointed rows when it is expensive to compute.
+    """
     chosen = top_k(mean_volatility(indicators), [F.col("mean_volatility"), F.col("Ticker")], k)
     # At most k rows: a broadcast of a fixed, tiny size.
     series = indicators.join(F.broadcast(chosen.select("Ticker", "rank")), "Ticker", "inner")
@@ -63,7 +67,11 @@ def _share(cap, total):
 
 def market_cap_share(fundamentals: DataFrame) -> DataFrame:
     """Treemap rows: cap, share of the total (NULL if the total is 0), rank by cap."""
-    caps = market_caps(fundamentals)
+    return cap_share(market_caps(fundamentals))
+
+
+def cap_share(caps: DataFrame) -> DataFrame:
+    """Share of the total and rank for per-ticker caps (``Ticker, Market_Cap``)."""
     total = caps.select(F.sum("Market_Cap")).scalar()
     shared = caps.withColumn("share", _share(F.col("Market_Cap"), total))
     return global_rank(shared, [F.col("Market_Cap").desc(), F.col("Ticker")])

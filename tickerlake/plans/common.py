@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.session import prepare, warehouse_root
+from tickerlake.session import checkpoint_root, prepare, warehouse_root
 from tickerlake.sources.landings import Landings
 
 
@@ -13,3 +13,21 @@ def start(spark: SparkSession, landing_dir: str, warehouse: str | None = None):
     prepare(spark)
     root = warehouse or warehouse_root(spark, landing_dir)
     return Landings.read(spark, landing_dir), root
+
+
+def materialize(df: DataFrame, landing_dir: str, name: str) -> DataFrame:
+    """Store a frame a plan reads more than once, and read it back.
+
+    The rows are written as Parquet under the cluster's shared checkpoint
+    folder (``spark.checkpoint.dir``; a folder in the warehouse if the session
+    names none), in one folder per landing area and ``name`` that each run
+    replaces. Later references read the stored columns instead of recomputing
+    the landings-to-silver chain, and a lost executor cannot force that
+    recomputation either.
+    """
+    spark = df.sparkSession
+    root = warehouse_root(spark, landing_dir)
+    base = checkpoint_root(spark, fallback=f"{root}/_checkpoints")
+    path = f"{base.rstrip('/')}/tickerlake/{root.rstrip('/').rsplit('/', 1)[-1]}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

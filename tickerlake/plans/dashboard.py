@@ -17,7 +17,7 @@ from tickerlake.operators import marts
 from tickerlake.operators.bronze import bronze_rows
 from tickerlake.operators.indicators import with_gain_loss, with_price_change
 from tickerlake.operators.silver import to_silver
-from tickerlake.plans.common import start
+from tickerlake.plans.common import materialize, start
 from tickerlake.session import DEFAULT_RUN_DATE
 from tickerlake.sources.landings import Landings, watchlists
 
@@ -111,7 +111,13 @@ def _silver(spark, landing_dir, run_date):
 
 
 def _members(spark, landing_dir, silver):
-    return dash.watchlist_members(watchlists(spark, landing_dir), marts.price_mart(silver))
+    members = dash.watchlist_members(watchlists(spark, landing_dir), marts.price_mart(silver))
+    return materialize(members, landing_dir, "watchlist_members")
+
+
+def _volatility_series(silver, landing_dir):
+    series = marts.indicator_mart(silver).select("Ticker", "Date", "Volatility_30d")
+    return materialize(series, landing_dir, "volatility_series")
 
 
 def price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -124,7 +130,7 @@ def market_price_trend(spark: SparkSession, landing_dir: str, run_date: str = DE
 
 def lowest_volatility_top5(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                            k: int = 5) -> DataFrame:
-    return dash.lowest_volatility(marts.indicator_mart(_silver(spark, landing_dir, run_date)), k)
+    return dash.lowest_volatility(_volatility_series(_silver(spark, landing_dir, run_date), landing_dir), k)
 
 
 def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -132,7 +138,8 @@ def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_
 
 
 def market_cap_share(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return dash.market_cap_share(marts.fundamentals_mart(_silver(spark, landing_dir, run_date)))
+    caps = dash.market_caps(marts.fundamentals_mart(_silver(spark, landing_dir, run_date)))
+    return dash.cap_share(materialize(caps, landing_dir, "market_caps"))
 
 
 def price_mart_local_dates(spark: SparkSession, landing_dir: str,
@@ -155,7 +162,7 @@ def watchlist_lowest_volatility(spark: SparkSession, landing_dir: str, run_date:
                                 k: int = 5) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
     return dash.watchlist_lowest_volatility(_members(spark, landing_dir, silver),
-                                            marts.indicator_mart(silver), k)
+                                            _volatility_series(silver, landing_dir), k)
 
 
 def watchlist_market_cap_share(spark: SparkSession, landing_dir: str,

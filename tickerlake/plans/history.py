@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tickerlake.operators import dashboard as dash
 from tickerlake.operators import history as hist
 from tickerlake.operators.indicators import with_indicators
-from tickerlake.plans.common import start
+from tickerlake.plans.common import materialize, start
 from tickerlake.schemas import (
     HISTORY,
     HISTORY_TABLE,
@@ -155,7 +155,7 @@ def least_volatile_past_year(spark: SparkSession, landing_dir: str, as_of: str =
     landings, _ = start(spark, landing_dir)
     bars = hist.trailing_year(hist.consolidate(landings), as_of).select("Ticker", "Date", "Close")
     vol = with_indicators(bars).select("Ticker", "Date", "Volatility_30d")
-    return dash.lowest_volatility(vol, k)
+    return dash.lowest_volatility(materialize(vol, landing_dir, "trailing_volatility"), k)
 
 
 def fundamentals_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
