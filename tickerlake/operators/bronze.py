@@ -23,39 +23,40 @@ def fundamentals_payload(info: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(RESPONSE_KEY)
 
 
-def attach_fundamentals(winners: DataFrame, info: DataFrame) -> DataFrame:
-    """Winning responses with the seven fundamentals of their own payload.
-
-    Only the winners' payloads are parsed; the (large) JSON text of the other
-    payloads is never carried past the join.
-    """
-    payloads = info.where(F.col("error").isNull()).select(*RESPONSE_KEY, "info")
-    return (winners.join(payloads, RESPONSE_KEY, "inner")
-                   .select("run_date", *RESPONSE_KEY, *parse_fundamentals("info"))
-                   .dropDuplicates(["run_date", *RESPONSE_KEY]))
+def payload_fundamentals(info: DataFrame) -> DataFrame:
+    """The seven fundamentals of every successful payload, one row per response."""
+    return (info.where(F.col("error").isNull())
+                .select(*RESPONSE_KEY, *parse_fundamentals("info"))
+                .groupBy(*RESPONSE_KEY)
+                .agg(*[F.first(c).alias(c) for c in FUNDAMENTAL_COLUMNS]))
 
 
-def bronze_from(bars: DataFrame, winners_with_fundamentals: DataFrame) -> DataFrame:
-    """Bars of the winning responses, cleaned to the bronze columns plus ``run_date``.
+def bronze_from(bars: DataFrame, winners: DataFrame, info: DataFrame) -> DataFrame:
+    """Bars of the winning responses with their fundamentals, as bronze columns plus ``run_date``.
 
     NaN prices become NULL, dates are truncated to milliseconds, dividends and
-    splits are dropped, and exact repeats inside a response count once.
+    splits are dropped, and exact repeats inside a response count once: rows
+    of one response with equal ticker and date are copies, so a whole-row
+    distinct removes them. That distinct is a hash aggregate whose keys include
+    the join keys, so it needs no shuffle beyond the join's. Fundamentals are
+    attached afterwards by a left join to one row per payload (winners always
+    have one), which adds columns but never rows: a plan that uses no
+    fundamentals drops it and never reads the payloads' JSON.
     """
-    w = winners_with_fundamentals
-    joined = bars.drop("run_date").join(w, RESPONSE_KEY, "inner")
+    keys = winners.select("run_date", *RESPONSE_KEY)
+    joined = bars.drop("run_date").join(keys, RESPONSE_KEY, "inner")
     cleaned = joined.select(
         "batch_id", "Ticker", F.col("Date").alias("_landed"),
         truncate_to_millis("Date").alias("Date"),
         *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS],
-        "Volume", *FUNDAMENTAL_COLUMNS, "run_date",
-    )
-    return (cleaned.dropDuplicates(["batch_id", "Ticker", "_landed"])
-                   .select(*BRONZE_COLUMNS, "run_date"))
+        "Volume", "run_date",
+    ).distinct()
+    attached = cleaned.join(payload_fundamentals(info), RESPONSE_KEY, "left")
+    return attached.select(*BRONZE_COLUMNS, "run_date")
 
 
 def bronze_rows(landings: Landings, run_dates=None) -> DataFrame:
     """The bronze snapshot rows of the given runs (all runs when ``None``)."""
     l = landings.for_runs(run_dates)
     outcomes = request_outcomes(l.requests, l.info, l.bars)
-    winners = attach_fundamentals(run_winners(outcomes), l.info)
-    return bronze_from(l.bars, winners)
+    return bronze_from(l.bars, run_winners(outcomes), l.info)

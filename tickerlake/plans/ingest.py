@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.acceptance import rejects, request_outcomes, run_winners
-from tickerlake.operators.bronze import attach_fundamentals, bronze_from, bronze_rows
+from tickerlake.operators.bronze import bronze_from, bronze_rows
 from tickerlake.operators.bronze import fundamentals_payload as parse_payloads
 from tickerlake.plans.common import start
 from tickerlake.plans.sqlparts import PAYLOAD_COLUMNS, bronze_ctes, outcome_ctes, run_filter
@@ -49,7 +49,7 @@ def ingest_run(landings: Landings, root: str, run_date: str) -> bool:
         winners = run_winners(outcomes)
         if winners.isEmpty():
             return False
-        bronze = bronze_from(l.bars, attach_fundamentals(winners, l.info))
+        bronze = bronze_from(l.bars, winners, l.info)
         wh.write_run(bronze, root, BRONZE_TABLE, run_date)
         wh.write_run(rejects(outcomes), root, REJECTS_TABLE, run_date, sort=("request_id",))
         return True
@@ -61,8 +61,7 @@ def backfill_runs(landings: Landings, root: str) -> None:
     """Write bronze snapshots and rejects of every landed run in one job."""
     outcomes = request_outcomes(landings.requests, landings.info, landings.bars).persist()
     try:
-        winners = attach_fundamentals(run_winners(outcomes), landings.info)
-        wh.write_runs(bronze_from(landings.bars, winners), root, BRONZE_TABLE)
+        wh.write_runs(bronze_from(landings.bars, run_winners(outcomes), landings.info), root, BRONZE_TABLE)
         wh.write_runs(rejects(outcomes), root, REJECTS_TABLE, sort=("request_id",))
     finally:
         outcomes.unpersist()

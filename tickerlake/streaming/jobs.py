@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators.acceptance import rejects, request_outcomes, run_winners
-from tickerlake.operators.bronze import attach_fundamentals, bronze_from
+from tickerlake.operators.bronze import bronze_from
 from tickerlake.operators.history import history_candidates, history_view
 from tickerlake.plans.history import (
     INDICATOR_HISTORY_STORED,
@@ -72,10 +72,10 @@ def ingest_batch(root: str, staging: str):
         landings = staged_landings(spark, staging, runs)
         outcomes = request_outcomes(landings.requests, landings.info, landings.bars).persist()
         try:
-            winners = attach_fundamentals(run_winners(outcomes), landings.info)
+            winners = run_winners(outcomes)
             # Acceptance only grows, so a touched run never loses all its rows:
             # replacing the run folders present in the output is enough.
-            wh.write_runs(bronze_from(landings.bars, winners), root, BRONZE_TABLE)
+            wh.write_runs(bronze_from(landings.bars, winners, landings.info), root, BRONZE_TABLE)
             run_rejects = rejects(outcomes)
             for run in runs:  # a handful of daily runs per micro-batch
                 wh.write_run(run_rejects.where(run_rejects.run_date == run), root, REJECTS_TABLE, run,
