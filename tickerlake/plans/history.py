@@ -2,9 +2,9 @@
 
 The history table lives at ``<warehouse>/price_history``, partitioned by a
 hash bucket of the ticker. An upsert reads only the buckets its incoming bars
-touch, merges them with the incoming bars by the latest-arrival rule, cuts
-the lineage with a reliable checkpoint (the job overwrites the files it
-read) and replaces just those buckets. Nothing is ever deleted, and merging
+touch, merges them with the incoming bars by the latest-arrival rule, stores
+the merge in the checkpoint folder to cut the lineage (the job overwrites the
+files it read) and replaces just those buckets. Nothing is ever deleted, and merging
 the same landings again leaves the table unchanged.
 """
 
@@ -96,8 +96,12 @@ def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
         existing = read_history(spark, root).where(F.col(BUCKET).isin(touched))
         union = existing.drop(BUCKET).unionByName(incoming.drop(BUCKET))
         merged = hist.latest_bars(union).withColumn(BUCKET, ticker_bucket(buckets=buckets))
-        checkpoint_root(spark, fallback=f"{root}/_checkpoints")
-        merged = merged.checkpoint(eager=True)
+        # The buckets being replaced are also being read: store the merge
+        # first (Parquet in the shared checkpoint folder) to cut the lineage.
+        base = checkpoint_root(spark, fallback=f"{root}/_checkpoints")
+        staged = f"{base.rstrip('/')}/tickerlake/{root.rstrip('/').rsplit('/', 1)[-1]}/{HISTORY_TABLE}_merge"
+        merged.select(*HISTORY_STORED.fieldNames()).write.mode("overwrite").parquet(staged)
+        merged = spark.read.schema(HISTORY_STORED).parquet(staged)
     write_buckets(merged.select(*HISTORY_STORED.fieldNames()), root, HISTORY_TABLE)
     return touched
 
