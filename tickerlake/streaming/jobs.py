@@ -9,9 +9,9 @@ handles a micro-batch in ``foreachBatch``:
 3. replace only the affected partitions: bronze run folders and their
    rejects, or the touched ticker buckets of the history and indicators.
 
-Progress lives in the query's checkpoint folder (under the cluster's shared
-``spark.checkpoint.dir``), so a restarted query resumes at the first
-uncommitted micro-batch and replays it onto the same partitions. The final
+Progress lives in the query's checkpoint folder beside the tables it
+maintains, so a restarted query resumes at the first uncommitted micro-batch
+and replays it onto the same partitions. The final
 tables therefore equal the batch jobs over the full landings, whatever the
 arrival order and however often the query stops.
 """
@@ -46,10 +46,14 @@ from tickerlake.sources import warehouse as wh
 from tickerlake.streaming.landings import batch_runs, landing_stream, stage, staged_landings
 
 
-def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
-    base = checkpoint_root(spark, fallback=f"{root}/_checkpoints")
-    digest = hashlib.sha1(root.encode()).hexdigest()[:10]
-    return f"{base.rstrip('/')}/streams/{name}-{digest}"
+def _checkpoint(root: str, name: str) -> str:
+    """The query's progress folder, kept beside the tables it maintains.
+
+    Progress and tables then always describe the same state: a fresh
+    warehouse starts a fresh stream, and a restart resumes where its own
+    tables stopped.
+    """
+    return wh.table_path(root, f"_streams/{name}")
 
 
 def _staging(root: str, name: str) -> str:
@@ -111,7 +115,7 @@ def start(spark: SparkSession, landing_dir: str, root: str, name: str, handler,
     writer = (landing_stream(spark, landing_dir, max_files).writeStream
               .queryName(f"{name}_{hashlib.sha1(root.encode()).hexdigest()[:6]}")
               .foreachBatch(handler)
-              .option("checkpointLocation", checkpoint or _checkpoint(spark, root, name)))
+              .option("checkpointLocation", checkpoint or _checkpoint(root, name)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -119,6 +123,7 @@ def start(spark: SparkSession, landing_dir: str, root: str, name: str, handler,
 def _drain(spark, landing_dir, warehouse, name, make_handler, **opts):
     prepare(spark)
     root = warehouse or warehouse_root(spark, landing_dir)
+    checkpoint_root(spark, fallback=f"{root}/_checkpoints")  # history merges stage under it
     query = start(spark, landing_dir, root, name, make_handler(root, _staging(root, name)), **opts)
     query.awaitTermination()
     return root
