@@ -37,6 +37,7 @@ REPORTS = [
     (dashboard.market_cap_share, dashboard.MARKET_CAP_SHARE_SQL),
     (dashboard.watchlist_members, dashboard.WATCHLIST_MEMBERS_SQL),
     (dashboard.watchlist_price_trend, dashboard.WATCHLIST_PRICE_TREND_SQL),
+    (dashboard.watchlist_unresolved_symbols, dashboard.WATCHLIST_UNRESOLVED_SYMBOLS_SQL),
     (dashboard.watchlist_lowest_volatility, dashboard.WATCHLIST_LOWEST_VOLATILITY_SQL),
     (dashboard.watchlist_market_cap_share, dashboard.WATCHLIST_MARKET_CAP_SHARE_SQL),
     (dashboard.watchlist_pe_vs_pb, dashboard.WATCHLIST_PE_VS_PB_SQL),

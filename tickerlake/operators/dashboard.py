@@ -86,6 +86,22 @@ def watchlist_members(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
                 .select("watchlist_id", "Ticker")
 
 
+def watchlist_unresolved_symbols(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
+    """Typed symbols that resolve to no mart ticker, per list, with how often they were typed.
+
+    The complement of ``watchlist_members``: a symbol is unresolved when,
+    trimmed and upper-cased, it equals no ticker of the mart. The symbol is
+    reported as typed, next to its normalized form.
+    """
+    typed = watchlists.select("watchlist_id", F.col("Ticker").alias("symbol"),
+                              normalize_symbol("Ticker").alias("Ticker"))
+    tickers = prices.select("Ticker").distinct()
+    missing = typed.join(tickers, "Ticker", "left_anti")
+    return (missing.groupBy("watchlist_id", "symbol", "Ticker")
+                   .agg(F.count(F.lit(1)).alias("entries"))
+                   .select("watchlist_id", "symbol", F.col("Ticker").alias("normalized"), "entries"))
+
+
 def watchlist_price_trend(members: DataFrame, prices: DataFrame) -> DataFrame:
     return members.join(price_trend(prices), "Ticker", "inner") \
                   .select("watchlist_id", "Ticker", "Date", "Close")

@@ -67,6 +67,13 @@ FROM bronze"""
 
 WATCHLIST_MEMBERS_SQL = f"WITH {MART_CTES}\nSELECT watchlist_id, Ticker FROM members"
 
+WATCHLIST_UNRESOLVED_SYMBOLS_SQL = f"""WITH {MART_CTES},
+typed AS (SELECT watchlist_id, Ticker AS symbol,
+                 upper(regexp_replace(Ticker, '^\\s+|\\s+$', '', 'g')) AS normalized FROM watchlists)
+SELECT watchlist_id, symbol, normalized, count(*) AS entries
+FROM typed WHERE normalized NOT IN (SELECT DISTINCT Ticker FROM price_mart)
+GROUP BY watchlist_id, symbol, normalized"""
+
 WATCHLIST_PRICE_TREND_SQL = f"""WITH {MART_CTES}
 SELECT m.watchlist_id, p.Ticker, p.Date, p.Close FROM members m JOIN price_mart p ON p.Ticker = m.Ticker"""
 
@@ -152,6 +159,13 @@ def watchlist_members(spark: SparkSession, landing_dir: str, run_date: str = DEF
     return _members(spark, landing_dir, silver)
 
 
+def watchlist_unresolved_symbols(spark: SparkSession, landing_dir: str,
+                                 run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Per watchlist, the typed symbols that match no ticker of the run's price mart."""
+    silver = _silver(spark, landing_dir, run_date)
+    return dash.watchlist_unresolved_symbols(watchlists(spark, landing_dir), marts.price_mart(silver))
+
+
 def watchlist_price_trend(spark: SparkSession, landing_dir: str,
                           run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
