@@ -27,7 +27,8 @@ def _brute(rows):
 
 def test_members_and_unresolved_match_brute_force(spark):
     lists = spark.createDataFrame(TYPED, WATCHLISTS)
-    prices = spark.createDataFrame([(t, dt.date(2026, 1, 2), 1.0) for t in MART], "Ticker string, Date date, Close double")
+    prices = spark.createDataFrame([(t, dt.date(2026, 1, 2), 1.0) for t in MART],
+                                   "Ticker string, Date date, Close double")
     members, unresolved = _brute(TYPED)
     assert {tuple(r) for r in dash.watchlist_members(lists, prices).collect()} == members
     got = {(r.watchlist_id, r.symbol, r.normalized): r.entries

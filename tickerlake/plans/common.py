@@ -8,10 +8,14 @@ from tickerlake.session import checkpoint_root, prepare, warehouse_root
 from tickerlake.sources.landings import Landings
 
 
-def start(spark: SparkSession, landing_dir: str, warehouse: str | None = None):
-    """Prepare the session; return the landings and the warehouse root."""
+def start(spark: SparkSession, landing_dir: str, warehouse: str | None = None, job: str | None = None):
+    """Prepare the session; return the landings and the warehouse root.
+
+    Without an explicit ``warehouse`` the root is the job's own default folder
+    (see ``tickerlake.session.warehouse_root``).
+    """
     prepare(spark)
-    root = warehouse or warehouse_root(spark, landing_dir)
+    root = warehouse or warehouse_root(spark, landing_dir, job)
     return Landings.read(spark, landing_dir), root
 
 
@@ -20,8 +24,9 @@ def materialize(df: DataFrame, landing_dir: str, name: str) -> DataFrame:
 
     The rows are written as Parquet under the cluster's shared checkpoint
     folder (``spark.checkpoint.dir``; a folder in the warehouse if the session
-    names none), in one folder per landing area and ``name`` that each run
-    replaces. Later references read the stored columns instead of recomputing
+    names none), in one folder per landing area and ``name``; a rerun with the
+    same name replaces it, so ``name`` must carry the report and its
+    parameters. Later references read the stored columns instead of recomputing
     the landings-to-silver chain, and a lost executor cannot force that
     recomputation either.
     """

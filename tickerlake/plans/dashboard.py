@@ -117,14 +117,14 @@ def _silver(spark, landing_dir, run_date):
     return run_silver(landings, run_date)
 
 
-def _members(spark, landing_dir, silver):
+def _members(spark, landing_dir, silver, report, run_date):
     members = dash.watchlist_members(watchlists(spark, landing_dir), marts.price_mart(silver))
-    return materialize(members, landing_dir, "watchlist_members")
+    return materialize(members, landing_dir, f"{report}/{run_date}/members")
 
 
-def _volatility_series(silver, landing_dir):
+def _volatility_series(silver, landing_dir, report, run_date):
     series = marts.indicator_mart(silver).select("Ticker", "Date", "Volatility_30d")
-    return materialize(series, landing_dir, "volatility_series")
+    return materialize(series, landing_dir, f"{report}/{run_date}/volatility")
 
 
 def price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -137,7 +137,9 @@ def market_price_trend(spark: SparkSession, landing_dir: str, run_date: str = DE
 
 def lowest_volatility_top5(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                            k: int = 5) -> DataFrame:
-    return dash.lowest_volatility(_volatility_series(_silver(spark, landing_dir, run_date), landing_dir), k)
+    silver = _silver(spark, landing_dir, run_date)
+    series = _volatility_series(silver, landing_dir, "lowest_volatility_top5", run_date)
+    return dash.lowest_volatility(series, k)
 
 
 def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -146,7 +148,7 @@ def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_
 
 def market_cap_share(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     caps = dash.market_caps(marts.fundamentals_mart(_silver(spark, landing_dir, run_date)))
-    return dash.cap_share(materialize(caps, landing_dir, "market_caps"))
+    return dash.cap_share(materialize(caps, landing_dir, f"market_cap_share/{run_date}/caps"))
 
 
 def price_mart_local_dates(spark: SparkSession, landing_dir: str,
@@ -156,7 +158,7 @@ def price_mart_local_dates(spark: SparkSession, landing_dir: str,
 
 def watchlist_members(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    return _members(spark, landing_dir, silver)
+    return _members(spark, landing_dir, silver, "watchlist_members", run_date)
 
 
 def watchlist_unresolved_symbols(spark: SparkSession, landing_dir: str,
@@ -169,26 +171,29 @@ def watchlist_unresolved_symbols(spark: SparkSession, landing_dir: str,
 def watchlist_price_trend(spark: SparkSession, landing_dir: str,
                           run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    return dash.watchlist_price_trend(_members(spark, landing_dir, silver), marts.price_mart(silver))
+    members = _members(spark, landing_dir, silver, "watchlist_price_trend", run_date)
+    return dash.watchlist_price_trend(members, marts.price_mart(silver))
 
 
 def watchlist_lowest_volatility(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                                 k: int = 5) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    return dash.watchlist_lowest_volatility(_members(spark, landing_dir, silver),
-                                            _volatility_series(silver, landing_dir), k)
+    members = _members(spark, landing_dir, silver, "watchlist_lowest_volatility", run_date)
+    series = _volatility_series(silver, landing_dir, "watchlist_lowest_volatility", run_date)
+    return dash.watchlist_lowest_volatility(members, series, k)
 
 
 def watchlist_market_cap_share(spark: SparkSession, landing_dir: str,
                                run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    return dash.watchlist_market_cap_share(_members(spark, landing_dir, silver),
-                                           marts.fundamentals_mart(silver))
+    members = _members(spark, landing_dir, silver, "watchlist_market_cap_share", run_date)
+    return dash.watchlist_market_cap_share(members, marts.fundamentals_mart(silver))
 
 
 def watchlist_pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    return dash.watchlist_pe_vs_pb(_members(spark, landing_dir, silver), marts.fundamentals_mart(silver))
+    members = _members(spark, landing_dir, silver, "watchlist_pe_vs_pb", run_date)
+    return dash.watchlist_pe_vs_pb(members, marts.fundamentals_mart(silver))
 
 
 def daily_price_change(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -136,7 +136,7 @@ def read_indicator_history(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidate_price_history(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert every landed run's accepted bars into the history; return the history."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "consolidate_price_history")
     merge_into_history(spark, root, hist.history_candidates(landings))
     return hist.history_view(read_history(spark, root))
 
@@ -159,7 +159,7 @@ def least_volatile_past_year(spark: SparkSession, landing_dir: str, as_of: str =
     landings, _ = start(spark, landing_dir)
     bars = hist.trailing_year(hist.consolidate(landings), as_of).select("Ticker", "Date", "Close")
     vol = with_indicators(bars).select("Ticker", "Date", "Volatility_30d")
-    return dash.lowest_volatility(materialize(vol, landing_dir, "trailing_volatility"), k)
+    return dash.lowest_volatility(materialize(vol, landing_dir, f"least_volatile_past_year/{as_of}"), k)
 
 
 def fundamentals_latest(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def _with_run(df: DataFrame, run_date: str) -> DataFrame:
 def ingest_bronze_snapshot(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                            warehouse: str | None = None) -> DataFrame:
     """Land one run's bronze snapshot and return it as stored (15 columns)."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "ingest_bronze_snapshot")
     if not ingest_run(landings, root, run_date):
         return bronze_rows(landings, [run_date]).limit(0)
     return _with_run(read_bronze(spark, root, run_date), run_date)
@@ -90,7 +90,7 @@ def ingest_bronze_snapshot(spark: SparkSession, landing_dir: str, run_date: str
 def fetch_rejects(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                   warehouse: str | None = None) -> DataFrame:
     """Land the run and return its rejects table: request, reason and error."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "fetch_rejects")
     if ingest_run(landings, root, run_date):
         return wh.read_run(spark, root, REJECTS_TABLE, run_date, REJECTS)
     l = landings.for_runs([run_date])
@@ -100,7 +100,7 @@ def fetch_rejects(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT
 def backfill_bronze_snapshots(spark: SparkSession, landing_dir: str,
                               warehouse: str | None = None) -> DataFrame:
     """Land every run's bronze snapshot in one job and return all of them."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "backfill_bronze_snapshots")
     backfill_runs(landings, root)
     return wh.read_runs(spark, root, BRONZE_TABLE, BRONZE)
 

@@ -83,22 +83,23 @@ def read_fundamentals_mart(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_table(spark, root, FUNDAMENTALS_MART_TABLE, FUNDAMENTALS_MART)
 
 
-def _land_and_clean(spark, landing_dir, run_date, warehouse):
-    landings, root = start(spark, landing_dir, warehouse)
+def _land_and_clean(spark, landing_dir, run_date, warehouse, job):
+    landings, root = start(spark, landing_dir, warehouse, job)
     if not ingest_run(landings, root, run_date):
         raise EmptyRunError(f"no ticker accepted for run {run_date}; tables left unchanged")
     silver_run(spark, root, run_date)
     return root
 
 
-def run_refresh(spark: SparkSession, landing_dir: str, run_date: str, warehouse: str | None = None) -> str:
+def run_refresh(spark: SparkSession, landing_dir: str, run_date: str, warehouse: str | None = None,
+                job: str = "refresh_marts") -> str:
     """The whole daily chain for one run: bronze + rejects, silver, three marts.
 
     Every stage fully replaces its output from its stored input, so a rerun,
     or a restart after a stop at any point, converges to the same tables.
     An empty run fails before any write and leaves every table as it was.
     """
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse)
+    root = _land_and_clean(spark, landing_dir, run_date, warehouse, job)
     publish_price(spark, root)
     publish_indicators(spark, root)
     publish_fundamentals(spark, root)
@@ -109,21 +110,21 @@ def run_refresh(spark: SparkSession, landing_dir: str, run_date: str, warehouse:
 
 def publish_price_mart(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                        warehouse: str | None = None) -> DataFrame:
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse)
+    root = _land_and_clean(spark, landing_dir, run_date, warehouse, "publish_price_mart")
     publish_price(spark, root)
     return read_price_mart(spark, root)
 
 
 def publish_indicator_mart(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                            warehouse: str | None = None) -> DataFrame:
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse)
+    root = _land_and_clean(spark, landing_dir, run_date, warehouse, "publish_indicator_mart")
     publish_indicators(spark, root)
     return read_indicator_mart(spark, root)
 
 
 def publish_fundamentals_mart(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                               warehouse: str | None = None) -> DataFrame:
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse)
+    root = _land_and_clean(spark, landing_dir, run_date, warehouse, "publish_fundamentals_mart")
     publish_fundamentals(spark, root)
     return read_fundamentals_mart(spark, root)
 
@@ -154,9 +155,9 @@ def price_window_lookup(spark: SparkSession, landing_dir: str, run_date: str = D
     in the warehouse is read. Date bounds prune partitions at the scan.
     """
     if refresh:
-        root = _land_and_clean(spark, landing_dir, run_date, warehouse)
+        root = _land_and_clean(spark, landing_dir, run_date, warehouse, "price_window_lookup")
         publish_price(spark, root)
     else:
-        _, root = start(spark, landing_dir, warehouse)
+        _, root = start(spark, landing_dir, warehouse, "price_window_lookup")
     return dash.price_window_lookup(read_price_mart(spark, root), tickers, start_date, end_date)
 

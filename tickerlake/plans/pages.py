@@ -70,7 +70,7 @@ def export_rankings_csv(spark: SparkSession, landing_dir: str, warehouse: str |
     Returns ``page_id, csv``: each written file's full text as read back.
     """
     pages = _pages(spark, landing_dir)
-    root = warehouse or warehouse_root(spark, landing_dir)
+    root = warehouse or warehouse_root(spark, landing_dir, "export_rankings_csv")
     by_year = pg.companies_by_year(pg.section_rows(pages))
     path = table_path(root, RANKINGS_CSV_TABLE)
     write_rankings_csv(pg.rankings_csv_lines(pg.rankings_grid(by_year), by_year), path)

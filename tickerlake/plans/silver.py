@@ -80,7 +80,7 @@ def silver_from_history_rows(landings: Landings, as_of: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                      warehouse: str | None = None) -> DataFrame:
     """Land the run's bronze, rebuild silver from exactly that snapshot, return silver."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "bronze_to_silver")
     ingest_run(landings, root, run_date)
     silver_run(spark, root, run_date)
     return read_silver(spark, root)
@@ -89,7 +89,7 @@ def bronze_to_silver(spark: SparkSession, landing_dir: str, run_date: str = DEFA
 def silver_all_snapshots(spark: SparkSession, landing_dir: str,
                          warehouse: str | None = None) -> DataFrame:
     """Backfill every run's bronze and silver; return silver rows with their run."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "silver_all_snapshots")
     backfill_runs(landings, root)
     silver_all_runs(spark, root)
     return wh.read_runs(spark, root, SILVER_BY_RUN_TABLE, SILVER)
@@ -98,6 +98,6 @@ def silver_all_snapshots(spark: SparkSession, landing_dir: str,
 def silver_from_history(spark: SparkSession, landing_dir: str, as_of: str = DEFAULT_AS_OF,
                         warehouse: str | None = None) -> DataFrame:
     """Replace silver with the incremental form built from the upserted history."""
-    landings, root = start(spark, landing_dir, warehouse)
+    landings, root = start(spark, landing_dir, warehouse, "silver_from_history")
     wh.write_table(silver_from_history_rows(landings, as_of), root, SILVER_TABLE)
     return read_silver(spark, root)

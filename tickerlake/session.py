@@ -30,13 +30,16 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def warehouse_root(spark: SparkSession, landing_dir: str | None = None) -> str:
-    """Folder that holds the lake's tables for one landing area.
+def warehouse_root(spark: SparkSession, landing_dir: str | None = None, job: str | None = None) -> str:
+    """Default folder that holds the lake's tables for one landing area.
 
     Taken from ``spark.tickerlake.warehouse`` when set; otherwise a folder
     under Spark's ``spark.sql.warehouse.dir``, the shared location a cluster
     names for managed tables. Landing areas are kept apart by a short digest
-    of their path so two datasets never merge into one history table.
+    of their path so two datasets never merge into one history table. With
+    ``job``, the default is private to that job: a report returns a frame over
+    the tables it wrote, and no other report's default run replaces those
+    files underneath it. Pass an explicit warehouse to share one lake.
     """
     root = spark.conf.get("spark.tickerlake.warehouse", None)
     if not root:
@@ -46,7 +49,8 @@ def warehouse_root(spark: SparkSession, landing_dir: str | None = None) -> str:
         return root
     name = os.path.basename(os.path.normpath(landing_dir)) or "landing"
     digest = hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:10]
-    return f"{root}/{name}-{digest}"
+    area = f"{root}/{name}-{digest}"
+    return f"{area}/{job}" if job else area
 
 
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:

@@ -122,7 +122,7 @@ def start(spark: SparkSession, landing_dir: str, root: str, name: str, handler,
 
 def _drain(spark, landing_dir, warehouse, name, make_handler, **opts):
     prepare(spark)
-    root = warehouse or warehouse_root(spark, landing_dir)
+    root = warehouse or warehouse_root(spark, landing_dir, name)
     checkpoint_root(spark, fallback=f"{root}/_checkpoints")  # history merges stage under it
     query = start(spark, landing_dir, root, name, make_handler(root, _staging(root, name)), **opts)
     query.awaitTermination()
