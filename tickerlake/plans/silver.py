@@ -48,8 +48,14 @@ recent AS (
 
 
 def silver_run(spark: SparkSession, root: str, run_date: str) -> None:
-    """Replace the silver table with the silver rows of exactly one bronze snapshot."""
-    wh.write_table(to_silver(read_bronze(spark, root, run_date)), root, SILVER_TABLE)
+    """Replace the silver table with the silver rows of exactly one bronze snapshot.
+
+    The bronze rows are range-partitioned by ticker once: that partitioning
+    satisfies the per-ticker windows and leaves the output clustered by
+    ticker for the write, so the job shuffles the rows a single time.
+    """
+    bronze = read_bronze(spark, root, run_date).repartitionByRange("Ticker")
+    wh.write_table(to_silver(bronze), root, SILVER_TABLE, partitioned=True)
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -58,9 +64,9 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_all_runs(spark: SparkSession, root: str) -> None:
     """Silver of every bronze snapshot, indicators computed within each run only."""
-    bronze = wh.read_runs(spark, root, BRONZE_TABLE, BRONZE)
+    bronze = wh.read_runs(spark, root, BRONZE_TABLE, BRONZE).repartitionByRange("run_date", "Ticker")
     silver = to_silver(bronze, keys=("run_date", "Ticker"), extra=("run_date",))
-    wh.write_runs(silver, root, SILVER_BY_RUN_TABLE)
+    wh.write_runs(silver, root, SILVER_BY_RUN_TABLE, partitioned=True)
 
 
 def silver_from_history_rows(landings: Landings, as_of: str) -> DataFrame:

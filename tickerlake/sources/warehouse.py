@@ -53,18 +53,32 @@ def write_run(df: DataFrame, root: str, table: str, run_date: str, sort=("Ticker
     body.write.mode("overwrite").parquet(run_path(root, table, run_date))
 
 
-def write_runs(df: DataFrame, root: str, table: str, sort=("Ticker", "Date")) -> None:
-    """Replace the run folders present in ``df``; other runs stay untouched."""
+def write_runs(df: DataFrame, root: str, table: str, sort=("Ticker", "Date"),
+               partitioned: bool = False) -> None:
+    """Replace the run folders present in ``df``; other runs stay untouched.
+
+    With ``partitioned`` the frame is already range-partitioned by run and
+    ticker (as the silver windows leave it), so only a local sort remains.
+    """
     keys = ["run_date", *sort]
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if not partitioned:
+        df = df.repartitionByRange(*keys)
+    (df.sortWithinPartitions(*keys)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("run_date").parquet(table_path(root, table)))
 
 
-def write_table(df: DataFrame, root: str, table: str, cluster=("Ticker", "Date")) -> None:
-    """Replace a whole unpartitioned table, clustered (range-sorted) by ``cluster``."""
+def write_table(df: DataFrame, root: str, table: str, cluster=("Ticker", "Date"),
+                partitioned: bool = False) -> None:
+    """Replace a whole unpartitioned table, clustered (range-sorted) by ``cluster``.
+
+    With ``partitioned`` the frame is already range-partitioned by the leading
+    cluster key, so only a local sort remains before the write.
+    """
     if cluster:
-        df = df.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
+        if not partitioned:
+            df = df.repartitionByRange(*cluster)
+        df = df.sortWithinPartitions(*cluster)
     df.write.mode("overwrite").parquet(table_path(root, table))
 
 
