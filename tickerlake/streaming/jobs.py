@@ -80,10 +80,17 @@ def ingest_batch(root: str, staging: str):
             # Acceptance only grows, so a touched run never loses all its rows:
             # replacing the run folders present in the output is enough.
             wh.write_runs(bronze_from(landings.bars, winners, landings.info), root, BRONZE_TABLE)
-            run_rejects = rejects(outcomes)
-            for run in runs:  # a handful of daily runs per micro-batch
-                wh.write_run(run_rejects.where(run_rejects.run_date == run), root, REJECTS_TABLE, run,
-                             sort=("request_id",))
+            run_rejects = rejects(outcomes).persist()
+            try:
+                # One write replaces the folders of runs that still have rejects;
+                # a touched run whose rejects all resolved gets an empty folder.
+                with_rows = set(batch_runs(run_rejects))
+                wh.write_runs(run_rejects, root, REJECTS_TABLE, sort=("request_id",))
+                for run in runs:
+                    if run not in with_rows:
+                        wh.write_run(run_rejects.limit(0), root, REJECTS_TABLE, run, sort=())
+            finally:
+                run_rejects.unpersist()
         finally:
             outcomes.unpersist()
     return handle
