@@ -87,7 +87,7 @@ def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
     Returns the ticker buckets that were rewritten.
     """
     incoming = hist.latest_bars(candidates).withColumn(BUCKET, ticker_bucket(buckets=buckets))
-    # At most `buckets` distinct ids reach the driver: a fixed bound.
+    # At most `buckets` distinct ids reach Spark's driver: a fixed bound.
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return touched
