@@ -114,3 +114,15 @@ def test_dates_text_and_days(spark):
     assert utc["NYC"] == local["NYC"] == dt.date(2025, 3, 3)
     ms = df.where("Ticker = 'MS'").select(truncate_to_millis("Date").alias("d")).first().d
     assert ms.microsecond == 123000
+
+
+def test_payload_values_that_are_not_numbers(spark):
+    # Payload texts made up for the test: quoted numbers and special strings,
+    # a nested object, a boolean, a differently cased key and a huge integer.
+    text = ('{"marketCap": "Infinity", "trailingPE": "12.5", "priceToBook": {"x": 1}, '
+            '"trailingAnnualDividendYield": true, "TrailingEps": 3, "trailingEps": 123456789012345678901, '
+            '"fiftyTwoWeekHigh": "NaN", "fiftyTwoWeekLow": -Infinity}')
+    land = landings(spark, [], [info("ZZZ", 1, text)], [])
+    r = fundamentals_payload(land.info).first()
+    assert (r.Market_Cap, r.PE_Ratio, r.PB_Ratio, r.Dividend_Yield) == (None, None, None, None)
+    assert r.EPS == 1.2345678901234568e20 and r["52_Week_High"] is None and r["52_Week_Low"] == -math.inf

@@ -100,8 +100,13 @@ def parse_fundamentals(info) -> list[Column]:
     becomes NULL, ``Infinity``/``-Infinity`` stay infinite, absent keys, JSON
     null and non-numeric values give NULL. Other keys are ignored.
     """
-    parsed = F.from_json(col(info), FUNDAMENTALS_JSON_SCHEMA, {"allowNonNumericNumbers": "true"})
-    return [nan_to_null(parsed[key]).alias(name) for key, name in FUNDAMENTAL_KEYS]
+    text = col(info)
+    parsed = F.from_json(text, FUNDAMENTALS_JSON_SCHEMA, {"allowNonNumericNumbers": "true"})
+    # The reader turns the quoted strings "NaN" / "Infinity" into numbers; a
+    # string value is not a number, so any key holding one gives NULL.
+    return [F.when(text.rlike(f'"{key}"\\s*:\\s*"'), F.lit(None).cast(T.DoubleType()))
+             .otherwise(nan_to_null(parsed[key])).alias(name)
+            for key, name in FUNDAMENTAL_KEYS]
 
 
 def positive_part(c) -> Column:

@@ -17,7 +17,8 @@ DEFAULT_AS_OF = "2026-12-07"
 
 def _num(key: str) -> str:
     raw = f"TRY_CAST(json_extract_string(info, '$.{key}') AS DOUBLE)"
-    return f"CASE WHEN isnan({raw}) THEN NULL ELSE {raw} END"
+    return (f"CASE WHEN json_type(info, '$.{key}') = 'VARCHAR' OR isnan({raw}) THEN NULL "
+            f"ELSE {raw} END")
 
 
 PAYLOAD_COLUMNS = ",\n    ".join(f'{_num(k)} AS "{c}"' for k, c in FUNDAMENTAL_KEYS)
