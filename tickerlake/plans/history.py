@@ -4,8 +4,8 @@ The history table lives at ``<warehouse>/price_history``, partitioned by a
 hash bucket of the ticker. An upsert reads only the buckets its incoming bars
 touch, merges them with the incoming bars by the latest-arrival rule, stores
 the merge in the checkpoint folder to cut the lineage (the job overwrites the
-files it read) and replaces just those buckets. Nothing is ever deleted, and merging
-the same landings again leaves the table unchanged.
+files it read) and replaces just those buckets. Nothing is ever deleted, and
+merging the same landings again leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from tickerlake.operators import dashboard as dash
 from tickerlake.operators import history as hist
 from tickerlake.operators.indicators import with_indicators
+from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.common import materialize, start
+from tickerlake.plans.silver import FUNDAMENTALS_LATEST_CTE
 from tickerlake.schemas import (
     HISTORY,
     HISTORY_TABLE,
@@ -27,8 +29,6 @@ from tickerlake.schemas import (
 )
 from tickerlake.session import DEFAULT_AS_OF, checkpoint_root
 from tickerlake.sources import warehouse as wh
-from tickerlake.plans import sqlparts as sq
-from tickerlake.plans.silver import FUNDAMENTALS_LATEST_CTE
 
 # DuckDB statements of what the entry points return, defaults.
 HISTORY_COLS = "Ticker, Date, Open, High, Low, Close, Volume, run_date, batch_id"
