@@ -102,11 +102,14 @@ def parse_fundamentals(info) -> list[Column]:
     """
     text = col(info)
     parsed = F.from_json(text, FUNDAMENTALS_JSON_SCHEMA, {"allowNonNumericNumbers": "true"})
-    # The reader turns the quoted strings "NaN" / "Infinity" into numbers; a
-    # string value is not a number, so any key holding one gives NULL.
-    return [F.when(text.rlike(f'"{key}"\\s*:\\s*"'), F.lit(None).cast(T.DoubleType()))
-             .otherwise(nan_to_null(parsed[key])).alias(name)
-            for key, name in FUNDAMENTAL_KEYS]
+    # The reader also turns the quoted strings "Infinity" / "-Infinity" into
+    # numbers; a string is not a number. Only an infinite result can come from
+    # such a string, so the text is searched only then (AND short-circuits).
+    def value(key):
+        v = parsed[key]
+        quoted = (F.abs(v) == F.lit(float("inf"))) & text.rlike(f'"{key}"\\s*:\\s*"')
+        return F.when(quoted, F.lit(None).cast(T.DoubleType())).otherwise(nan_to_null(v))
+    return [value(key).alias(name) for key, name in FUNDAMENTAL_KEYS]
 
 
 def positive_part(c) -> Column:
