@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tickerlake.operators import pages as pg
+from tickerlake.plans.pages import export_rankings_csv
 from tickerlake.schemas import WEB_PAGES
 
 TICKER_PAGE = """<html><body><table>
@@ -104,3 +106,13 @@ def test_csv_quoting(spark):
     by_year = pg.companies_by_year(sections)
     lines = pg.rankings_csv_lines(pg.rankings_grid(by_year), by_year).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["﻿2000", '"Smith, Jones & ""Co"""']
+
+
+def test_export_writes_one_csv_per_page(spark, warehouse, tmp_path):
+    landing = str(tmp_path)
+    pages = _pages(spark, [_page(7, RANKING_PAGE), _page(8, TICKER_PAGE), _page(9, RANKING_PAGE, status=503)])
+    pages.write.mode("overwrite").parquet(f"{landing}/web_pages.parquet")
+    out = {r.page_id: r.csv for r in export_rankings_csv(spark, landing, warehouse=warehouse).collect()}
+    assert out == {7: "﻿1989,1991,1992\nAlder Oil,Cedar & Co.,\nBirch,,\n"}
+    files = os.listdir(f"{warehouse}/rankings_csv/page_id=7")
+    assert len([f for f in files if f.endswith(".txt")]) == 1
