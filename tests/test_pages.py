@@ -116,3 +116,10 @@ def test_export_writes_one_csv_per_page(spark, warehouse, tmp_path):
     assert out == {7: "﻿1989,1991,1992\nAlder Oil,Cedar & Co.,\nBirch,,\n"}
     files = os.listdir(f"{warehouse}/rankings_csv/page_id=7")
     assert len([f for f in files if f.endswith(".txt")]) == 1
+
+
+def test_wide_rankings_for_one_page(spark):
+    sections = pg.section_rows(_pages(spark, [_page(7, RANKING_PAGE)]))
+    wide = pg.wide_rankings(pg.rankings_grid(pg.companies_by_year(sections)), 7)
+    assert wide.columns == ["position", "1989", "1991", "1992"]
+    assert [tuple(r) for r in wide.collect()] == [(1, "Alder Oil", "Cedar & Co.", None), (2, "Birch", None, None)]

@@ -166,6 +166,19 @@ def rankings_grid(by_year: DataFrame) -> DataFrame:
                         F.try_element_at("companies", F.col("position")).alias("company"))
 
 
+def wide_rankings(grid: DataFrame, page_id: int) -> DataFrame:
+    """One page's rankings as a wide frame: ``position`` then one column per year found.
+
+    The grid already holds every (year, position) cell of the page, NULL
+    padded, so the pivot needs no fill; the pivot values are the page's
+    years (at most one per calendar year), listed in ascending order.
+    """
+    page = grid.where(F.col("page_id") == page_id)
+    years = sorted(r[0] for r in page.select("year").distinct().collect())
+    wide = page.groupBy("position").pivot("year", years).agg(F.first("company"))
+    return wide.select("position", *[F.col(str(y)) for y in years]).orderBy("position")
+
+
 def company_tenure(rankings: DataFrame) -> DataFrame:
     """Per page and exact company name: years ranked, first/last year, best position."""
     return rankings.groupBy("page_id", "company").agg(
