@@ -79,3 +79,22 @@ def test_price_plans_never_parse_payloads(spark):
     land = Landings.read(spark, landing("sf0.001"))
     plan = _plan(marts.price_mart(dashboard.run_silver(land, "20261207")))
     assert "from_json" not in plan
+
+
+def _partial_below(plan: str, exchange: str) -> bool:
+    """True when the operator right under the given exchange is a partial aggregate."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if exchange in line:
+            below = next((x for x in lines[i + 1:] if x.strip()), "")
+            return "Aggregate" in below and "partial_" in below
+    return False
+
+
+def test_hot_keys_are_reduced_before_their_shuffles(spark):
+    land = Landings.read(spark, landing("sf0.001"))
+    plan = _plan(hist.consolidate(land))
+    # Every batch refetches the benchmark's (Ticker, Date): merge map-side first.
+    assert _partial_below(plan, "Exchange hashpartitioning(Ticker")
+    # Bars are reduced to one row per response before acceptance joins them.
+    assert _partial_below(plan, "Exchange hashpartitioning(batch_id")
