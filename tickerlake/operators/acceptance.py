@@ -67,7 +67,7 @@ def latest_per_ticker(accepted: DataFrame, by: list[str], order: str = "bars_fet
     """
     latest = F.max(F.struct(F.col(order).alias("t"), F.col("batch_id").alias("b"),
                             F.col("run_date").alias("r")))
-    keep = [c for c in by]
+    keep = list(by)
     out = accepted.groupBy(*keep).agg(latest.alias("w"))
     cols = keep + [F.col("w.b").alias("batch_id"), F.col("w.t").alias(order)]
     if "run_date" not in keep:
