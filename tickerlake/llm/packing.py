@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     id, repeated rows are packed each, and an empty input gives no rows.
     """
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(tokenizer, WORDS), end_id.to_bytes(4, "little")
+        encoder, end = Encoder.of_worker(tokenizer, WORDS), end_id.to_bytes(4, "little")
         sequence = step = TaskContext.get().partitionId() << 40
         keys, ids, held = [], [], 0
 

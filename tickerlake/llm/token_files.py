@@ -91,7 +91,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ask for them, and rows that repeat a key are all kept.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(tokenizer, SPACED_WORDS), end_id.to_bytes(4, "little")
+        encoder, end = Encoder.of_worker(tokenizer, SPACED_WORDS), end_id.to_bytes(4, "little")
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         part, block, keys, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
         columns = [field.split()[0] for field in SCHEMA.split(", ")]

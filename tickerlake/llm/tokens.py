@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: How a text can be cut so that the parts encode as they do in the text: for vocabularies
@@ -20,21 +21,45 @@ CONTROLS = "[\x1c-\x1f]"
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each different word once.
 
-    At most ``most_words`` encoded words are remembered. Texts with the string
+    Up to ``most_words`` encoded words are remembered, at about 200 bytes each;
+    the first ones met are mostly the frequent ones. Texts with the string
     of an added token, or with control characters that the cut would treat
     differently, are encoded whole.
     """
 
-    def __init__(self, file: str, cut: re.Pattern, most_words: int = 500_000) -> None:
+    def __init__(self, file: str, cut: re.Pattern, most_words: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
         self.tokenizer = Tokenizer.from_file(file)
         self.cut, self.most_words, self.known = cut, most_words, {}
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([CONTROLS, *added]))
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.whole = re.compile("|".join([CONTROLS, *(re.escape(token.content) for token in added.values())]))
+        self.mark_id, self.mark = next(((number, token.content) for number, token in added.items()), (None, None))
+
+    @classmethod
+    def of_worker(cls, file: str, cut: re.Pattern) -> Encoder:
+        """The one encoder of this worker process, which keeps its words from task to task."""
+        kept = cls.__dict__.get("kept")
+        if not kept or kept[0] != (file, cut):
+            cls.kept = kept = ((file, cut), cls(file, cut))
+        return kept[1]
 
     def _encode(self, texts: list[str]) -> Iterable[bytes]:
         return (array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words that lack added tokens, many at once with such a token between them, which is faster."""
+        if self.mark is None:
+            yield from self._encode(words)
+            return
+        for start in range(0, len(words), 1000):
+            part = words[start:start + 1000]
+            found = self.tokenizer.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids
+            ids = np.array([*found, self.mark_id], "<u4")
+            ends, raw, begin = (4 * np.flatnonzero(ids == self.mark_id)).tolist(), ids.tobytes(), 0
+            for end in ends:
+                yield raw[begin:end]
+                begin = end + 4
+
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         out = []
         for text in texts:
@@ -43,8 +68,10 @@ class Encoder:
                 continue
             words = self.cut.findall(text)
             if new := [word for word in set(words) if word not in self.known]:
+                fresh = dict(zip(new, self._encode_words(new), strict=True))
                 if len(self.known) + len(new) > self.most_words:
-                    self.known, new = {}, list(set(words))
-                self.known.update(zip(new, self._encode(new), strict=True))
+                    out.append(b"".join([fresh[word] if word in fresh else self.known[word] for word in words]))
+                    continue
+                self.known.update(fresh)
             out.append(b"".join(map(self.known.__getitem__, words)))
         return out
