@@ -6,16 +6,19 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: How a text can be cut so that the parts encode as they do in the text: for vocabularies
-#: that drop white space, and for byte-level ones that join a space to the next word.
-WORDS = re.compile(r"\S+")
-SPACED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s")
-#: White space to Python but not to the tokenizers.
-CONTROLS = "[\x1c-\x1f]"
+#: How a text can be cut so that the parts encode as they do in the text: into runs of letters
+#: and digits and runs of other characters, but words with an apostrophe stay whole. The first
+#: is for vocabularies that drop white space, the second for byte-level ones that join a space
+#: to what follows.
+WORDS = re.compile(r"[^\s']*+'\S*|[^\W_]+|(?:[^\w\s]|_)+")
+SPACED_WORDS = re.compile(r" ?[^\s']*+'\S*| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s")
+#: White space to Python but not to the tokenizers, and a letter that lower case takes apart.
+SPECIAL = "[\x1c-\x1f\u0130]"
 
 
 class Encoder:
@@ -23,8 +26,8 @@ class Encoder:
 
     Up to ``most_words`` encoded words are remembered, at about 200 bytes each;
     the first ones met are mostly the frequent ones. Texts with the string
-    of an added token, or with control characters that the cut would treat
-    differently, are encoded whole.
+    of an added token, with a special character or with uncomposed accents
+    could be cut wrongly and are encoded whole.
     """
 
     def __init__(self, file: str, cut: re.Pattern, most_words: int = 1_000_000) -> None:
@@ -32,7 +35,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.cut, self.most_words, self.known = cut, most_words, {}
         added = self.tokenizer.get_added_tokens_decoder()
-        self.whole = re.compile("|".join([CONTROLS, *(re.escape(token.content) for token in added.values())]))
+        self.whole = re.compile("|".join([SPECIAL, *(re.escape(token.content) for token in added.values())]))
         self.mark_id, self.mark = next(((number, token.content) for number, token in added.items()), (None, None))
 
     @classmethod
@@ -63,7 +66,7 @@ class Encoder:
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         out = []
         for text in texts:
-            if self.whole.search(text):
+            if self.whole.search(text) or not is_normalized("NFC", text):
                 out += self._encode([text])
                 continue
             words = self.cut.findall(text)
