@@ -60,3 +60,13 @@ def test_fetch_lands_tables_and_failures_are_isolated(spark, warehouse):
     rejects = {r.Ticker: r.reason for r in ingest.fetch_rejects(spark, landing, "20261207",
                                                                    warehouse=f"{warehouse}/lake").collect()}
     assert rejects == {"DOWN": "history_error", "NEW": "empty_history", "NOINFO": "info_error"}
+
+
+def test_batches_of_one_run_are_kept_apart(spark, warehouse):
+    at, landing = dt.datetime(2026, 12, 7, 21, 30), f"{warehouse}/landing"
+    for batch, tickers in ((1, ["AAA", "BBB"]), (2, ["CCC"]), (1, ["AAA"])):
+        requests = [(10 * batch + i, batch, "20261207", ticker, at, "1y", None) for i, ticker in enumerate(tickers)]
+        fetch_to_landing(spark.createDataFrame(requests, FETCH_REQUESTS), MadeUpProvider(), landing, tasks=2, threads=1)
+    assert {r.Ticker for r in spark.read.parquet(f"{landing}/fetch_requests.parquet").collect()} == {"AAA", "CCC"}
+    bronze = ingest.ingest_bronze_snapshot(spark, landing, "20261207", warehouse=f"{warehouse}/lake")
+    assert {r.Ticker for r in bronze.collect()} == {"AAA", "CCC"}

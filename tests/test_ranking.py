@@ -28,6 +28,15 @@ def test_global_rank_matches_sorted_positions(spark):
     assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
 
 
+def test_global_rank_keeps_every_row_of_a_large_frame(spark):
+    n = 300_000
+    rows = spark.range(0, n, 1, 12).select(
+        (F.col("id") * 7919 % 300_007).alias("cap"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("other"))
+    ranked = global_rank(rows.repartition(9), [F.col("cap").desc()]).select("cap", "rank").toPandas()
+    assert len(ranked) == n
+    assert ranked.sort_values("cap", ascending=False)["rank"].tolist() == list(range(1, n + 1))
+
+
 def test_global_rank_on_empty_and_single_rows(spark):
     empty = spark.createDataFrame([], "Ticker string, cap double")
     assert global_rank(empty, [F.col("cap")]).count() == 0

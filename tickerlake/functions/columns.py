@@ -12,10 +12,9 @@ from pyspark.sql import types as T
 
 from tickerlake.schemas import FUNDAMENTAL_KEYS
 
-# Leading/trailing white space in the Unicode sense: Java's \s under (?U) plus
-# the zero-width no-break space that web pages use as padding.
-_LEADING_SPACE = r"(?U)^[\s\x{FEFF}]+"
-_TRAILING_SPACE = r"(?U)[\s\x{FEFF}]+$"
+# Leading/trailing white space in the Unicode sense: Java's \s under (?U).
+_LEADING_SPACE = r"(?U)^\s+"
+_TRAILING_SPACE = r"(?U)\s+$"
 
 
 def col(c) -> Column:

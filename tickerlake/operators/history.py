@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import nan_to_null, parse_fundamentals, utc_day
+from tickerlake.functions.columns import nan_to_null, parse_fundamentals
 from tickerlake.operators.acceptance import (
     RESPONSE_KEY,
     accepted_responses,
@@ -65,11 +65,12 @@ def history_view(history: DataFrame) -> DataFrame:
 def trailing_year(history: DataFrame, as_of) -> DataFrame:
     """Bars whose UTC day is after ``as_of`` minus twelve months and not after ``as_of``.
 
-    Apply before any window so the windows see only the trailing year.
+    Apply before any window so the windows see only the trailing year. The
+    bounds are instants (sessions run in UTC), so they reach the file scan.
     """
-    day = utc_day("Date")
     as_of = F.lit(as_of).cast("date")
-    return history.where((day > F.add_months(as_of, -12)) & (day <= as_of))
+    first, end = F.date_add(F.add_months(as_of, -12), 1), F.date_add(as_of, 1)
+    return history.where((F.col("Date") >= first.cast("timestamp")) & (F.col("Date") < end.cast("timestamp")))
 
 
 def indicator_history(history: DataFrame) -> DataFrame:

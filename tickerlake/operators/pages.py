@@ -123,7 +123,7 @@ def section_rows(pages: DataFrame) -> DataFrame:
 
 def year_sections(sections: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Rows of the first section whose id is exactly ``<year>y``, for years in range."""
-    digits = F.regexp_extract("section_id", r"^([0-9]{4})y$", 1)
+    digits = F.regexp_extract("section_id", r"^([0-9]{4})y\z", 1)
     with_year = sections.withColumn("year", F.when(digits != "", digits.cast("int")))
     kept = with_year.where(F.col("year").between(first, last))
     first_section = F.min("section_index").over(Window.partitionBy("page_id", "year"))

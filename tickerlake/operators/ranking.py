@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -15,10 +17,12 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     deterministic. The rows are range-partitioned and sorted by ``order``;
     each row's index inside its partition plus the sizes of the partitions
     before it gives the rank. Only the per-partition counts (one row per
-    partition, a bound fixed by the partition count) are broadcast.
+    partition, a bound fixed by the partition count) are broadcast. The sorted
+    rows are stored once: a second sort could draw other partition borders,
+    and sizes and rows would no longer belong together.
     """
-    ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .withColumn("_rid", F.monotonically_increasing_id()))
+    ordered = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_rid", F.monotonically_increasing_id()))
     ordered = (ordered.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
                       .withColumn("_local", F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

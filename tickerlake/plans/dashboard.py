@@ -17,8 +17,8 @@ from tickerlake.operators import marts
 from tickerlake.operators.bronze import bronze_rows
 from tickerlake.operators.indicators import with_gain_loss, with_price_change
 from tickerlake.operators.silver import to_silver
-from tickerlake.plans.common import materialize, start
-from tickerlake.session import DEFAULT_RUN_DATE
+from tickerlake.plans.common import start
+from tickerlake.session import DEFAULT_RUN_DATE, stored
 from tickerlake.sources.landings import Landings, watchlists
 
 from tickerlake.plans import sqlparts as sq
@@ -119,12 +119,12 @@ def _silver(spark, landing_dir, run_date):
 
 def _members(spark, landing_dir, silver, report, run_date):
     members = dash.watchlist_members(watchlists(spark, landing_dir), marts.price_mart(silver))
-    return materialize(members, landing_dir, f"{report}/{run_date}/members")
+    return stored(members)
 
 
 def _volatility_series(silver, landing_dir, report, run_date):
     series = marts.indicator_mart(silver).select("Ticker", "Date", "Volatility_30d")
-    return materialize(series, landing_dir, f"{report}/{run_date}/volatility")
+    return stored(series)
 
 
 def price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -148,7 +148,7 @@ def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_
 
 def market_cap_share(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     caps = dash.market_caps(marts.fundamentals_mart(_silver(spark, landing_dir, run_date)))
-    return dash.cap_share(materialize(caps, landing_dir, f"market_cap_share/{run_date}/caps"))
+    return dash.cap_share(stored(caps))
 
 
 def price_mart_local_dates(spark: SparkSession, landing_dir: str,

@@ -10,6 +10,8 @@ merging the same landings again leaves the table unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from tickerlake.operators import dashboard as dash
 from tickerlake.operators import history as hist
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.plans import sqlparts as sq
-from tickerlake.plans.common import materialize, start
+from tickerlake.plans.common import start
 from tickerlake.plans.silver import FUNDAMENTALS_LATEST_CTE
 from tickerlake.schemas import (
     HISTORY,
@@ -27,7 +29,7 @@ from tickerlake.schemas import (
     INDICATOR_HISTORY_COLUMNS,
     INDICATOR_HISTORY_TABLE,
 )
-from tickerlake.session import DEFAULT_AS_OF, checkpoint_root
+from tickerlake.session import DEFAULT_AS_OF, stored
 from tickerlake.sources import warehouse as wh
 
 # DuckDB statements of what the entry points return, defaults.
@@ -60,6 +62,7 @@ SELECT * FROM ind QUALIFY row_number() OVER (PARTITION BY Ticker ORDER BY Date D
 
 HISTORY_BUCKETS = 32
 BUCKET = "ticker_bucket"
+PENDING_MERGE = "price_history_pending_merge"
 HISTORY_STORED = T.StructType(list(HISTORY.fields) + [
     T.StructField(hist.ARRIVAL, T.TimestampType(), True),
     T.StructField(BUCKET, T.IntegerType(), True),
@@ -84,8 +87,12 @@ def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
                        buckets: int = HISTORY_BUCKETS) -> list[int]:
     """Upsert candidate bars (history columns plus ``fetched_at``) into the history.
 
-    Returns the ticker buckets that were rewritten.
+    Replacing a bucket removes its old files before the new ones are in place.
+    So the merged buckets are stored beside the history first and named as
+    pending until they are in place; after a stop, the next merge puts them in
+    place before anything else. Returns the ticker buckets that were rewritten.
     """
+    finish_merge(spark, root)
     incoming = hist.latest_bars(candidates).withColumn(BUCKET, ticker_bucket(buckets=buckets))
     # At most `buckets` distinct ids reach Spark's driver: a fixed bound.
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
@@ -96,16 +103,33 @@ def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
         existing = read_history(spark, root).where(F.col(BUCKET).isin(touched))
         union = existing.drop(BUCKET).unionByName(incoming.drop(BUCKET))
         merged = hist.latest_bars(union).withColumn(BUCKET, ticker_bucket(buckets=buckets))
-        # The buckets being replaced are also being read: store the merge
-        # first (Parquet in the shared checkpoint folder) to cut the lineage.
-        base = checkpoint_root(spark, fallback=f"{root}/_checkpoints")
-        staged = f"{base.rstrip('/')}/tickerlake/{root.rstrip('/').rsplit('/', 1)[-1]}/{HISTORY_TABLE}_merge"
-        merged.select(*HISTORY_STORED.fieldNames()).write.mode("overwrite").parquet(staged)
-        merged = spark.read.schema(HISTORY_STORED).parquet(staged)
-    write_buckets(merged.select(*HISTORY_STORED.fieldNames()), root, HISTORY_TABLE)
+    stage_merge(spark, root, merged)
+    finish_merge(spark, root)
     return touched
 
 
+def _name_pending(spark: SparkSession, root: str, name: str) -> None:
+    pending = spark.range(1).select(F.lit(name).alias("name"))
+    pending.write.mode("overwrite").parquet(wh.table_path(root, PENDING_MERGE))
+
+
+def stage_merge(spark: SparkSession, root: str, merged: DataFrame) -> None:
+    """Store whole merged buckets beside the history and name them as pending."""
+    name = f"{HISTORY_TABLE}_merges/{uuid.uuid4().hex}"
+    merged.select(*HISTORY_STORED.fieldNames()).write.parquet(wh.table_path(root, name))
+    _name_pending(spark, root, name)
+
+
+def finish_merge(spark: SparkSession, root: str) -> None:
+    """Put the pending merge's buckets in place, if there is one; repeating it changes nothing."""
+    if not wh.table_exists(spark, root, PENDING_MERGE):
+        return
+    name = spark.read.schema("name string").parquet(wh.table_path(root, PENDING_MERGE)).first()
+    if name and name[0]:
+        write_buckets(wh.read_table(spark, root, name[0], HISTORY_STORED), root, HISTORY_TABLE)
+        _name_pending(spark, root, "")
+
+
 def write_buckets(df: DataFrame, root: str, table: str) -> None:
     """Replace the ticker buckets present in ``df``; other buckets stay untouched."""
     keys = [BUCKET, "Ticker", "Date"]
@@ -159,7 +183,7 @@ def least_volatile_past_year(spark: SparkSession, landing_dir: str, as_of: str =
     landings, _ = start(spark, landing_dir)
     bars = hist.trailing_year(hist.consolidate(landings), as_of).select("Ticker", "Date", "Close")
     vol = with_indicators(bars).select("Ticker", "Date", "Volatility_30d")
-    return dash.lowest_volatility(materialize(vol, landing_dir, f"least_volatile_past_year/{as_of}"), k)
+    return dash.lowest_volatility(stored(vol), k)
 
 
 def fundamentals_latest(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_RUN_DATE = "20261207"
 DEFAULT_AS_OF = "2026-12-07"
@@ -26,10 +26,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def warehouse_root(spark: SparkSession, landing_dir: str | None = None, job: str | None = None) -> str:
     """Default folder that holds the lake's tables for one landing area.
 
@@ -44,27 +40,28 @@ def warehouse_root(spark: SparkSession, landing_dir: str | None = None, job: str
     root = spark.conf.get("spark.tickerlake.warehouse", None)
     if not root:
         base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = f"{_strip_scheme(base).rstrip('/')}/tickerlake"
+        root = f"{base.rstrip('/')}/tickerlake"
     if landing_dir is None:
         return root
     name = os.path.basename(os.path.normpath(landing_dir)) or "landing"
-    digest = hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:10]
+    # A path with a scheme names one place already, whatever the working directory.
+    place = landing_dir.rstrip("/") if "://" in landing_dir or landing_dir.startswith("file:") else os.path.abspath(landing_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     area = f"{root}/{name}-{digest}"
     return f"{area}/{job}" if job else area
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the folder that ``spark.checkpoint.dir`` names.
 
-    If the session has none, ``fallback`` (a folder inside the warehouse) is
-    registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    Use it for a frame that a plan reads more than once or overwrites while
+    reading. Every call has files of its own, which all executors can read and
+    which Spark removes once the frame is no longer used if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on. Only where the
+    session names no folder is one made beside its warehouse.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-        spark.sparkContext.setCheckpointDir(fallback)
-        current = spark.sparkContext.getCheckpointDir() or fallback
-    return _strip_scheme(current)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or f"{df.sparkSession.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return df.checkpoint()

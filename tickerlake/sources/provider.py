@@ -124,7 +124,7 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     ``<landing_dir>/_fetched`` (each provider call happens in exactly one
     committed task attempt), and then split into ``quote_bars.parquet``,
     ``quote_info.parquet`` and ``fetch_requests.parquet`` folders partitioned
-    by ``run_date``; a rerun replaces the runs it fetched.
+    by ``run_date`` and ``batch_id``; a rerun replaces the batches it fetched.
     """
     spark = requests.sparkSession
     prepare(spark)
@@ -144,4 +144,4 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     }
     for name, table in tables.items():
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("run_date").parquet(f"{root}/{name}.parquet"))
+              .partitionBy("run_date", "batch_id").parquet(f"{root}/{name}.parquet"))
