@@ -1,0 +1,58 @@
+"""Page texts and URL rules."""
+
+import itertools
+
+from tickerlake.llm import url_rules
+from tickerlake.llm.main_text import main_text
+from tickerlake.llm.url_rules import judge_urls
+
+PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body class="has-sidebar">
+<div class="site-header"><a href=/>Home</a><p>Welcome to this site of many words</p></div>
+<div class="cookie-notice">We use cookies and ask for your consent to that with a long text</div>
+<div id="wrap-{n}"><div class="post-{n}"><header><h1>A title</h1></header><p>First with <b>bo</b>ld &amp;amp; text to read<p>Second<br>line</p>
+<div class="ad">Buy</div><form>Name</form><ul><li>one<li>two</ul></div>
+<div class="sidebar"><p>Side side side side side side side side</p></div>
+<section id="comments"><article class="comment"><p>I disagree with all of this long text, as a reader with many words</p></article></section></div>
+<footer>&copy; x</footer></body></html>"""
+
+
+def test_main_text(spark):
+    rows = [(n, f"https://a.example/{n}", PAGE.replace("{n}", str(n))) for n in range(5)]
+    rows += [(10, None, None), (11, "https://b.example", ""), (12, "b", "plain &lt;text"), (13, "https://a.example/x", "<article><p>a</article>")]
+    pages = spark.createDataFrame([(*row, "x") for row in rows], "page_id long, url string, html string, text string")
+    got = {row.page_id: row for row in main_text(pages).collect()}
+    assert len(got) == len(rows)
+    assert {got[n].text for n in range(5)} == {"A title First with bold &amp; text to read Second line one two"}
+    assert (got[10].text, got[11].text, got[12].text, got[13].text) == ("", "", "plain <text", "a")
+    assert got[13].n_chars == 1 and got[10].n_chars == 0
+
+
+RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def expected(url):
+    if url is None or "://" not in url:
+        return "", "", None, "allow"
+    rest = url.split("://", 1)[1]
+    host = "".join(itertools.takewhile(lambda c: c not in "/?#", rest))
+    path = "".join(itertools.takewhile(lambda c: c not in "?#", rest[len(host):]))
+    host = host.lower()
+    fits = [(len(rule), rule, verdict) for verdict, rule in RULES for name, _, start in [rule.partition("/")]
+            if f".{host}".endswith(f".{name}") and path.startswith(f"/{start}")]
+    return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+
+def test_url_rules(spark):
+    urls = [None, "", "x.org/a", "https://A.Example.ORG/es/x?y", "http://example.org/en/12", "http://notexample.org/es/", "http://example.org", "a://b.com/fr/#x",
+            "a://b.com/de/://x", "a://com/de/", "a://bcom/de/", "a://" + "x." * 3000 + "org/", "a://?b", "https://x.net/a\nb?c"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {row.page_id: tuple(row)[1:] for row in judge_urls(spark, pages, RULES).collect()} == {n: expected(url) for n, url in enumerate(urls)}
+
+
+def test_equal_digests_do_not_mix_rules_up(spark, monkeypatch, tmp_path):
+    import pandas as pd
+
+    monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda text: 7)
+    url_rules.write_rules(RULES, str(tmp_path / "rules"))
+    got = url_rules.RuleIndex(str(tmp_path / "rules")).judge(pd.Series(["b.com", "b.net"]), pd.Series(["/de/a", "/de/a"]))
+    assert got.rule.tolist() == ["com/de/", None] and got.verdict.tolist() == ["block", None]

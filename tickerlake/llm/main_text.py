@@ -46,7 +46,7 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
         names = found.get("class", "").split()
-        marks = [*names, *found.get("id", "").split()]
+        marks = [re.sub(r"[-_]?\d+", "", name) for name in [*names, *found.get("id", "").split()]]
         step = ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names} - {""})])
         self.tag, self.parent, self.score, self.holds = tag, parent, 0.0, False
         self.path = f"{parent.path}>{step}" if parent else step
