@@ -148,7 +148,7 @@ def candidate(page: str) -> tuple[str, list[tuple[str, str]]]:
             element.score += len(text) - 2 * linked - 20
             containers[id(element)] = element
             element = element.parent
-    best = max(containers.values(), key=lambda e: (e.score * (1.3 if e.article and e.score > 0 else 1), e.article, len(e.path)), default=None)
+    best = max(containers.values(), key=lambda e: (e.score + e.article * (100 + 0.3 * abs(e.score)), len(e.path)), default=None)
     return best.path if best else "", [(owner.path, text) for owner, text, _ in kept]
 
 

@@ -30,7 +30,7 @@ class Encoder:
     could be cut wrongly and are encoded whole.
     """
 
-    def __init__(self, file: str, cut: re.Pattern, most_words: int = 1_000_000) -> None:
+    def __init__(self, file: str, cut: re.Pattern, most_words: int = 700_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
         self.tokenizer = Tokenizer.from_file(file)
         self.cut, self.most_words, self.known = cut, most_words, {}

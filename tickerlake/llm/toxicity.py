@@ -62,9 +62,9 @@ def learn(rows: list[np.ndarray], labels: list[int], passes: int, rate: float =
         bound = np.where(at == COORDINATES, 0.0, l1)  # the intercept is free
         return np.where(np.abs(z) <= bound, 0.0, (np.sign(z) * bound - z) / ((smooth + np.sqrt(squares[at])) / rate + l2))
 
-    places = [np.append(np.unique(row % COORDINATES), COORDINATES) for row in rows]
     for _ in range(passes):
-        for at, label in zip(places, labels, strict=True):
+        for row, label in zip(rows, labels, strict=True):
+            at = np.append(row % COORDINATES, np.uint32(COORDINATES))
             now = weights(at)
             error = 1 / (1 + np.exp(-np.clip(now.sum(), -30, 30))) - label
             before = np.sqrt(squares[at])
