@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import chain
 from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: How a text can be cut so that the parts encode as they do in the text: into runs of letters
@@ -18,7 +18,17 @@ from tokenizers import Tokenizer
 WORDS = re.compile(r"[^\s']*+'\S*|[^\W_]+|(?:[^\w\s]|_)+")
 SPACED_WORDS = re.compile(r" ?[^\s']*+'\S*| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s")
 #: White space to Python but not to the tokenizers, and a letter that lower case takes apart.
-SPECIAL = "[\x1c-\x1f\u0130]"
+SPECIAL = ("\x1c", "\x1d", "\x1e", "\x1f", "\u0130")
+#: A space amid or at the end of white space, and the place before a space between two words.
+INNER_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
+BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+
+
+def _between_spaces(text: str) -> list[str]:
+    """Cut a text before its single spaces, which is fast and never parts what encodes as one."""
+    if INNER_SPACE.search(text):
+        return BEFORE_SPACE.split(text)
+    return text.replace(" ", "\x1c ").split("\x1c")  # a text with this character is not cut
 
 
 class Encoder:
@@ -35,8 +45,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.cut, self.most_words, self.known = cut, most_words, {}
         added = self.tokenizer.get_added_tokens_decoder()
-        self.whole = re.compile("|".join([SPECIAL, *(re.escape(token.content) for token in added.values())]))
-        self.mark_id, self.mark = next(((number, token.content) for number, token in added.items()), (None, None))
+        self.uncut = [*SPECIAL, *(token.content for token in added.values())]
 
     @classmethod
     def of_worker(cls, file: str, cut: re.Pattern) -> Encoder:
@@ -49,32 +58,25 @@ class Encoder:
     def _encode(self, texts: list[str]) -> Iterable[bytes]:
         return (array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Encode words that lack added tokens, many at once with such a token between them, which is faster."""
-        if self.mark is None:
-            yield from self._encode(words)
-            return
-        for start in range(0, len(words), 1000):
-            part = words[start:start + 1000]
-            found = self.tokenizer.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids
-            ids = np.array([*found, self.mark_id], "<u4")
-            ends, raw, begin = (4 * np.flatnonzero(ids == self.mark_id)).tolist(), ids.tobytes(), 0
-            for end in ends:
-                yield raw[begin:end]
-                begin = end + 4
+    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
+        """Encode words not met before, from smaller parts of which many are known."""
+        parts = {word: self.cut.findall(word) for word in words}
+        new = list(set(chain.from_iterable(parts.values())).difference(self.known))
+        found = dict(zip(new, self._encode(new), strict=True))
+        return found | {word: b"".join([found[x] if x in found else self.known[x] for x in cut]) for word, cut in parts.items()}
 
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         out = []
         for text in texts:
-            if self.whole.search(text) or not is_normalized("NFC", text):
+            if any(map(text.__contains__, self.uncut)) or not is_normalized("NFC", text):
                 out += self._encode([text])
                 continue
-            words = self.cut.findall(text)
-            if new := [word for word in set(words) if word not in self.known]:
-                fresh = dict(zip(new, self._encode_words(new), strict=True))
-                if len(self.known) + len(new) > self.most_words:
-                    out.append(b"".join([fresh[word] if word in fresh else self.known[word] for word in words]))
+            words = _between_spaces(text)
+            if new := set(words).difference(self.known):
+                found = self._encode_new(new)
+                if len(self.known) + len(found) > self.most_words:
+                    out.append(b"".join([found[word] if word in found else self.known[word] for word in words]))
                     continue
-                self.known.update(fresh)
+                self.known.update(found)
             out.append(b"".join(map(self.known.__getitem__, words)))
         return out
