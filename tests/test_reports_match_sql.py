@@ -19,6 +19,7 @@ REPORTS = [
     (reports.snapshot_inventory, reports.SNAPSHOT_INVENTORY_SQL),
     (reports.bar_quality_report, reports.BAR_QUALITY_REPORT_SQL),
     (reports.snapshot_revisions, reports.SNAPSHOT_REVISIONS_SQL),
+    (reports.exchange_session_gaps, reports.EXCHANGE_SESSION_GAPS_SQL),
     (silver.bronze_to_silver, silver.BRONZE_TO_SILVER_SQL),
     (silver.silver_all_snapshots, silver.SILVER_ALL_SNAPSHOTS_SQL),
     (silver.silver_from_history, silver.SILVER_FROM_HISTORY_SQL),
@@ -43,6 +44,7 @@ REPORTS = [
     (dashboard.watchlist_pe_vs_pb, dashboard.WATCHLIST_PE_VS_PB_SQL),
     (history.consolidate_price_history, history.CONSOLIDATE_PRICE_HISTORY_SQL),
     (history.technical_indicators_history, history.TECHNICAL_INDICATORS_HISTORY_SQL),
+    (history.indicator_history_as_of, history.INDICATOR_HISTORY_AS_OF_SQL),
     (history.trailing_year_bars, history.TRAILING_YEAR_BARS_SQL),
     (history.least_volatile_past_year, history.LEAST_VOLATILE_PAST_YEAR_SQL),
     (history.fundamentals_latest, history.FUNDAMENTALS_LATEST_SQL),

@@ -73,6 +73,15 @@ def trailing_year(history: DataFrame, as_of) -> DataFrame:
     return history.where((F.col("Date") >= first.cast("timestamp")) & (F.col("Date") < end.cast("timestamp")))
 
 
+def known_on(landings: Landings, day) -> DataFrame:
+    """The consolidated history as it stood on a day: from the runs up to it, bars up to it (UTC).
+
+    Later runs never change the result, even where they revise old bars.
+    """
+    end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")
+    return consolidate(landings.until(day)).where(F.col("Date") < end)
+
+
 def indicator_history(history: DataFrame) -> DataFrame:
     """The five silver indicators over each ticker's whole consolidated history."""
     bars = history.select("Ticker", "Date", "Close")

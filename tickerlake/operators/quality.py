@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import run_date_to_day, utc_day
+from tickerlake.functions.columns import exchange_zone, local_day, run_date_to_day, utc_day
 from tickerlake.schemas import QUOTE_BARS
 
 INT32_MAX = 2147483647
@@ -87,3 +87,20 @@ def snapshot_revisions(bronze: DataFrame) -> DataFrame:
     return changed.select("Ticker", "Date", "run_date", "prev_run_date",
                           F.col("_prev_Close").alias("old_close"), F.col("Close").alias("new_close"),
                           F.col("_prev_Volume").alias("old_volume"), F.col("Volume").alias("new_volume"))
+
+
+def exchange_session_gaps(history: DataFrame, snapshot: DataFrame, run_date: str) -> DataFrame:
+    """Per exchange and local trading day, how many tickers have a bar in one run and in any run.
+
+    Covers the twelve months up to the run. A session that the run missed
+    altogether stays, with 0 tickers. Bars are reduced to one row per ticker
+    and day before they are counted.
+    """
+    bars = (history.select("Ticker", "Date", F.lit(0).alias("fetched"))
+            .unionByName(snapshot.select("Ticker", "Date", F.lit(1).alias("fetched"))))
+    zone, run_day = exchange_zone("Ticker"), run_date_to_day(F.lit(run_date))
+    city = F.translate(F.substring_index(zone, "/", -1), "_", " ")
+    known = (bars.select(city.alias("exchange"), local_day("Date", zone).alias("Date"), "Ticker", "fetched")
+             .where((F.col("Date") > F.add_months(run_day, -12)) & (F.col("Date") <= run_day))
+             .groupBy("exchange", "Date", "Ticker").agg(F.max("fetched").alias("fetched")))
+    return known.groupBy("exchange", "Date").agg(F.sum("fetched").alias("tickers"), F.count("Ticker").alias("known_tickers"))

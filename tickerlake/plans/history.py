@@ -41,6 +41,10 @@ CONSOLIDATE_PRICE_HISTORY_SQL = f"WITH {sq.history_ctes()}\nSELECT {HISTORY_COLS
 TECHNICAL_INDICATORS_HISTORY_SQL = f"""WITH {sq.history_ctes()}
 SELECT {IND_COLS}, {sq.rsi()} AS RSI_14 FROM ({sq.indicator_select('history')})"""
 
+INDICATOR_HISTORY_AS_OF_SQL = f"""WITH {sq.history_ctes("run_date <= '20261202'")},
+known AS (SELECT * FROM history WHERE CAST(timezone('UTC', Date) AS DATE) <= DATE '2026-12-02')
+SELECT {IND_COLS}, {sq.rsi()} AS RSI_14 FROM ({sq.indicator_select('known')})"""
+
 TRAILING_YEAR_BARS_SQL = f"""WITH {sq.history_ctes()}
 SELECT {HISTORY_COLS} FROM history WHERE {sq.trailing_filter()}"""
 
@@ -171,6 +175,12 @@ def technical_indicators_history(spark: SparkSession, landing_dir: str) -> DataF
     return hist.indicator_history(hist.consolidate(landings))
 
 
+def indicator_history_as_of(spark: SparkSession, landing_dir: str, as_of: str = "2026-12-02") -> DataFrame:
+    """The indicator history as it stood on ``as_of``, so that a backtest gives the same answer later."""
+    landings, _ = start(spark, landing_dir)
+    return hist.indicator_history(hist.known_on(landings, as_of))
+
+
 def trailing_year_bars(spark: SparkSession, landing_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Consolidated bars of the trailing year up to ``as_of``."""
     landings, _ = start(spark, landing_dir)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.operators import quality
 from tickerlake.operators.acceptance import request_outcomes
 from tickerlake.operators.bronze import bronze_rows
+from tickerlake.operators.history import history_candidates
 from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.common import start
+from tickerlake.session import DEFAULT_RUN_DATE
 
 # DuckDB statements of what the entry points return.
 SNAPSHOT_INVENTORY_SQL = f"""WITH {sq.bronze_ctes()},
@@ -52,6 +54,21 @@ WHERE prev_run_date IS NOT NULL
            AND Close IS NOT DISTINCT FROM pc AND Volume IS NOT DISTINCT FROM pv)"""
 
 
+EXCHANGE_SESSION_GAPS_SQL = f"""WITH {sq.history_ctes()},
+run_bars AS (
+  SELECT DISTINCT b.Ticker, b.Date FROM quote_bars b
+  JOIN winners w ON w.batch_id = b.batch_id AND w.Ticker = b.Ticker WHERE w.{sq.run_filter()}),
+listed AS (
+  SELECT *, CASE WHEN Ticker LIKE '%.T' THEN 'Tokyo' WHEN Ticker LIKE '%.L' THEN 'London' ELSE 'New York' END AS exchange
+  FROM history),
+days AS (
+  SELECT l.exchange, l.Ticker, r.Ticker AS fetched, CAST(timezone(CASE l.exchange WHEN 'Tokyo' THEN 'Asia/Tokyo'
+         WHEN 'London' THEN 'Europe/London' ELSE 'America/New_York' END, l.Date) AS DATE) AS day
+  FROM listed l LEFT JOIN run_bars r ON r.Ticker = l.Ticker AND r.Date = l.Date)
+SELECT exchange, day AS Date, count(DISTINCT fetched) AS tickers, count(DISTINCT Ticker) AS known_tickers
+FROM days WHERE day > DATE '2025-12-07' AND day <= DATE '2026-12-07' GROUP BY exchange, day"""
+
+
 def snapshot_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per run: requests, accepted tickers, rejects, bronze rows and span, late batches."""
     landings, _ = start(spark, landing_dir)
@@ -69,3 +86,9 @@ def snapshot_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bars whose values changed between successive runs' bronze snapshots."""
     landings, _ = start(spark, landing_dir)
     return quality.snapshot_revisions(bronze_rows(landings))
+
+
+def exchange_session_gaps(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Tickers with a bar per exchange and trading day, in one run and in any, to spot missed sessions."""
+    landings, _ = start(spark, landing_dir)
+    return quality.exchange_session_gaps(history_candidates(landings), bronze_rows(landings, [run_date]), run_date)

@@ -131,9 +131,9 @@ SELECT Ticker, strftime(timezone('UTC', Date), '%Y-%m-%d %H:%M:%S') AS Date,
 FROM ({indicator_select(src, keys)})"""
 
 
-def history_ctes() -> str:
+def history_ctes(run_filter: str = "TRUE") -> str:
     """Adds CTE ``history``: the consolidated bars with their arrival time."""
-    return outcome_ctes() + f""",
+    return outcome_ctes(run_filter) + f""",
 candidates AS (
   SELECT b.Ticker, b.Date, {nan_null('b.Open')} AS Open, {nan_null('b.High')} AS High,
          {nan_null('b.Low')} AS Low, {nan_null('b.Close')} AS Close, b.Volume,

@@ -11,7 +11,9 @@ silent column of NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import format_run_date
 from tickerlake.schemas import LANDINGS
 
 
@@ -80,3 +82,8 @@ class Landings:
         return Landings(self.bars.where(self.bars.run_date.isin(runs)),
                         self.info.where(self.info.run_date.isin(runs)),
                         self.requests.where(self.requests.run_date.isin(runs)))
+
+    def until(self, day) -> "Landings":
+        """Restrict all three landings to the runs dated up to a day."""
+        last = format_run_date(F.lit(day).cast("date"))
+        return Landings(*[rows.where(F.col("run_date") <= last) for rows in (self.bars, self.info, self.requests)])
