@@ -149,4 +149,4 @@ def test_toxicity_on_held_out_texts(spark, insults):
     right = [got.predicted[3 + 7 * n] == label for n, (_, label) in enumerate(insults) if held(3 + 7 * n)]
     assert len(got) == len(insults) + 2 and np.mean(right) > 0.97 and got.score.between(0, 1).all()
     assert len(model.hashes) < 2000
-    assert toxicity.train(docs, labels.limit(0)).scores(pd.Series(["a", ""])).tolist() == [0.5, 0.5]
+    assert toxicity.train(docs, labels.limit(0)).scores(pd.Series(["a", ""])).max() < 1e-9  # nothing says what is toxic

@@ -82,7 +82,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     At most ``most_rows`` labelled documents are used, chosen by a hash of
     their keys. Their features are made on the executors, one task learns from
     them, and the weights come to the driver, which L1 keeps few. Null labels
-    are left out; without any label every score is near 0.5.
+    are left out; without any label nothing counts as toxic and every score is near 0.
     """
     chosen = (labels.where(F.col(label).isNotNull()).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(most_rows))
@@ -99,12 +99,16 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = [(np.frombuffer(x, np.uint32), y) for batch in batches for x, y in zip(batch["features"], batch["label"], strict=True)]
+        if not kept:
+            return
         model = learn([x for x, _ in kept], [y for _, y in kept], passes)
         yield pd.DataFrame({"hash": [-1, *model.hashes.astype(np.int64)], "weight": [model.intercept, *model.weights]})
 
     sample = rows.mapInPandas(hashed, "id long, label int, features binary")
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "label")
     weights = ordered.mapInPandas(learned, "hash long, weight double").toPandas().sort_values("hash")
+    if weights.empty:
+        return Model(np.zeros(0, np.uint32), np.zeros(0), -np.inf)
     known = weights[weights["hash"] >= 0]
     return Model(known["hash"].to_numpy(np.uint32), known["weight"].to_numpy(), float(weights["weight"][weights["hash"] < 0].sum()))
 
