@@ -85,8 +85,7 @@ def test_yearly_rankings_and_grid(spark):
     grid = sorted(tuple(r) for r in pg.rankings_grid(pg.companies_by_year(sections)).collect())
     assert grid == [(7, 1989, 1, "Alder Oil"), (7, 1989, 2, "Birch"), (7, 1991, 1, "Cedar & Co."),
                     (7, 1991, 2, None), (7, 1992, 1, None), (7, 1992, 2, None)]
-    lines = pg.rankings_csv_lines(pg.rankings_grid(pg.companies_by_year(sections)),
-                                  pg.companies_by_year(sections)).orderBy("line_no").collect()
+    lines = pg.rankings_csv_lines(pg.companies_by_year(sections)).orderBy("line_no").collect()
     text = "\n".join(r.line for r in lines) + "\n"
     assert text == "﻿1989,1991,1992\nAlder Oil,Cedar & Co.,\nBirch,,\n"
 
@@ -104,7 +103,7 @@ def test_csv_quoting(spark):
     html = '<section id="2000y"><div class="bar" title="1. Smith, Jones &amp; &quot;Co&quot;"></div></section>'
     sections = pg.section_rows(_pages(spark, [_page(9, html)]))
     by_year = pg.companies_by_year(sections)
-    lines = pg.rankings_csv_lines(pg.rankings_grid(by_year), by_year).orderBy("line_no").collect()
+    lines = pg.rankings_csv_lines(by_year).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["﻿2000", '"Smith, Jones & ""Co"""']
 
 

@@ -7,11 +7,12 @@ import re
 from conftest import landing
 
 from tickerlake.operators import history as hist
-from tickerlake.operators import marts
+from tickerlake.operators import marts, pages
 from tickerlake.operators.bronze import bronze_rows
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.plans import dashboard
 from tickerlake.plans import marts as mart_jobs
+from tickerlake.sources import landings
 from tickerlake.sources.landings import Landings
 
 
@@ -40,6 +41,14 @@ def test_indicators_plan_one_exchange_by_ticker(spark):
     assert len(feeding) == 1 and "hashpartitioning(Ticker" in feeding[0], feeding
 
 
+def test_each_page_is_parsed_once(spark):
+    web_pages = landings.web_pages(spark, landing("sf0.001"))
+    by_year = pages.companies_by_year(pages.section_rows(web_pages))
+    changes = pages.ticker_list_changes(pages.ticker_list(pages.html_table_cells(web_pages)), web_pages)
+    for report in (by_year, pages.rankings_grid(by_year), pages.rankings_csv_lines(by_year), changes):
+        assert _plan(report).count("MapInPandas") == 1
+
+
 def test_market_data_plans_stay_in_the_jvm(spark):
     land = Landings.read(spark, landing("sf0.001"))
     silver = dashboard.run_silver(land, "20261207")

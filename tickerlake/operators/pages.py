@@ -101,19 +101,19 @@ def ticker_list_changes(tickers: DataFrame, pages: DataFrame) -> DataFrame:
     Per url, pages that yielded rows are ordered by fetch time (ties by id);
     each is compared with its predecessor as sets of non-empty symbols.
     """
-    fetched = tickers.select("page_id").distinct().join(
-        pages.select("page_id", "url", "fetched_at"), "page_id")
+    symbols = F.collect_set(F.when(F.col("Ticker") != "", F.col("Ticker")))  # at most one list's length a page
+    lists = tickers.groupBy("page_id").agg(symbols.alias("now")) \
+                   .join(pages.select("page_id", "url", "fetched_at"), "page_id")
     order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    pairs = fetched.select("url", "page_id", F.lag("page_id").over(order).alias("prev_page_id")) \
-                   .where(F.col("prev_page_id").isNotNull())
-    sets = tickers.where(F.col("Ticker") != "").select("page_id", "Ticker").distinct()
-    current = pairs.join(sets, "page_id")
-    previous = pairs.join(sets.withColumnRenamed("page_id", "prev_page_id"), "prev_page_id")
-    key = ["page_id", "Ticker"]
-    added = current.join(previous.select(*key), key, "left_anti").withColumn("change", F.lit("added"))
-    removed = previous.join(current.select(*key), key, "left_anti").withColumn("change", F.lit("removed"))
-    cols = ["url", "page_id", "prev_page_id", "Ticker", "change"]
-    return added.select(*cols).unionByName(removed.select(*cols))
+    pairs = lists.select("url", "page_id", "now", F.lag("page_id").over(order).alias("prev_page_id"),
+                         F.lag("now").over(order).alias("before")).where(F.col("prev_page_id").isNotNull())
+
+    def changes(change: str, kept: str, other: str):
+        return F.transform(F.array_except(kept, other),
+                           lambda ticker: F.struct(ticker.alias("Ticker"), F.lit(change).alias("change")))
+
+    both = F.concat(changes("added", "now", "before"), changes("removed", "before", "now"))
+    return pairs.select("url", "page_id", "prev_page_id", F.inline(both))
 
 
 def section_rows(pages: DataFrame) -> DataFrame:
@@ -146,14 +146,9 @@ def yearly_rankings(sections: DataFrame) -> DataFrame:
 
 def companies_by_year(sections: DataFrame) -> DataFrame:
     """One ordered company list per page and year found; an empty section gives []."""
-    present = year_sections(sections).select("page_id", "year").distinct()
-    ranked = yearly_rankings(sections)
-    lists = ranked.groupBy("page_id", "year").agg(
-        F.sort_array(F.collect_list(F.struct("position", "company"))).alias("_entries"))
-    joined = present.join(lists, ["page_id", "year"], "left")
-    companies = F.coalesce(F.transform("_entries", lambda e: e["company"]),
-                           F.array().cast(T.ArrayType(T.StringType())))
-    return joined.select("page_id", "year", companies.alias("companies"))
+    title = F.when(F.col("title") != "", F.struct("entry_index", strip_rank_prefix("title").alias("company")))
+    lists = year_sections(sections).groupBy("page_id", "year").agg(F.sort_array(F.collect_list(title)).alias("_entries"))
+    return lists.select("page_id", "year", F.col("_entries.company").alias("companies"))
 
 
 def rankings_grid(by_year: DataFrame) -> DataFrame:
@@ -196,18 +191,19 @@ def _csv_field(c):
     return F.when(c.isNull(), F.lit("")).when(c.rlike('[",\r\n]'), quoted).otherwise(c)
 
 
-def rankings_csv_lines(grid: DataFrame, by_year: DataFrame) -> DataFrame:
+def rankings_csv_lines(by_year: DataFrame) -> DataFrame:
     """CSV lines per page: a header of years (with a byte-order mark), then one line per position.
 
     Columns ``page_id, line_no, line``; ``line_no`` 0 is the header. A page
     whose lists are all empty has only its header.
     """
-    years = by_year.groupBy("page_id").agg(F.sort_array(F.collect_list("year")).alias("years"))
-    header = years.select("page_id", F.lit(0).alias("line_no"),
-                          F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(F.col("years").cast("array<string>"), ","))
-                          .alias("line"))
-    cells = grid.groupBy("page_id", "position").agg(
-        F.sort_array(F.collect_list(F.struct("year", _csv_field(F.col("company")).alias("v")))).alias("_c"))
-    body = cells.select("page_id", F.col("position").alias("line_no"),
-                        F.array_join(F.transform("_c", lambda e: e["v"]), ",").alias("line"))
-    return header.unionByName(body)
+    pages = by_year.groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("year", "companies"))).alias("_lists"))
+    header = F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(F.col("_lists.year").cast("array<string>"), ","))
+    longest = F.array_max(F.transform("_lists", lambda years: F.size(years["companies"])))
+
+    def line(position):
+        fields = F.transform("_lists", lambda years: _csv_field(F.get(years["companies"], position - 1)))
+        return F.when(position == 0, header).otherwise(F.array_join(fields, ","))
+
+    lines = F.transform(F.sequence(F.lit(0), longest), line)
+    return pages.select("page_id", F.posexplode(lines).alias("line_no", "line"))

@@ -73,6 +73,6 @@ def export_rankings_csv(spark: SparkSession, landing_dir: str, warehouse: str |
     root = warehouse or warehouse_root(spark, landing_dir, "export_rankings_csv")
     by_year = pg.companies_by_year(pg.section_rows(pages))
     path = table_path(root, RANKINGS_CSV_TABLE)
-    write_rankings_csv(pg.rankings_csv_lines(pg.rankings_grid(by_year), by_year), path)
+    write_rankings_csv(pg.rankings_csv_lines(by_year), path)
     back = spark.read.text(path, wholetext=True)
     return back.selectExpr("CAST(page_id AS BIGINT) AS page_id", "value AS csv")
