@@ -93,3 +93,9 @@ def assert_same(df, con, sql: str, rel: float = 1e-9, key_cols: int | None = Non
 def sorted_rows(df) -> list[tuple]:
     """A Spark frame's rows as tuples in a total order (NULLs first)."""
     return sorted((tuple(r) for r in df.collect()), key=_key)
+
+
+def same_rows(left, right, rel: float = 1e-9) -> bool:
+    """Whether two Spark frames hold the same rows, doubles within a tolerance."""
+    a, b = sorted_rows(left), sorted_rows(right)
+    return len(a) == len(b) and _close(tuple(a), tuple(b), rel)

@@ -6,10 +6,10 @@ import os
 
 import pytest
 from conftest import landing
-from frames import sorted_rows
+from frames import same_rows, sorted_rows
 from landing_rows import bar, info, request, write_landings
 
-from tickerlake.plans import history, ingest, marts, silver
+from tickerlake.plans import dashboard, history, ingest, marts, silver
 from tickerlake.schemas import BRONZE, BRONZE_TABLE, PRICE_MART_TABLE, REJECTS_TABLE
 from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings, MissingColumnError
@@ -88,3 +88,19 @@ def test_history_upsert_incremental_equals_full_and_rerun_is_stable(spark, wareh
     assert _rows(history.hist.history_view(history.read_history(spark, inc))) == full
     again = _rows(history.consolidate_price_history(spark, src, warehouse=warehouse))
     assert again == full
+
+
+def test_charts_read_published_marts_alone(spark, warehouse):
+    src, nowhere = landing("sf0.001"), "no-such-landing-area"
+    marts.refresh_marts(spark, src, warehouse=warehouse)
+    valued = sorted(r.Ticker for r in dashboard.market_cap_share(spark, src).limit(6).collect())
+    charts = (dashboard.price_trend, dashboard.market_price_trend, dashboard.lowest_volatility_top5,
+              dashboard.pe_vs_pb, dashboard.market_cap_share)
+    for chart in charts:
+        for tickers in (None, valued[:3]):
+            served = chart(spark, nowhere, tickers=tickers, published=warehouse)
+            assert served.count() > 0 and same_rows(served, chart(spark, src, tickers=tickers)), (chart, tickers)
+    chosen = dashboard.price_trend(spark, nowhere, tickers=valued[:3], published=warehouse)
+    assert {r.Ticker for r in chosen.collect()} == set(valued[:3])
+    window = marts.price_window_lookup(spark, nowhere, tickers=valued[:1], warehouse=warehouse, refresh=False)
+    assert window.count() > 0

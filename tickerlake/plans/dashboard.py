@@ -3,9 +3,8 @@
 The marts are derived lazily (bronze -> silver -> mart projections) and the
 chart query is applied on top, so Catalyst prunes whatever a chart does not
 use: the trend charts never parse fundamentals, and the valuation charts
-never evaluate the indicator windows. To serve charts from already
-published tables instead, pass the mart DataFrames read by
-``tickerlake.plans.marts`` to ``tickerlake.operators.dashboard``.
+never evaluate the indicator windows. The five market charts read already
+published marts instead if their warehouse is named.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from tickerlake.operators.bronze import bronze_rows
 from tickerlake.operators.indicators import with_gain_loss, with_price_change
 from tickerlake.operators.silver import to_silver
 from tickerlake.plans.common import start
-from tickerlake.session import DEFAULT_RUN_DATE, stored
+from tickerlake.plans.marts import read_fundamentals_mart, read_indicator_mart, read_price_mart
+from tickerlake.session import DEFAULT_RUN_DATE, prepare, stored
 from tickerlake.sources.landings import Landings, watchlists
 
 from tickerlake.plans import sqlparts as sq
@@ -117,38 +117,54 @@ def _silver(spark, landing_dir, run_date):
     return run_silver(landings, run_date)
 
 
-def _members(spark, landing_dir, silver, report, run_date):
+def _members(spark, landing_dir, silver):
     members = dash.watchlist_members(watchlists(spark, landing_dir), marts.price_mart(silver))
     return stored(members)
 
 
-def _volatility_series(silver, landing_dir, report, run_date):
-    series = marts.indicator_mart(silver).select("Ticker", "Date", "Volatility_30d")
-    return stored(series)
+def _mart(spark, landing_dir, run_date, tickers, published, read, derive):
+    """The mart in the warehouse ``published`` if that is named, else the run's mart derived from the landings."""
+    mart = read(prepare(spark), published) if published else derive(_silver(spark, landing_dir, run_date))
+    return dash.select_tickers(mart, tickers)
 
 
-def price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return dash.price_trend(marts.price_mart(_silver(spark, landing_dir, run_date)))
+def price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                tickers=None, published: str | None = None) -> DataFrame:
+    """Daily closes of each ticker.
 
+    Like the four charts below, it takes a list of ``tickers`` to show. If
+    ``published`` names a warehouse, its marts are read and the landings are not.
+    """
+    return dash.price_trend(_mart(spark, landing_dir, run_date, tickers, published, read_price_mart, marts.price_mart))
 
-def market_price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return dash.market_price_trend(marts.price_mart(_silver(spark, landing_dir, run_date)))
+
+def market_price_trend(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                       tickers=None, published: str | None = None) -> DataFrame:
+    """Mean close a day over the tickers shown."""
+    return dash.market_price_trend(
+        _mart(spark, landing_dir, run_date, tickers, published, read_price_mart, marts.price_mart))
 
 
 def lowest_volatility_top5(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
-                           k: int = 5) -> DataFrame:
-    silver = _silver(spark, landing_dir, run_date)
-    series = _volatility_series(silver, landing_dir, "lowest_volatility_top5", run_date)
-    return dash.lowest_volatility(series, k)
+                           k: int = 5, tickers=None, published: str | None = None) -> DataFrame:
+    """The volatility series of the ``k`` calmest tickers shown."""
+    mart = _mart(spark, landing_dir, run_date, tickers, published, read_indicator_mart, marts.indicator_mart)
+    series = mart.select("Ticker", "Date", "Volatility_30d")
+    return dash.lowest_volatility(series if published else stored(series), k)
 
 
-def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return dash.pe_vs_pb(marts.fundamentals_mart(_silver(spark, landing_dir, run_date)))
+def pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
+             tickers=None, published: str | None = None) -> DataFrame:
+    """Price to earnings against price to book, a point for each ticker shown."""
+    return dash.pe_vs_pb(
+        _mart(spark, landing_dir, run_date, tickers, published, read_fundamentals_mart, marts.fundamentals_mart))
 
 
-def market_cap_share(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    caps = dash.market_caps(marts.fundamentals_mart(_silver(spark, landing_dir, run_date)))
-    return dash.cap_share(stored(caps))
+def market_cap_share(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                     tickers=None, published: str | None = None) -> DataFrame:
+    """Each ticker's share of the market value of all tickers shown."""
+    mart = _mart(spark, landing_dir, run_date, tickers, published, read_fundamentals_mart, marts.fundamentals_mart)
+    return dash.cap_share(stored(dash.market_caps(mart)))
 
 
 def price_mart_local_dates(spark: SparkSession, landing_dir: str,
@@ -158,7 +174,7 @@ def price_mart_local_dates(spark: SparkSession, landing_dir: str,
 
 def watchlist_members(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    return _members(spark, landing_dir, silver, "watchlist_members", run_date)
+    return _members(spark, landing_dir, silver)
 
 
 def watchlist_unresolved_symbols(spark: SparkSession, landing_dir: str,
@@ -171,28 +187,28 @@ def watchlist_unresolved_symbols(spark: SparkSession, landing_dir: str,
 def watchlist_price_trend(spark: SparkSession, landing_dir: str,
                           run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver, "watchlist_price_trend", run_date)
+    members = _members(spark, landing_dir, silver)
     return dash.watchlist_price_trend(members, marts.price_mart(silver))
 
 
 def watchlist_lowest_volatility(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                                 k: int = 5) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver, "watchlist_lowest_volatility", run_date)
-    series = _volatility_series(silver, landing_dir, "watchlist_lowest_volatility", run_date)
+    members = _members(spark, landing_dir, silver)
+    series = stored(marts.indicator_mart(silver).select("Ticker", "Date", "Volatility_30d"))
     return dash.watchlist_lowest_volatility(members, series, k)
 
 
 def watchlist_market_cap_share(spark: SparkSession, landing_dir: str,
                                run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver, "watchlist_market_cap_share", run_date)
+    members = _members(spark, landing_dir, silver)
     return dash.watchlist_market_cap_share(members, marts.fundamentals_mart(silver))
 
 
 def watchlist_pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver, "watchlist_pe_vs_pb", run_date)
+    members = _members(spark, landing_dir, silver)
     return dash.watchlist_pe_vs_pb(members, marts.fundamentals_mart(silver))
 
 

@@ -25,7 +25,7 @@ from tickerlake.schemas import (
     REJECTS_TABLE,
     SILVER_TABLE,
 )
-from tickerlake.session import DEFAULT_RUN_DATE
+from tickerlake.session import DEFAULT_RUN_DATE, prepare, warehouse_root
 from tickerlake.sources import warehouse as wh
 
 from tickerlake.plans import sqlparts as sq
@@ -148,16 +148,20 @@ def refresh_marts(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT
 
 def price_window_lookup(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                         tickers=None, start_date=None, end_date=None,
-                        warehouse: str | None = None, refresh: bool = True) -> DataFrame:
+                        warehouse: str | None = None, refresh: bool | None = None) -> DataFrame:
     """Dashboard read of the published price mart for tickers and a date range.
 
-    With ``refresh`` the run is published first; otherwise the mart already
-    in the warehouse is read. Date bounds prune partitions at the scan.
+    The mart that a named warehouse holds is read as it is. Without one, or
+    with ``refresh``, the run is published first. Date bounds prune partitions
+    at the scan.
     """
+    prepare(spark)
+    if refresh is None:
+        refresh = warehouse is None or not wh.table_exists(spark, warehouse, PRICE_MART_TABLE)
     if refresh:
         root = _land_and_clean(spark, landing_dir, run_date, warehouse, "price_window_lookup")
         publish_price(spark, root)
     else:
-        _, root = start(spark, landing_dir, warehouse, "price_window_lookup")
+        root = warehouse or warehouse_root(spark, landing_dir, "price_window_lookup")
     return dash.price_window_lookup(read_price_mart(spark, root), tickers, start_date, end_date)
 
