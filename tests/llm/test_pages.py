@@ -3,7 +3,7 @@
 import itertools
 
 from tickerlake.llm import url_rules
-from tickerlake.llm.main_text import main_text
+from tickerlake.llm.main_text import candidate, main_text, text_at
 from tickerlake.llm.url_rules import judge_urls
 
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body class="has-sidebar">
@@ -27,6 +27,19 @@ def test_main_text(spark):
     assert got[13].n_chars == 1 and got[10].n_chars == 0
 
 
+def text_of(page):
+    path, blocks = candidate(page)
+    return text_at(path, blocks)
+
+
+def test_a_form_around_the_page_keeps_its_article():
+    search = "<div class=top><form action=/find><label>Find</label></form></div>"
+    for tag in ("article", "div"):
+        body = f"<nav>Home</nav><{tag}><p>The first part of a text.</p><form>Your name</form><p>And its last part, at some length.</p></{tag}><footer>x</footer>"
+        for page in (f'<form id="aspnetForm">{search}{body}</form>', search + body):
+            assert text_of(f"<body>{page}</body>") == "The first part of a text. And its last part, at some length."
+
+
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 

@@ -24,7 +24,7 @@ BLOCK = frozenset("address article aside blockquote body center dd details dialo
 #: An element of the first set ends an open one of its group within the nearest of the last set.
 SIBLINGS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
             "td": ("td th", "tr table"), "th": ("td th", "tr table")}
-ASIDE = frozenset("nav aside footer form menu dialog button".split())
+ASIDE = frozenset("nav aside footer menu dialog button".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 #: Class names and ids of what surrounds an article, and of the article itself.
 AROUND = re.compile(r"(?!(?:has|with|no|is|layout)[-_])(?:[\w-]*[-_])?(?:nav|navbar|navigation|menu|breadcrumbs?|sidebar|masthead|topbar|footer|"
@@ -133,6 +133,31 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
     return found
 
 
+def without_small_forms(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """Leave out the texts of forms, except of those around the article.
+
+    Some sites wrap their whole pages in a form. A form counts as such if it
+    holds an article or main element, or at least half of the text outside links.
+    """
+    whole, held = 0, {}
+    for owner, text, linked in blocks:
+        element, article = owner, False
+        while element:
+            if element.tag == "form":
+                held[element] = held.get(element, 0) + (float("inf") if article else len(text) - linked)
+            article = article or element.tag in ("article", "main")
+            element = element.parent
+        whole += len(text) - linked
+    small = {form for form, size in held.items() if 2 * size < whole}
+
+    def in_small(element: Element | None) -> bool:
+        while element and element not in small:
+            element = element.parent
+        return element is not None
+
+    return [block for block in blocks if not in_small(block[0])] if small else blocks
+
+
 def candidate(page: str) -> tuple[str, list[tuple[str, str]]]:
     """The path of the page's best container, and its blocks of text with their paths.
 
@@ -140,7 +165,7 @@ def candidate(page: str) -> tuple[str, list[tuple[str, str]]]:
     links, less those in links, less a little so that scattered short texts
     count against a container. Containers named like an article get a bonus.
     """
-    kept = [(owner, text, linked) for owner, text, linked in blocks_of(page) if not owner.left_out()]
+    kept = without_small_forms([block for block in blocks_of(page) if not block[0].left_out()])
     containers: dict[int, Element] = {}
     for owner, text, linked in kept:
         element = owner if owner.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "tr", "pre", "blockquote") else owner.parent
