@@ -40,6 +40,17 @@ def test_a_form_around_the_page_keeps_its_article():
             assert text_of(f"<body>{page}</body>") == "The first part of a text. And its last part, at some length."
 
 
+def test_short_titles_and_further_sections_stay_with_their_article(spark):
+    text, more = "A text that is long enough to be found as the best container of all.", " ".join(["A second section."] * 40)
+    body = f'<div class="entry-content"><p>{text}</p></div>'
+    for opening, closing in (("<article>", "</article>"), ("<main>", "</main>"), ('<div id="content" role="main">', "</div>"), ('<div class="post">', "</div>")):
+        assert text_of(f"<body><div>Menu</div>{opening}<h1>Short title</h1>{body}{closing}</body>") == f"Short title {text}"
+    body, text = body.replace(text, " ".join([text] * 15)), " ".join([text] * 15)
+    pages = [f"<body><div>{part}</div></body>" for part in (body, body, f"{body}<div>{more}</div>")]
+    rows = spark.createDataFrame([(n, "https://a.example/", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    assert [row.text for row in main_text(rows).orderBy("page_id").collect()] == [text, text, f"{text} {more}"]
+
+
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 

@@ -41,16 +41,19 @@ STORY = re.compile(r"\.[^>]*(?:article|post|entry|story)[^>]*$", re.I)
 class Element:
     """An open or closed element: its generalised path and what its names say about it."""
 
-    __slots__ = ("tag", "parent", "path", "aside", "article", "inside", "holds", "score")
+    __slots__ = ("tag", "parent", "path", "aside", "article", "whole", "inside", "holds", "score")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
         names = found.get("class", "").split()
         marks = [re.sub(r"[-_]?\d+", "", name) for name in [*names, *found.get("id", "").split()]]
-        step = ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names} - {""})])
+        step = ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names} - {""})]) + "[role=main]" * (found.get("role") == "main")
         self.tag, self.parent, self.score, self.holds = tag, parent, 0.0, False
         self.path = f"{parent.path}>{step}" if parent else step
         self.article = tag in ("article", "main") or found.get("role") == "main" or any(map(ARTICLE.fullmatch, marks))
+        #: how surely it holds an article from title to end: 3 if it is one, 2 for the main part, 1 by its classes
+        self.whole = 3 if tag == "article" else 2 if tag == "main" or found.get("role") == "main" else int(
+            self.article and tag not in ("html", "body") and bool(STORY.search(step)))
         self.inside = bool(parent and (parent.inside or parent.tag in ("article", "main") or parent.article and STORY.search(parent.path)))
         root = tag in ("html", "body", "main")
         hidden = found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) or re.search(r"(?:^|\s)hidden(?:\s|$)", attributes)
@@ -66,6 +69,15 @@ class Element:
                 parent.holds = True
                 parent = parent.parent
 
+    def widened(self) -> Element:
+        """The surest and then outermost element from this one up that holds a whole article, else this one."""
+        best = element = self
+        while element:
+            if element.whole and element.whole >= best.whole:
+                best = element
+            element = element.parent
+        return best
+
     def left_out(self) -> bool:
         element = self
         while element:
@@ -164,6 +176,8 @@ def candidate(page: str) -> tuple[str, list[tuple[str, str]]]:
     A block counts for every container around it: by its characters outside
     links, less those in links, less a little so that scattered short texts
     count against a container. Containers named like an article get a bonus.
+    The best one is widened to the article around it, whose short title may have
+    counted against it.
     """
     kept = without_small_forms([block for block in blocks_of(page) if not block[0].left_out()])
     containers: dict[int, Element] = {}
@@ -174,7 +188,7 @@ def candidate(page: str) -> tuple[str, list[tuple[str, str]]]:
             containers[id(element)] = element
             element = element.parent
     best = max(containers.values(), key=lambda e: (e.score + e.article * (100 + 0.3 * abs(e.score)), len(e.path)), default=None)
-    return best.path if best else "", [(owner.path, text) for owner, text, _ in kept]
+    return best.widened().path if best else "", [(owner.path, text) for owner, text, _ in kept]
 
 
 def text_at(path: str, blocks: list[tuple[str, str]]) -> str:
@@ -182,13 +196,21 @@ def text_at(path: str, blocks: list[tuple[str, str]]) -> str:
     return " ".join(text for place, text in blocks if place == path or place.startswith(f"{path}>"))
 
 
+def chosen_text(own: str, agreed: str | None, blocks: list[tuple[str, str]]) -> str:
+    """The text at the host's path, or at the page's own if the host's lies inside it and holds less, or holds less than half."""
+    mine, text = text_at(own, blocks), text_at(agreed or own, blocks)
+    least = len(mine) if agreed and agreed.startswith(f"{own}>") else len(mine) / 2
+    return text if len(text) >= least else mine
+
+
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Extract the article of every page without what surrounds it.
 
     Each page votes for the generalised path of its best container (tags with
-    their classes, digits left out). The path with most votes on a host then
-    gives the text of all the host's pages; a page on which it holds less than
-    half of what the page's own choice holds keeps its own.
+    their classes and a main role, digits left out). The path with most votes
+    on a host then gives the text of all the host's pages. A page keeps its own
+    choice if that encloses the host's and holds more, or if it holds more than
+    twice as much.
 
     Returns the key, the url, ``text``, ``n_chars`` (code points) and ``path``
     (the host's choice), one row per input row. A null or empty page gives an
@@ -209,8 +231,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
             texts = []
             for own, agreed, packed in zip(batch["own"], batch["path"], batch["blocks"], strict=True):
                 blocks = json.loads(zstandard.decompress(packed).decode("utf-8", "surrogatepass"))
-                text, mine = text_at(agreed or own, blocks), text_at(own, blocks)
-                texts.append(text if 2 * len(text) >= len(mine) else mine)
+                texts.append(chosen_text(own, agreed, blocks))
             yield batch[["id", "url", "path"]].assign(text=texts)
 
     pages_parsed = rows.mapInPandas(parsed, f"id {pages.schema[key].dataType.simpleString()}, url string, host string, own string, blocks binary")
