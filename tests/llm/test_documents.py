@@ -128,6 +128,16 @@ def test_personal_data(spark):
     assert [row.spans for row in more.orderBy("doc_id").collect()] == ["iban:5:32", "", "id_number:4:15", ""]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, in sentences made up for the test.
+    belgian, spanish, norwegian = "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "NO9386011117947"
+    texts = [f"{belgian} BIC GKCCBEBB", f"{spanish} I will pay", f"{belgian} EUR 20", f"{spanish} 2024", f"\U0001f600 {belgian} {belgian} {norwegian} OK",
+             f"BE12 ABCD {belgian}", f"{belgian}7"]
+    got = [row.spans for row in personal_data(documents(spark, texts)).select("doc_id", F.array_join(F.transform(
+        F.filter("findings", lambda f: f["kind"] == "iban"), lambda f: F.concat_ws(":", f["start"], f["end"])), ",").alias("spans")).orderBy("doc_id").collect()]
+    assert got == ["0:16", "0:29", "0:16", "0:29", "2:18,19:35,36:51", "10:26", ""]
+
+
 @pytest.fixture(scope="module")
 def insults():
     """Made-up texts, a third of which hold one of three made-up insults."""

@@ -5,15 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Characters of an account number (IBAN) by country, without spaces.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
 #: Patterns of each kind. A pattern that begins with a run of characters may start only where
 #: such a run starts or where the last match ended, which keeps long runs from being searched
 #: again from each of their characters; possessive repeats keep the matcher's stack flat.
+#: That of account numbers matches the two letters of the country and has the whole number as its
+#: group, so the next number is found also where it begins within a wrong one.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join(_account(*item) for item in ACCOUNTS.items())})\b))[A-Z]{{2}}",
     "id_number": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
 }
 #: Kinds whose valid matches always count. Other kinds need a score.
@@ -61,12 +77,12 @@ def spans_of(kind: str, text: Column) -> Column:
     Splitting at the pattern gives the texts between its matches, whose lengths
     place each match in code points.
     """
-    pattern = F.lit(PATTERNS[kind])
-    matches = F.regexp_extract_all(text, pattern, 0)
+    matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 1 if kind == "iban" else 0)
     gaps = F.split(text, PATTERNS[kind], -1)
     none = F.array().cast("array<struct<start:int,match:string>>")
+    passed = lambda match: F.lit(2) if kind == "iban" else F.length(match)
     place = lambda seen, pair: F.struct(
-        (seen["end"] + F.length(pair["gap"]) + F.length(pair["match"])).alias("end"),
+        (seen["end"] + F.length(pair["gap"]) + passed(pair["match"])).alias("end"),
         F.concat(seen["found"], F.when(_valid(kind, pair["match"]), F.array(F.struct(
             (seen["end"] + F.length(pair["gap"])).alias("start"), pair["match"].alias("match")))).otherwise(none)).alias("found"))
     pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
