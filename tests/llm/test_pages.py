@@ -51,6 +51,11 @@ def test_short_titles_and_further_sections_stay_with_their_article(spark):
     assert [row.text for row in main_text(rows).orderBy("page_id").collect()] == [text, text, f"{text} {more}"]
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = '<article><p>Before <svg class="icon"/>between <math/>them <svg><text>drawn</text></svg>and after.</p><p>The end.</p></article>'
+    assert text_of(page) == "Before between them and after. The end."
+
+
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 

@@ -19,6 +19,8 @@ ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup or never text of the page.
 OPAQUE = frozenset("script style noscript template iframe textarea title svg select object canvas math video audio".split())
+#: Of these, the ones that may close themselves, as in XML.
+DRAWN = frozenset("svg math".split())
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
                   "h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: An element of the first set ends an open one of its group within the nearest of the last set.
@@ -126,6 +128,8 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
         if match[1] or match[4]:
             if place := nearest({tag}):
                 close(place) if tag in BLOCK else open_elements.__delitem__(slice(place, None))
+        elif tag in DRAWN and (match[3] or match[6] or "").endswith("/"):
+            continue
         elif tag in OPAQUE:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
             position = end.end() if end else len(page)
