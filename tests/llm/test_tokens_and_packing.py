@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerlake.llm.packing import pack, pack_documents, steps
@@ -87,3 +88,20 @@ def test_token_files_round_trip(spark, warehouse):
     assert rows.ids_crc32.tolist() == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
     found = {row.key: row.ids for row in look_up(spark, f"{warehouse}/ids", [0, 7, 28, 5, -1]).collect()}
     assert found == {0: ids[0], 7: ids[1], 28: ids[4]}
+    assert look_up(spark, f"{warehouse}/ids", []).count() == 0
+
+
+def test_token_files_are_read_by_their_index(spark, warehouse):
+    docs = spark.createDataFrame([(5, "one"), (5, "one two"), (5, "one"), (2, "three"), (9, None)], "doc_id long, text string")
+    write_token_files(docs.coalesce(1), f"{warehouse}/ids", vocabulary("byte_bpe_50k.json"), end_id=0)
+    rows = read_token_files(spark, f"{warehouse}/ids").toPandas().sort_values("start")
+    assert rows.key.tolist() == [2, 5, 5, 5, 9] and rows.start.tolist() == [0, *np.cumsum(rows.n_tokens)[:-1]]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = look_up(spark, f"{warehouse}/ids", [5])._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(last_key,5)" in plan and "LessThanOrEqual(first_key,5)" in plan
+    # Fingerprints damaged on purpose.
+    damaged = spark.read.parquet(f"{warehouse}/ids").withColumn("fingerprints", F.lit(bytes(12)).cast("binary"))
+    damaged.write.parquet(f"{warehouse}/damaged")
+    with pytest.raises(Exception, match="has no ids for key"):
+        read_token_files(spark, f"{warehouse}/damaged").collect()

@@ -19,6 +19,9 @@ from tickerlake.llm.tokens import SPACED_WORDS, Encoder
 SCHEMA = ("part int, block int, first_key long, last_key long, tokens long, width int, ids binary, keys binary, "
           "starts binary, bits binary, level_sizes array<long>, rows binary, fingerprints binary")
 
+#: Most ranges of keys that a look-up asks the scan for.
+RANGES = 64
+
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     """64 well-mixed bits of each key."""
@@ -115,8 +118,22 @@ def _ids(row: object, start: int, end: int) -> np.ndarray:
     return np.frombuffer(row.ids, f"<u{row.width}", end - start, start * row.width)
 
 
+def _first_rows(row: object, keys: np.ndarray) -> np.ndarray:
+    """The first row of each key in a block, found by the hash index; -1 for a key whose fingerprint is not there."""
+    sizes = np.cumsum(row.level_sizes)
+    bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), count=int(sizes[-1])).astype(bool)
+    numbers = KeyIndex(np.split(bits, sizes[:-1])).numbers(keys)
+    known = (numbers >= 0) & (np.frombuffer(row.fingerprints, "<u4")[numbers] == KeyIndex.fingerprints(keys))
+    return np.where(known, np.frombuffer(row.rows, "<u4")[numbers].astype(np.int64), -1)
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the documents in token files: ``key``, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``."""
+    """List the documents in token files: ``key``, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``.
+
+    Each key's ids are found through its block's hash index. Rows that repeat a
+    key follow its first. A key that the index does not know is an error, as
+    the file is damaged then.
+    """
     files = spark.read.schema(SCHEMA).parquet(folder)
     before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
     # One small row for each block of ids.
@@ -125,20 +142,25 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                starts = np.frombuffer(row.starts, "<i8")
-                crcs = [zlib.crc32(_ids(row, *ends).astype("<u4").tobytes()) for ends in zip(starts[:-1], starts[1:], strict=True)]
-                yield pd.DataFrame({"key": np.frombuffer(row.keys, "<i8"), "start": starts[:-1] + row.before,
-                                    "n_tokens": np.diff(starts), "ids_crc32": crcs})
-
-    blocks = files.select("part", "block", "width", "ids", "keys", "starts").join(F.broadcast(firsts), ["part", "block"])
+                keys, times = np.unique(np.frombuffer(row.keys, "<i8"), return_counts=True)
+                first, bounds = _first_rows(row, keys), np.frombuffer(row.starts, "<i8")
+                if (first < 0).any():
+                    raise ValueError(f"block {row.block} of part {row.part} has no ids for key {keys[first < 0][0]}")
+                places = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+                starts, ends = bounds[places], bounds[places + 1]
+                crcs = [zlib.crc32(_ids(row, *pair).astype("<u4").tobytes()) for pair in zip(starts, ends, strict=True)]
+                yield pd.DataFrame({"key": np.repeat(keys, times), "start": starts + row.before, "n_tokens": ends - starts, "ids_crc32": crcs})
+
+    blocks = files.drop("first_key", "last_key", "tokens").join(F.broadcast(firsts), ["part", "block"])
     return blocks.mapInPandas(documents, "key long, start long, n_tokens long, ids_crc32 long")
 
 
 def look_up(spark: SparkSession, folder: str, keys: list[int]) -> DataFrame:
     """Fetch the ids of single documents: ``key`` and ``ids``, no row for a key that the files lack.
 
-    Only blocks whose range of keys can hold one are read; there the hash index
-    leads straight to the ids, and the stored fingerprint rejects other keys.
+    The scan gets the asked keys as at most ``RANGES`` ranges, by which it can
+    skip blocks; in the others the hash index leads straight to the ids, and the
+    stored fingerprint rejects other keys.
     """
     asked = np.unique(np.array(keys, np.int64))
 
@@ -146,12 +168,12 @@ def look_up(spark: SparkSession, folder: str, keys: list[int]) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 here = asked[(asked >= row.first_key) & (asked <= row.last_key)]
-                sizes = np.cumsum(row.level_sizes)
-                bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), count=int(sizes[-1])).astype(bool)
-                numbers = KeyIndex(np.split(bits, sizes[:-1])).numbers(here)
-                known = (numbers >= 0) & (np.frombuffer(row.fingerprints, "<u4")[numbers] == KeyIndex.fingerprints(here))
-                places, starts = np.frombuffer(row.rows, "<u4")[numbers[known]], np.frombuffer(row.starts, "<i8")
-                yield pd.DataFrame({"key": here[known], "ids": [_ids(row, starts[p], starts[p + 1]).astype(np.int64) for p in places]})
-
-    within = F.exists(F.lit(asked.tolist()), lambda key: key.between(F.col("first_key"), F.col("last_key")))
+                places, starts = _first_rows(row, here), np.frombuffer(row.starts, "<i8")
+                yield pd.DataFrame({"key": here[places >= 0], "ids": [
+                    _ids(row, starts[p], starts[p + 1]).astype(np.int64) for p in places[places >= 0]]})
+
+    within = F.lit(False)
+    for part in np.array_split(asked, min(RANGES, len(asked)) or 1):
+        if len(part):
+            within |= (F.col("last_key") >= int(part[0])) & (F.col("first_key") <= int(part[-1]))
     return spark.read.schema(SCHEMA).parquet(folder).where(within).mapInPandas(found, "key long, ids array<long>")
