@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm import toxicity
 from tickerlake.llm.benchmark_passages import benchmark_passages
 from tickerlake.llm.exact_copies import CuckooFilter, LiveDigests, exact_copies
-from tickerlake.llm.jaccard_join import similar_documents
+from tickerlake.llm.jaccard_join import DEPTH, runs_for, similar_documents
 from tickerlake.llm.personal_data import personal_data
 from tickerlake.llm.shards import contiguous_shards
 
@@ -128,6 +128,14 @@ def test_personal_data(spark):
     assert [row.spans for row in more.orderBy("doc_id").collect()] == ["iban:5:32", "", "id_number:4:15", ""]
 
 
+def test_low_similarities_get_the_runs_they_need(spark):
+    for threshold in (0.3, 0.5, 0.8):
+        assert 1 - (1 - threshold ** DEPTH) ** runs_for(0.995, threshold) >= 0.995
+    texts = [" ".join(f"w{pair}x{n}" for n in range(start, start + 20)) for pair in range(40) for start in (0, 10)]  # a third in common
+    got = similar_documents(documents(spark, texts), threshold=0.3, shingle=1).orderBy("doc_id").collect()
+    assert [row.class_id for row in got] == [3 + 14 * (n // 2) for n in range(len(texts))]
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Published example numbers, in sentences made up for the test.
     belgian, spanish, norwegian = "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "NO9386011117947"

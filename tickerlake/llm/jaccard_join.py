@@ -15,7 +15,7 @@ from tickerlake.llm.components import components, local_components
 from tickerlake.llm.storage import checkpointed, narrow_side
 from tickerlake.llm.words import shingle_sets, slices
 
-#: Random orders of all shingles. The first shingle of a set in such an order is a sample that
+#: Fewest random orders of all shingles; more are drawn if the runs need them. The first shingle of a set in such an order is a sample that
 #: two sets share with the probability of their similarity.
 ORDERS = 64
 #: How often a bucket that stays too large is split, each time by a further sampled shingle.
@@ -28,16 +28,16 @@ MARGIN = 0.2
 
 def runs_for(recall: float, threshold: float) -> int:
     """Runs after which two sets of this similarity have met with probability ``recall``, were every bucket split fully."""
-    return min(ORDERS // DEPTH, math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTH)))
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTH))
 
 
-def _samples(shingles: np.ndarray) -> np.ndarray:
+def _samples(shingles: np.ndarray, orders: int) -> np.ndarray:
     """The first shingle of a set in each random order, by its hash there."""
     numbers = np.random.default_rng(7)
-    factors = numbers.integers(1, 2 ** 32, ORDERS, np.uint32) | np.uint32(1)
-    shifts = numbers.integers(0, 2 ** 32, ORDERS, np.uint32)
-    out = np.empty(ORDERS, np.uint32)
-    for order in range(ORDERS):
+    factors = numbers.integers(1, 2 ** 32, orders, np.uint32) | np.uint32(1)
+    shifts = numbers.integers(0, 2 ** 32, orders, np.uint32)
+    out = np.empty(orders, np.uint32)
+    for order in range(orders):
         mixed = (shingles ^ shifts[order]) * factors[order]
         out[order] = (mixed ^ mixed >> np.uint32(15)).min()
     return out
@@ -100,10 +100,10 @@ def _likely_links(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
             if len(rows) < 2:
                 continue
             samples, ids = np.stack(rows["samples"].to_numpy()), rows["id"].to_numpy()
-            equal = np.zeros((len(rows), len(rows)), np.int16)
+            equal = np.zeros((len(rows), len(rows)), np.int16 if samples.shape[1] < 1 << 15 else np.int32)
             for column in samples.T:
                 equal += column[:, None] == column[None, :]
-            roots = local_components(_met(rows) & (equal >= (threshold - MARGIN) * ORDERS))
+            roots = local_components(_met(rows) & (equal >= (threshold - MARGIN) * samples.shape[1]))
             moved = roots != np.arange(len(rows))
             if moved.any():
                 yield pd.DataFrame({"a": ids[moved], "b": ids[roots[moved]]})
@@ -168,19 +168,22 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     wordless texts have no links. Rows that repeat a key and its text count as
     copies, rows with a null key have no class, and an empty input gives no rows.
     """
+    runs = runs_for(recall, threshold)
+    orders = max(ORDERS, runs * DEPTH)
+
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch["text"]):
                 sets = shingle_sets(batch["text"][part], shingle)
                 yield pd.DataFrame({
                     "id": batch["id"][part], "digest": [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets],
-                    "samples": [_samples(x).view(np.int32) if len(x) else None for x in sets]})
+                    "samples": [_samples(x, orders).view(np.int32) if len(x) else None for x in sets]})
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sketches = checkpointed(rows.mapInPandas(sampled, "id long, digest binary, samples array<int>"))
     sets = checkpointed(sketches.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("samples").alias("samples")))
-    near = components(_likely_links(sets.select("id", "samples"), runs_for(recall, threshold), threshold))
+    near = components(_likely_links(sets.select("id", "samples"), runs, threshold))
     groups = near.join(near.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root")
     members = checkpointed(groups.join(sets.select(F.col("id").alias("key"), "copies"), "key")
                            .select(F.col("key").alias("id"), "root", "members", "copies"))
