@@ -10,7 +10,7 @@ from tickerlake.session import stored
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list, name: str = "rank", kind: str = "int") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` over the whole frame.
 
     ``order`` must be a total order (end it with a unique column) so ranks are
@@ -19,7 +19,8 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     before it gives the rank. Only the per-partition counts (one row per
     partition, a bound fixed by the partition count) are broadcast. The sorted
     rows are stored once: a second sort could draw other partition borders,
-    and sizes and rows would no longer belong together.
+    and sizes and rows would no longer belong together. ``kind`` is the type of
+    the rank; over two billion rows need ``long``.
     """
     ordered = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
                        .withColumn("_rid", F.monotonically_increasing_id()))
@@ -29,7 +30,7 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = ordered.join(F.broadcast(offsets), "_part", "inner")
-    return (ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+    return (ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
                   .drop("_rid", "_part", "_local", "_offset"))
 
 
