@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from tickerlake.llm import toxicity
 from tickerlake.llm.benchmark_passages import benchmark_passages
 from tickerlake.llm.exact_copies import exact_copies
+from tickerlake.llm.fill_in_middle import fill_in_middle, restored
 from tickerlake.llm.jaccard_join import similar_documents
+from tickerlake.llm.line_quality import MEASURES, line_quality
 from tickerlake.llm.main_text import main_text
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.personal_data import personal_data
 from tickerlake.llm.shards import contiguous_shards
 from tickerlake.llm.storage import shared_folder
+from tickerlake.llm.target_resampling import resampled
 from tickerlake.llm.token_files import read_token_files, write_token_files
 from tickerlake.llm.url_rules import judge_urls
 
@@ -96,3 +99,21 @@ def token_ids(spark: SparkSession, corpus: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
     """The personal data in each document."""
     return personal_data(_table(spark, corpus, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Which documents are neither short, repetitive nor made of lines that their source repeats."""
+    found = line_quality(_table(spark, corpus, "documents"))
+    return found.select("doc_id", *MEASURES, "base_failed", "kept", "n_common_words")
+
+
+def benchmark_like_sample(spark: SparkSession, corpus: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark in their words."""
+    return resampled(_table(spark, corpus, "documents"), _table(spark, corpus, "benchmark"))
+
+
+def middles_last(spark: SparkSession, corpus: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with checksums of the result and of the text got back from it."""
+    found = fill_in_middle(_table(spark, corpus, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
