@@ -1,4 +1,4 @@
-"""Every report equals its SQL statement statement run by DuckDB on the same tables."""
+"""Every report equals its SQL statement run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from conftest import landing
 from frames import assert_same, duck
 
-from tickerlake.plans import dashboard, history, ingest, marts, reports, silver
+from tickerlake.plans import dashboard, history, ingest, marts, reports, research, silver
 from tickerlake.streaming import jobs as streams
 
 REPORTS = [
@@ -49,6 +49,11 @@ REPORTS = [
     (history.least_volatile_past_year, history.LEAST_VOLATILE_PAST_YEAR_SQL),
     (history.fundamentals_latest, history.FUNDAMENTALS_LATEST_SQL),
     (history.latest_indicators, history.LATEST_INDICATORS_SQL),
+    (research.point_in_time_fundamentals, research.POINT_IN_TIME_FUNDAMENTALS_SQL),
+    (research.split_adjusted_history, research.SPLIT_ADJUSTED_HISTORY_SQL),
+    (research.crossover_backtest, research.CROSSOVER_BACKTEST_SQL),
+    (research.risk_and_return_past_year, research.RISK_AND_RETURN_PAST_YEAR_SQL),
+    (research.technical_indicators_in_parts, history.TECHNICAL_INDICATORS_HISTORY_SQL),
     (streams.stream_ingest_bronze, ingest.BACKFILL_BRONZE_SNAPSHOTS_SQL),
     (streams.stream_consolidate_history, history.CONSOLIDATE_PRICE_HISTORY_SQL),
     (streams.stream_indicator_refresh, history.TECHNICAL_INDICATORS_HISTORY_SQL),
@@ -60,5 +65,4 @@ REPORTS = [
 def test_report_matches_sql(spark, warehouse, scale, report, sql):
     src = landing(scale)
     kwargs = {"warehouse": warehouse} if "warehouse" in inspect.signature(report).parameters else {}
-    # Indicators and averages are computed in a fixed order, so they match exactly.
-    assert_same(report(spark, src, **kwargs), duck(src), sql, rel=0.0) >= 0
+    assert_same(report(spark, src, **kwargs), duck(src), sql, rel=1e-9)

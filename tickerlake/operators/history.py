@@ -21,6 +21,8 @@ from tickerlake.operators.acceptance import (
     latest_per_ticker,
     request_outcomes,
 )
+from tickerlake.operators.asof import as_of
+from tickerlake.operators.bronze import payload_fundamentals
 from tickerlake.operators.indicators import with_indicators
 from tickerlake.schemas import FUNDAMENTAL_COLUMNS, HISTORY_COLUMNS, INDICATOR_COLUMNS, PRICE_COLUMNS
 from tickerlake.sources.landings import Landings
@@ -29,32 +31,33 @@ from tickerlake.sources.landings import Landings
 ARRIVAL = "fetched_at"
 
 
-def history_candidates(landings: Landings, run_dates=None) -> DataFrame:
-    """Bars of every accepted response with the response's arrival time."""
+def history_candidates(landings: Landings, run_dates=None, extra=()) -> DataFrame:
+    """Bars of every accepted response with the response's arrival time and ``extra`` landed columns."""
     l = landings.for_runs(run_dates)
     accepted = accepted_responses(request_outcomes(l.requests, l.info, l.bars))
     keys = accepted.select(*RESPONSE_KEY, "bars_fetched_at").dropDuplicates(RESPONSE_KEY)
     bars = l.bars.join(keys, RESPONSE_KEY, "inner")
     return bars.select("Ticker", "Date", *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS],
-                       "Volume", "run_date", "batch_id", F.col("bars_fetched_at").alias(ARRIVAL))
+                       "Volume", "run_date", "batch_id", F.col("bars_fetched_at").alias(ARRIVAL), *extra)
 
 
-def latest_bars(rows: DataFrame) -> DataFrame:
+def latest_bars(rows: DataFrame, extra=()) -> DataFrame:
     """One row per ``(Ticker, Date)``: the bar with the latest arrival, ties to larger batch.
 
     A partial aggregate: a (Ticker, Date) refetched by every batch (the
     benchmark index) is reduced map-side before the shuffle.
     """
     payload = F.struct(F.col(ARRIVAL).alias("a"), F.col("batch_id").alias("b"), "run_date",
-                       "Open", "High", "Low", "Close", "Volume")
+                       "Open", "High", "Low", "Close", "Volume", *extra)
     best = rows.groupBy("Ticker", "Date").agg(F.max(payload).alias("w"))
     return best.select("Ticker", "Date", "w.Open", "w.High", "w.Low", "w.Close", "w.Volume",
-                       "w.run_date", F.col("w.b").alias("batch_id"), F.col("w.a").alias(ARRIVAL))
+                       "w.run_date", F.col("w.b").alias("batch_id"), F.col("w.a").alias(ARRIVAL),
+                       *[f"w.{name}" for name in extra])
 
 
-def consolidate(landings: Landings) -> DataFrame:
-    """The consolidated history (with its ``fetched_at`` merge column)."""
-    return latest_bars(history_candidates(landings))
+def consolidate(landings: Landings, extra=()) -> DataFrame:
+    """The consolidated history (with its ``fetched_at`` merge column and ``extra`` landed columns)."""
+    return latest_bars(history_candidates(landings, extra=extra), extra)
 
 
 def history_view(history: DataFrame) -> DataFrame:
@@ -110,6 +113,22 @@ def fundamentals_latest(landings: Landings) -> DataFrame:
     return parsed.dropDuplicates(["Ticker"])
 
 
+def point_in_time_fundamentals(history: DataFrame, landings: Landings) -> DataFrame:
+    """Every bar with the fundamentals that were known when its trading day began.
+
+    Candidates are those of ``fundamentals_latest``. A bar before its ticker's
+    first payload has none, and a later fetch never changes an earlier bar.
+    ``history`` is read twice.
+    """
+    l = landings
+    accepted = accepted_responses(request_outcomes(l.requests, l.info, l.bars))
+    known = accepted.select("Ticker", F.col("info_fetched_at").alias("known_at"), "batch_id")
+    paired = as_of(history.select("Ticker", "Date", "Close"), known, ["Ticker"], "Date", "known_at", ["batch_id"])
+    # Payloads are parsed once each, after the choice.
+    return (paired.join(payload_fundamentals(l.info), RESPONSE_KEY, "left")
+                  .select("Ticker", "Date", "Close", "known_at", *FUNDAMENTAL_COLUMNS))
+
+
 def attach_latest_fundamentals(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Bars of tickers that have fundamentals, each with those fundamentals."""
     return bars.join(fundamentals.select("Ticker", *FUNDAMENTAL_COLUMNS), "Ticker", "inner")

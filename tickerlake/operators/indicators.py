@@ -37,26 +37,6 @@ def trailing_mean(value: str, rows: int, w) -> Column:
     return F.avg(value).over(w.rowsBetween(-(rows - 1), Window.currentRow))
 
 
-def array_mean(values: Column) -> Column:
-    """Mean of an array of doubles as a left fold in array order (NULL when empty)."""
-    n = F.size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(n > 0, total / F.greatest(n, F.lit(1)))
-
-
-def sample_stddev(values: Column, mean: Column) -> Column:
-    """Sample standard deviation of an array of doubles around its ``mean``; 0 below two values.
-
-    Two passes over the window's values (the mean, then squared deviations)
-    in frame order: numerically stable, and independent of how the engine
-    splits the frame, so reruns give bit-identical results. ``mean`` must be
-    a column already computed (see ``array_mean``) so the fold reads it once.
-    """
-    n = F.size(values)
-    m2 = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.when(n >= 2, F.sqrt(m2 / F.greatest(n - 1, F.lit(1)))).otherwise(F.lit(0.0))
-
-
 def with_price_change(df: DataFrame, keys=("Ticker",), value: str = "Close") -> DataFrame:
     """``Price_Change``: this close minus the previous row's (NULL on the first row)."""
     w = ticker_window(keys)
@@ -78,20 +58,56 @@ def with_gain_loss(df: DataFrame, keys=("Ticker",)) -> DataFrame:
                .withColumn("RSI_14", rsi_from_rs("RS")))
 
 
+def with_sliding(df: DataFrame, keys=("Ticker",), value: str = "Close") -> DataFrame:
+    """Add what depends on the last rows alone: the moving averages, ``Volatility_30d`` and ``Price_Change``."""
+    w = ticker_window(keys)
+    deviation = F.stddev_samp(value).over(w.rowsBetween(-(VOLATILITY_ROWS - 1), Window.currentRow))
+    return df.select(
+        "*", *[trailing_mean(value, n, w).alias(name) for name, n in MOVING_AVERAGES.items()],
+        F.coalesce(deviation, F.lit(0.0)).alias("Volatility_30d"),
+        (F.col(value) - F.lag(value).over(w)).alias("Price_Change"))
+
+
 def with_indicators(df: DataFrame, keys=("Ticker",), value: str = "Close") -> DataFrame:
     """Add ``Moving_Avg_5/20/50``, ``Volatility_30d`` and ``RSI_14`` per ``keys``.
 
     Scratch columns are dropped; every input column is kept and the row count
     is unchanged. ``(keys, Date)`` is expected to be unique.
     """
-    w = ticker_window(keys)
-    closes = F.collect_list(value).over(w.rowsBetween(-(VOLATILITY_ROWS - 1), Window.currentRow))
-    staged = df.select(
-        "*",
-        *[trailing_mean(value, n, w).alias(name) for name, n in MOVING_AVERAGES.items()],
-        closes.alias("_closes30"),
-        (F.col(value) - F.lag(value).over(w)).alias("Price_Change"),
-    ).withColumn("_mean30", array_mean(F.col("_closes30")))
-    staged = staged.withColumn("Volatility_30d", sample_stddev(F.col("_closes30"), F.col("_mean30")))
-    out = with_gain_loss(staged, keys)
-    return out.drop("_closes30", "_mean30", "Price_Change", "Gain", "Loss", "Avg_Gain", "Avg_Loss", "RS")
+    out = with_gain_loss(with_sliding(df, keys, value), keys)
+    return out.drop("Price_Change", "Gain", "Loss", "Avg_Gain", "Avg_Loss", "RS")
+
+
+def with_indicators_in_parts(df: DataFrame, keys=("Ticker",), value: str = "Close", part_rows: int = 100_000, span: str = "month") -> DataFrame:
+    """``with_indicators`` for series too long for one task, such as bars of minutes.
+
+    Each series is cut into parts of ``part_rows`` rows, and every part also
+    gets the rows before it that its first frames reach back to. Sums of gains
+    and losses are carried from part to part. Rows are counted by spans of time
+    (``date_trunc`` units), so no step orders a whole series; ``df`` is read
+    twice, so pass stored rows if they are costly.
+    """
+    keys, reach = list(keys), max(*MOVING_AVERAGES.values(), VOLATILITY_ROWS) - 1
+    if part_rows < reach:
+        raise ValueError(f"a part needs at least the {reach} rows that a frame reaches back to")
+    dated = df.withColumn("_span", F.date_trunc(span, "Date"))
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dated.groupBy(*keys, "_span").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = counts.select(*keys, "_span", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(ticker_window([*keys, "_span"]))
+    placed = dated.join(starts, [*keys, "_span"]).withColumn("_place", F.col("_start") + within - 1)
+
+    own = F.floor(F.col("_place") / part_rows)
+    parts = F.when(F.col("_place") % part_rows >= part_rows - reach, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = placed.withColumn("_own", own).withColumn("_part", F.explode(parts))
+    sliding = (with_sliding(spread, [*keys, "_part"], value).where("_own = _part")
+               .withColumns({"Gain": positive_part("Price_Change"), "Loss": positive_part(-F.col("Price_Change"))}))
+    running = ticker_window([*keys, "_part"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = sliding.withColumns({f"_{name}": F.sum(name).over(running) for name in ("Gain", "Loss")})
+
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliding.groupBy(*keys, "_part").agg(F.sum("Gain").alias("_gains"), F.sum("Loss").alias("_losses"))
+    carried = totals.select(*keys, "_part", *[F.coalesce(F.sum(name).over(before), F.lit(0.0)).alias(name) for name in ("_gains", "_losses")])
+    gain, loss = (F.col("_gains") + F.col("_Gain")) / (F.col("_place") + 1), (F.col("_losses") + F.col("_Loss")) / (F.col("_place") + 1)
+    out = summed.join(carried, [*keys, "_part"]).withColumn("RSI_14", rsi_from_rs(relative_strength(gain, loss)))
+    return out.select(*df.columns, *MOVING_AVERAGES, "Volatility_30d", "RSI_14")

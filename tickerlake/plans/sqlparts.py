@@ -79,11 +79,7 @@ def run_filter(run_date: str = DEFAULT_RUN) -> str:
 
 
 def indicator_select(src: str, keys: str = "Ticker", close: str = "Close") -> str:
-    """SELECT adding the five indicators to ``src`` (per ``keys`` in Date order).
-
-    The volatility is the two-pass sample deviation of the window's closes in
-    frame order, evaluated as a left fold like the library does.
-    """
+    """SELECT adding the five indicators to ``src`` (per ``keys`` in Date order)."""
     w = f"PARTITION BY {keys} ORDER BY Date"
     return f"""
 SELECT *,
@@ -91,13 +87,9 @@ SELECT *,
 FROM (
   SELECT *,
     avg(Gain) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_gain,
-    avg(Loss) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_loss,
-    CASE WHEN len(closes30) >= 2 THEN sqrt(
-      list_reduce(list_transform(closes30, lambda x: (x - mean30) * (x - mean30)), lambda a, b: a + b)
-      / (len(closes30) - 1)) ELSE 0.0 END AS Volatility_30d
+    avg(Loss) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_loss
   FROM (
     SELECT *,
-      CASE WHEN len(closes30) > 0 THEN list_reduce(closes30, lambda a, b: a + b) / len(closes30) END AS mean30,
       CASE WHEN chg > 0 THEN chg ELSE 0.0 END AS Gain,
       CASE WHEN chg < 0 THEN -chg ELSE 0.0 END AS Loss
     FROM (
@@ -105,8 +97,7 @@ FROM (
         avg({close}) OVER ({w} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS Moving_Avg_5,
         avg({close}) OVER ({w} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS Moving_Avg_20,
         avg({close}) OVER ({w} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS Moving_Avg_50,
-        list_filter(list({close}) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
-                    lambda x: x IS NOT NULL) AS closes30,
+        coalesce(stddev_samp({close}) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 0.0) AS Volatility_30d,
         {close} - lag({close}) OVER ({w}) AS chg
       FROM {src})))"""
 
