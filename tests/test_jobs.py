@@ -13,6 +13,7 @@ from tickerlake.plans import dashboard, history, ingest, marts, silver
 from tickerlake.schemas import BRONZE, BRONZE_TABLE, PRICE_MART_TABLE, REJECTS_TABLE
 from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings, MissingColumnError
+from tickerlake.sources.releases import Release
 
 PAYLOAD = {"marketCap": 10, "trailingPE": 1.0}
 
@@ -50,7 +51,7 @@ def test_empty_run_writes_nothing_and_refresh_fails(spark, warehouse, scratch, t
 
 def test_silver_needs_its_snapshot(spark, warehouse):
     with pytest.raises(wh.MissingSnapshotError):
-        silver.silver_run(spark, warehouse, "20261207")
+        silver.silver_run(spark, Release(spark, warehouse), "20261207")
 
 
 def test_missing_landed_column_is_an_error(spark, tmp_path):

@@ -54,6 +54,8 @@ REPORTS = [
     (research.crossover_backtest, research.CROSSOVER_BACKTEST_SQL),
     (research.risk_and_return_past_year, research.RISK_AND_RETURN_PAST_YEAR_SQL),
     (research.technical_indicators_in_parts, history.TECHNICAL_INDICATORS_HISTORY_SQL),
+    (marts.ticker_overview, marts.TICKER_OVERVIEW_SQL),
+    (marts.dashboard_extract, marts.DASHBOARD_EXTRACT_SQL),
     (streams.stream_ingest_bronze, ingest.BACKFILL_BRONZE_SNAPSHOTS_SQL),
     (streams.stream_consolidate_history, history.CONSOLIDATE_PRICE_HISTORY_SQL),
     (streams.stream_indicator_refresh, history.TECHNICAL_INDICATORS_HISTORY_SQL),

@@ -77,6 +77,22 @@ def cap_share(caps: DataFrame) -> DataFrame:
     return global_rank(shared, [F.col("Market_Cap").desc(), F.col("Ticker")])
 
 
+def chart_rows(prices: DataFrame, indicators: DataFrame, fundamentals: DataFrame, k: int = 5) -> DataFrame:
+    """All charts in one table: a row for each price, with its volatility and what is known of the ticker.
+
+    ``calm_rank`` is filled for the ``k`` calmest tickers. Everything is computed
+    over the tickers in the marts given, so select those to show first.
+    """
+    calm = top_k(mean_volatility(indicators), [F.col("mean_volatility"), F.col("Ticker")], k)
+    caps = market_caps(fundamentals)
+    total = caps.select(F.sum("Market_Cap")).scalar()
+    valued = pe_vs_pb(fundamentals).join(caps, "Ticker").withColumn("cap_share", _share(F.col("Market_Cap"), total))
+    return (price_trend(prices).join(indicators.select("Ticker", "Date", "Volatility_30d"), ["Ticker", "Date"], "left")
+            .join(valued, "Ticker", "left")
+            .join(F.broadcast(calm.select("Ticker", F.col("rank").cast("int").alias("calm_rank"))), "Ticker", "left")  # k rows
+            .select("Ticker", "Date", "Close", "Volatility_30d", "calm_rank", "PE_Ratio", "PB_Ratio", "Market_Cap", "cap_share"))
+
+
 # Watchlists ------------------------------------------------------------------
 
 def watchlist_members(watchlists: DataFrame, prices: DataFrame) -> DataFrame:

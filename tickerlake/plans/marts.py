@@ -15,11 +15,8 @@ from tickerlake.plans.silver import read_silver, silver_run
 from tickerlake.schemas import (
     BRONZE,
     BRONZE_TABLE,
-    FUNDAMENTALS_MART,
     FUNDAMENTALS_MART_TABLE,
-    INDICATOR_MART,
     INDICATOR_MART_TABLE,
-    PRICE_MART,
     PRICE_MART_TABLE,
     REJECTS,
     REJECTS_TABLE,
@@ -27,6 +24,7 @@ from tickerlake.schemas import (
 )
 from tickerlake.session import DEFAULT_RUN_DATE, prepare, warehouse_root
 from tickerlake.sources import warehouse as wh
+from tickerlake.sources.releases import Release, name_tables, published, read_published, release
 
 from tickerlake.plans import sqlparts as sq
 
@@ -54,85 +52,117 @@ UNION ALL SELECT 'fact_fundamental_metrics', count(*) FROM silver"""
 
 PRICE_WINDOW_LOOKUP_SQL = PUBLISH_PRICE_MART_SQL
 
+TICKER_OVERVIEW_SQL = f"""WITH {SILVER_CTES},
+latest AS (SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY Ticker ORDER BY Date DESC) = 1),
+year AS (SELECT Ticker, max("52_Week_High") AS "52_Week_High", min("52_Week_Low") AS "52_Week_Low" FROM silver GROUP BY Ticker)
+SELECT Ticker, {MART_DAY}, Close, Moving_Avg_5, Moving_Avg_20, Moving_Avg_50, Volatility_30d, RSI_14,
+       Market_Cap, PE_Ratio, PB_Ratio, Dividend_Yield, EPS, year."52_Week_High", year."52_Week_Low"
+FROM latest JOIN year USING (Ticker)"""
 
-def publish_price(spark: SparkSession, root: str) -> None:
-    """Replace ``fact_stock_prices``: partitioned by Date, sorted by Ticker per day."""
-    wh.write_date_partitioned(marts.price_mart(read_silver(spark, root)), root, PRICE_MART_TABLE)
+DASHBOARD_EXTRACT_SQL = f"""WITH {SILVER_CTES},
+each AS (SELECT Ticker, avg(Volatility_30d) AS calm, max(PE_Ratio) AS PE_Ratio, max(PB_Ratio) AS PB_Ratio, max(Market_Cap) AS Market_Cap
+         FROM silver GROUP BY Ticker),
+ranked AS (SELECT *, row_number() OVER (ORDER BY calm, Ticker) AS place, sum(Market_Cap) OVER () AS total FROM each)
+SELECT Ticker, {MART_DAY}, Close, Volatility_30d, CASE WHEN place <= 5 THEN CAST(place AS INTEGER) END AS calm_rank,
+       ranked.PE_Ratio, ranked.PB_Ratio, ranked.Market_Cap, CASE WHEN total <> 0 THEN ranked.Market_Cap / total END AS cap_share
+FROM silver JOIN ranked USING (Ticker)"""
 
 
-def publish_indicators(spark: SparkSession, root: str) -> None:
-    """Replace ``fact_technical_indicators``: partitioned by Date, sorted by Ticker."""
-    wh.write_date_partitioned(marts.indicator_mart(read_silver(spark, root)), root, INDICATOR_MART_TABLE)
+TICKER_OVERVIEW = """
+SELECT latest.Ticker, latest.last.Date, latest.last.Close,
+       Moving_Avg_5, Moving_Avg_20, Moving_Avg_50, Volatility_30d, RSI_14,
+       Market_Cap, PE_Ratio, PB_Ratio, Dividend_Yield, EPS, `52_Week_High`, `52_Week_Low`
+FROM (SELECT Ticker, max(struct(Date, Close)) AS last FROM fact_stock_prices GROUP BY Ticker) AS latest
+LEFT JOIN fact_technical_indicators AS shown ON shown.Ticker = latest.Ticker AND shown.Date = latest.last.Date
+LEFT JOIN (SELECT Ticker, max(Market_Cap) AS Market_Cap, max(PE_Ratio) AS PE_Ratio, max(PB_Ratio) AS PB_Ratio,
+                  max(Dividend_Yield) AS Dividend_Yield, max(EPS) AS EPS,
+                  max(`52_Week_High`) AS `52_Week_High`, min(`52_Week_Low`) AS `52_Week_Low`
+           FROM fact_fundamental_metrics GROUP BY Ticker) AS valued ON valued.Ticker = latest.Ticker"""
 
 
-def publish_fundamentals(spark: SparkSession, root: str) -> None:
-    """Replace ``fact_fundamental_metrics``: unpartitioned, ordered by Ticker."""
-    wh.write_table(marts.fundamentals_mart(read_silver(spark, root)), root, FUNDAMENTALS_MART_TABLE,
-                   cluster=("Ticker",))
+def write_prices(new: Release) -> None:
+    """Write ``fact_stock_prices``: partitioned by Date, sorted by Ticker per day."""
+    wh.write_date_partitioned(marts.price_mart(new.read(SILVER_TABLE)), new.root, new.folder(PRICE_MART_TABLE))
+
+
+def write_indicators(new: Release) -> None:
+    """Write ``fact_technical_indicators``: partitioned by Date, sorted by Ticker."""
+    wh.write_date_partitioned(marts.indicator_mart(new.read(SILVER_TABLE)), new.root, new.folder(INDICATOR_MART_TABLE))
+
+
+def write_fundamentals(new: Release) -> None:
+    """Write ``fact_fundamental_metrics``: unpartitioned, ordered by Ticker."""
+    wh.write_table(marts.fundamentals_mart(new.read(SILVER_TABLE)), new.root, new.folder(FUNDAMENTALS_MART_TABLE), cluster=("Ticker",))
+
+
+ALL_MARTS = (write_prices, write_indicators, write_fundamentals)
 
 
 def read_price_mart(spark: SparkSession, root: str) -> DataFrame:
-    return wh.read_table(spark, root, PRICE_MART_TABLE, PRICE_MART)
+    return read_published(spark, root, PRICE_MART_TABLE)
 
 
 def read_indicator_mart(spark: SparkSession, root: str) -> DataFrame:
-    return wh.read_table(spark, root, INDICATOR_MART_TABLE, INDICATOR_MART)
+    return read_published(spark, root, INDICATOR_MART_TABLE)
 
 
 def read_fundamentals_mart(spark: SparkSession, root: str) -> DataFrame:
-    return wh.read_table(spark, root, FUNDAMENTALS_MART_TABLE, FUNDAMENTALS_MART)
+    return read_published(spark, root, FUNDAMENTALS_MART_TABLE)
+
 
+def publish_run(spark: SparkSession, landing_dir: str, run_date: str, warehouse: str | None, job: str, write=ALL_MARTS) -> str:
+    """Land one run, then publish its silver table and marts together; returns the warehouse.
 
-def _land_and_clean(spark, landing_dir, run_date, warehouse, job):
+    Every step replaces its output from its stored input, so a rerun converges
+    to the same tables. Readers see the tables of the last finished run until
+    the last mart is written. An empty run fails before any write.
+    """
     landings, root = start(spark, landing_dir, warehouse, job)
     if not ingest_run(landings, root, run_date):
         raise EmptyRunError(f"no ticker accepted for run {run_date}; tables left unchanged")
-    silver_run(spark, root, run_date)
+    with release(spark, root) as new:
+        silver_run(spark, new, run_date)
+        for write_mart in write:
+            write_mart(new)
     return root
 
 
-def run_refresh(spark: SparkSession, landing_dir: str, run_date: str, warehouse: str | None = None,
-                job: str = "refresh_marts") -> str:
-    """The whole daily chain for one run: bronze + rejects, silver, three marts.
-
-    Every stage fully replaces its output from its stored input, so a rerun,
-    or a restart after a stop at any point, converges to the same tables.
-    An empty run fails before any write and leaves every table as it was.
-    """
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse, job)
-    publish_price(spark, root)
-    publish_indicators(spark, root)
-    publish_fundamentals(spark, root)
-    return root
+def _served(spark: SparkSession, landing_dir: str, run_date: str, warehouse: str | None, refresh: bool | None, job: str,
+            write=ALL_MARTS) -> str:
+    """A warehouse whose marts can be read: the named one as it is, else (or with ``refresh``) after publishing the run."""
+    prepare(spark)
+    tables = {write_prices: PRICE_MART_TABLE, write_indicators: INDICATOR_MART_TABLE, write_fundamentals: FUNDAMENTALS_MART_TABLE}
+    if refresh is None:
+        refresh = warehouse is None or not {tables[mart] for mart in write} <= published(spark, warehouse).keys()
+    if refresh:
+        return publish_run(spark, landing_dir, run_date, warehouse, job, write)
+    return warehouse or warehouse_root(spark, landing_dir, job)
 
 
 # Entry points ----------------------------------------------------------------
 
 def publish_price_mart(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                        warehouse: str | None = None) -> DataFrame:
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse, "publish_price_mart")
-    publish_price(spark, root)
+    root = publish_run(spark, landing_dir, run_date, warehouse, "publish_price_mart", [write_prices])
     return read_price_mart(spark, root)
 
 
 def publish_indicator_mart(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                            warehouse: str | None = None) -> DataFrame:
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse, "publish_indicator_mart")
-    publish_indicators(spark, root)
+    root = publish_run(spark, landing_dir, run_date, warehouse, "publish_indicator_mart", [write_indicators])
     return read_indicator_mart(spark, root)
 
 
 def publish_fundamentals_mart(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                               warehouse: str | None = None) -> DataFrame:
-    root = _land_and_clean(spark, landing_dir, run_date, warehouse, "publish_fundamentals_mart")
-    publish_fundamentals(spark, root)
+    root = publish_run(spark, landing_dir, run_date, warehouse, "publish_fundamentals_mart", [write_fundamentals])
     return read_fundamentals_mart(spark, root)
 
 
 def refresh_marts(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                   warehouse: str | None = None) -> DataFrame:
     """Run the daily chain; return each written table's row count for the run."""
-    root = run_refresh(spark, landing_dir, run_date, warehouse)
+    root = publish_run(spark, landing_dir, run_date, warehouse, "refresh_marts")
     tables = [
         ("bronze", wh.read_run(spark, root, BRONZE_TABLE, run_date, BRONZE)),
         ("rejects", wh.read_run(spark, root, REJECTS_TABLE, run_date, REJECTS)),
@@ -155,13 +185,20 @@ def price_window_lookup(spark: SparkSession, landing_dir: str, run_date: str = D
     with ``refresh``, the run is published first. Date bounds prune partitions
     at the scan.
     """
-    prepare(spark)
-    if refresh is None:
-        refresh = warehouse is None or not wh.table_exists(spark, warehouse, PRICE_MART_TABLE)
-    if refresh:
-        root = _land_and_clean(spark, landing_dir, run_date, warehouse, "price_window_lookup")
-        publish_price(spark, root)
-    else:
-        root = warehouse or warehouse_root(spark, landing_dir, "price_window_lookup")
+    root = _served(spark, landing_dir, run_date, warehouse, refresh, "price_window_lookup", [write_prices])
     return dash.price_window_lookup(read_price_mart(spark, root), tickers, start_date, end_date)
 
+
+def ticker_overview(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                    warehouse: str | None = None, refresh: bool | None = None) -> DataFrame:
+    """One line a ticker for screening: latest price, indicators and fundamentals, joined by the marts' names in SQL."""
+    name_tables(spark, _served(spark, landing_dir, run_date, warehouse, refresh, "ticker_overview"))
+    return spark.sql(TICKER_OVERVIEW)
+
+
+def dashboard_extract(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE, tickers=None,
+                      warehouse: str | None = None, refresh: bool | None = None) -> DataFrame:
+    """All four charts of the dashboard in one table, for the tickers shown."""
+    root = _served(spark, landing_dir, run_date, warehouse, refresh, "dashboard_extract")
+    shown = [dash.select_tickers(read(spark, root), tickers) for read in (read_price_mart, read_indicator_mart, read_fundamentals_mart)]
+    return dash.chart_rows(*shown)

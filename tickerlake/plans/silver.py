@@ -20,6 +20,7 @@ from tickerlake.schemas import (
 from tickerlake.session import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings
+from tickerlake.sources.releases import Release, read_published, release
 
 
 # DuckDB statements of what the entry points return, defaults.
@@ -47,19 +48,19 @@ recent AS (
 {sq.silver_select('recent')}"""
 
 
-def silver_run(spark: SparkSession, root: str, run_date: str) -> None:
-    """Replace the silver table with the silver rows of exactly one bronze snapshot.
+def silver_run(spark: SparkSession, new: Release, run_date: str) -> None:
+    """Write the silver rows of exactly one bronze snapshot as the silver table of a release.
 
     The bronze rows are range-partitioned by ticker once: that partitioning
     satisfies the per-ticker windows and leaves the output clustered by
     ticker for the write, so the job shuffles the rows a single time.
     """
-    bronze = read_bronze(spark, root, run_date).repartitionByRange("Ticker")
-    wh.write_table(to_silver(bronze), root, SILVER_TABLE, partitioned=True)
+    bronze = read_bronze(spark, new.root, run_date).repartitionByRange("Ticker")
+    wh.write_table(to_silver(bronze), new.root, new.folder(SILVER_TABLE), partitioned=True)
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    return wh.read_table(spark, root, SILVER_TABLE, SILVER)
+    return read_published(spark, root, SILVER_TABLE)
 
 
 def silver_all_runs(spark: SparkSession, root: str) -> None:
@@ -88,7 +89,8 @@ def bronze_to_silver(spark: SparkSession, landing_dir: str, run_date: str = DEFA
     """Land the run's bronze, rebuild silver from exactly that snapshot, return silver."""
     landings, root = start(spark, landing_dir, warehouse, "bronze_to_silver")
     ingest_run(landings, root, run_date)
-    silver_run(spark, root, run_date)
+    with release(spark, root) as new:
+        silver_run(spark, new, run_date)
     return read_silver(spark, root)
 
 
@@ -105,5 +107,6 @@ def silver_from_history(spark: SparkSession, landing_dir: str, as_of: str = DEFA
                         warehouse: str | None = None) -> DataFrame:
     """Replace silver with the incremental form built from the upserted history."""
     landings, root = start(spark, landing_dir, warehouse, "silver_from_history")
-    wh.write_table(silver_from_history_rows(landings, as_of), root, SILVER_TABLE)
+    with release(spark, root) as new:
+        wh.write_table(silver_from_history_rows(landings, as_of), root, new.folder(SILVER_TABLE))
     return read_silver(spark, root)

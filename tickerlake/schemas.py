@@ -112,3 +112,12 @@ INDICATOR_MART_TABLE = "fact_technical_indicators"
 FUNDAMENTALS_MART_TABLE = "fact_fundamental_metrics"
 HISTORY_TABLE = "price_history"
 INDICATOR_HISTORY_TABLE = "technical_indicators_history"
+
+# Tables that are published together and can be selected from by name.
+PUBLISHED = {
+    SILVER_TABLE: SILVER,
+    PRICE_MART_TABLE: PRICE_MART,
+    INDICATOR_MART_TABLE: INDICATOR_MART,
+    FUNDAMENTALS_MART_TABLE: FUNDAMENTALS_MART,
+}
+LISTED_BRONZE_TABLE = "bronze_listed"

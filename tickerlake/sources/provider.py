@@ -23,10 +23,12 @@ import datetime as dt
 import json
 import math
 import sys
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyarrow import dataset
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,42 @@ from tickerlake.streaming.landings import ENVELOPE
 # Fetch tasks run in Python workers that may not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
+class ArchivedQuotes:
+    """Answers requests from landed responses instead of a live service.
+
+    ``folder`` holds ``quote_bars`` and ``quote_info`` (``<name>.parquet``) at a
+    path that every executor can open. A ticker has its latest landed bar of each
+    day within the period asked for, counted back from its last day, and its
+    latest payload.
+    """
+
+    UNITS = {"d": "days", "mo": "months", "y": "years"}
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder.rstrip("/")
+
+    def _rows(self, name: str, ticker: str) -> pd.DataFrame:
+        landed = dataset.dataset(f"{self.folder}/{name}.parquet", partitioning="hive")
+        rows = landed.to_table(filter=dataset.field("Ticker") == ticker).to_pandas()
+        return rows.sort_values(["fetched_at", "batch_id"], kind="stable")
+
+    def history(self, ticker: str, period: str) -> pd.DataFrame:
+        bars = self._rows("quote_bars", ticker).drop_duplicates("Date", keep="last").set_index("Date").sort_index()
+        if bars.empty:
+            return bars
+        unit = period.lstrip("0123456789")
+        reach = pd.DateOffset(**{self.UNITS[unit]: int(period[:-len(unit)])})
+        return bars[bars.index > bars.index[-1] - reach].rename(columns={"Stock_Splits": "Stock Splits"})
+
+    def info(self, ticker: str) -> dict:
+        payloads = self._rows("quote_info", ticker)
+        payloads = payloads[payloads["error"].isna() & payloads["info"].notna()]
+        if payloads.empty:
+            raise LookupError(f"no payload of {ticker} has landed")
+        return json.loads(payloads["info"].iloc[-1])
+
+
 def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -120,9 +158,9 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     """Fetch every request through ``provider`` and land the three tables.
 
     ``requests`` has the ``fetch_requests`` columns except ``error``. The
-    responses are written once, as one envelope table under
-    ``<landing_dir>/_fetched`` (each provider call happens in exactly one
-    committed task attempt), and then split into ``quote_bars.parquet``,
+    responses are written once, as one envelope table in a folder of this
+    fetch under ``<landing_dir>/_fetched`` (each provider call happens in exactly
+    one committed task attempt), and then split into ``quote_bars.parquet``,
     ``quote_info.parquet`` and ``fetch_requests.parquet`` folders partitioned
     by ``run_date`` and ``batch_id``; a rerun replaces the batches it fetched.
     """
@@ -131,8 +169,9 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     root = landing_dir.rstrip("/")
     todo = requests.select(*[c for c in FETCH_REQUESTS.fieldNames() if c != "error"])
     fetched = todo.repartition(tasks).mapInPandas(_fetch_partition(provider, threads), ENVELOPE)
-    fetched.write.mode("overwrite").partitionBy("source").parquet(f"{root}/_fetched")
-    landed = spark.read.schema(ENVELOPE).parquet(f"{root}/_fetched")
+    responses = f"{root}/_fetched/{uuid.uuid4().hex}"  # fetches may run side by side
+    fetched.write.partitionBy("source").parquet(responses)
+    landed = spark.read.schema(ENVELOPE).parquet(responses)
     tables = {
         "quote_bars": landed.where(F.col("source") == "bars").select(*QUOTE_BARS.fieldNames()),
         "quote_info": landed.where(F.col("source") == "info").select(
