@@ -5,13 +5,14 @@ import itertools
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake.llm import toxicity
+from tickerlake.llm import storage, toxicity
 from tickerlake.llm.benchmark_passages import benchmark_passages
 from tickerlake.llm.exact_copies import CuckooFilter, LiveDigests, exact_copies
 from tickerlake.llm.jaccard_join import DEPTH, runs_for, similar_documents
@@ -111,6 +112,41 @@ def test_benchmark_passages(spark):
     assert benchmark_passages(documents(spark, []), benchmark).count() == 0
 
 
+def weighted(words):
+    return Counter(tuple(words[at:at + 5]) for at in range(len(words) - 4))
+
+
+@pytest.mark.parametrize("most_broadcast", [storage.MOST_BROADCAST, 0])
+def test_benchmark_passages_match_a_search_of_all_windows(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(storage, "MOST_BROADCAST", most_broadcast)
+    draw = random.Random(12)
+    words = lambda n: [f"t{draw.randint(0, 10 ** 6)}" for _ in range(n)]
+    items = [words(n) for n in (104, 104, 60, 25, 12, 5)] + [["again", "and"] * 20]
+    texts = [[*words(9), *item[trim:half], *words(new), *item[half:len(item) - trim], *words(30)]
+             for item in items for half in [len(item) // 2] for trim in range(5) for new in range(3)]
+    texts += [item[cut:] for item in items for cut in range(0, 20, 3)] + [words(300), items[0] * 3, ["again", "and"] * 60, items[3] + items[3][:15]]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    got = {(row.doc_id, row.item_id): (round(row.similarity, 9), row.first_word) for row in benchmark_passages(documents(spark, map(" ".join, texts)), benchmark).collect()}
+    want = {}
+    for (number, text), (which, item) in itertools.product(enumerate(texts), enumerate(items)):
+        size, shingles = min(len(item), len(text)), weighted(item)
+        for start in range(len(text) - size + 1) if size >= 5 else ():
+            found = weighted(text[start:start + size])
+            same = (found & shingles).total() / (found | shingles).total()
+            if same >= 0.8:
+                want[3 + 7 * number, which] = max(want.get((3 + 7 * number, which), (0, 0)), (round(same, 9), -start))
+    assert got == {pair: (same, -back) for pair, (same, back) in want.items()}
+    assert len(want) > 60
+
+
+def test_benchmark_passages_keep_texts_with_missing_and_shared_keys_apart(spark):
+    item = [f"word{n}" for n in range(30)]
+    halves = " ".join(item[:15]), " ".join(item[15:])
+    rows = [(None, text) for text in halves] + [(1, text) for text in halves] + [(2, " ".join(item)), (2, " ".join(item)), (2, "x"), (None, None)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [row.doc_id for row in benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()] == [2]
+
+
 # The numbers and addresses below are made up for the test.
 PERSONAL = ["a@b.c_d@e.f 1.2.3.4.5.6.7.8 +1 (22) 333-4444, 4111 1111 1111 1111", "\U0001f600 x@y.zz 300.1.1.1", None, "", "1 " * 30_000, "a" * 100_000 + "@"]
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}

@@ -59,51 +59,77 @@ def similarity(one: Column, other: Column) -> Column:
     return common / (F.size(one) + F.size(other) - common)
 
 
+def window_starts(hits: Column, size: Column, n: Column, threshold: float) -> Column:
+    """Where windows of ``n`` words start that can be similar enough to an item of that length.
+
+    ``hits`` are the places of a text of ``size`` words, in order and from 1,
+    with a shingle of such an item. A window at the threshold holds at least a
+    certain number of them, so no other window can reach it. For each hit that
+    can be a window's first, the window starts after the hit before, and late
+    enough to hold the number needed. A text shorter than ``n`` is one window.
+    """
+    inside = F.least(n, size) - SHINGLE + 1  # shingles in a window
+    needed = F.greatest(F.ceil(threshold * (inside + n - SHINGLE + 1) / (1 + threshold) - 1e-6), F.lit(1)).cast("int")
+    last_start = size - F.least(n, size) + 1
+    firsts = F.when(F.size(hits) >= needed, F.sequence(F.lit(1), F.size(hits) - needed + 1)).otherwise(F.array().cast("array<int>"))
+    ranges = F.transform(firsts, lambda at: F.struct(
+        F.greatest(F.coalesce(F.get(hits, at - 2), F.lit(0)) + 1, F.get(hits, at + needed - 2) - inside + 1).alias("low"),
+        F.least(F.get(hits, at - 1), last_start).alias("high")))
+    return F.flatten(F.transform(F.filter(ranges, lambda x: x["low"] <= x["high"]), lambda x: F.sequence(x["low"], x["high"])))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                        threshold: float = 0.8) -> DataFrame:
     """Find documents with a passage like a benchmark item.
 
-    Windows as long as an item (the whole document, if shorter) are taken
-    wherever a document has one of the item's shingles in its place; any other
-    window has nothing in common with it. The windows' fingerprints are looked
-    up among those of the items of their length, and what lies within the
-    radius is verified by the shingles themselves.
+    Every window as long as an item (the whole document, if shorter) that holds
+    enough of such items' shingles to reach the threshold is fingerprinted. The
+    fingerprints are looked up among those of the items of their length, and
+    what lies within the radius is verified by the shingles themselves. Of
+    equal windows, one is looked up for all.
 
     Returns the key, the item, ``first_word`` (where the most similar window
-    starts), ``n_words`` and ``similarity``, one row per document and item found;
-    documents without a match have none. Items and documents under five words,
-    nulls included, match nothing. Repeated rows give one result.
+    starts, the earliest of several), ``n_words`` and ``similarity``, one row per
+    document and item found; documents without a match have none. Items and
+    documents under five words, nulls included, match nothing. Rows that repeat
+    a key and a text give one result, and so do rows with one key and different
+    texts: that of the most similar. Null keys count as one key.
     """
     items = checkpointed(benchmark.select(F.col(item).alias("item"), words_of(F.col(text)).alias("words"))
                          .where(F.size("words") >= SHINGLE)
                          .select("item", F.size("words").alias("n"), shingles_of(F.col("words")).alias("shingles")))
-    places = checkpointed(items.select("n", F.posexplode("shingles").alias("place", "shingle")).distinct())
-
-    rows = docs.select(F.col(key).alias("id"), words_of(F.col(text)).alias("words")).where(F.size("words") >= SHINGLE)
-    positions = (rows.select("id", "words", F.explode(F.sequence(F.lit(1), F.size("words") - SHINGLE + 1)).alias("at"))
-                 .withColumn("shingle", _hash(F.col("words"), F.col("at"))))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - 1 - F.col("place"), F.size("words") - F.col("n")))
-    windows = (positions.join(narrow_side(places), "shingle")
-               .select("id", "n", start.alias("first_word"), "words")
-               .groupBy("id", "n", "first_word").agg(F.first(F.slice("words", F.col("first_word") + 1, F.col("n"))).alias("words"))
-               .withColumn("found", shingles_of(F.col("words"))))
-    windows = checkpointed(windows.select("id", "n", "first_word", "found").withColumn("print", fingerprint(F.col("found"))))
-
-    near = docs.sparkSession.range(1 << max(BLOCK_BITS)).select(F.col("id").cast("int").alias("change")).where(
-        F.bit_count("change") <= RADIUS // len(BLOCK_BITS))
+    lengths = checkpointed(items.select("n", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.collect_set("n").alias("lengths")))
+
+    # A key can be missing or stand for several texts; a text is known by its hash.
+    rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), words_of(F.col(text)).alias("words")).where(F.size("words") >= SHINGLE).select(
+        "id", "content", F.size("words").alias("size"), shingles_of(F.col("words")).alias("shingles"))
+    places = rows.select("id", "content", "size", F.posexplode("shingles").alias("place", "shingle"))
+    hits = (places.join(narrow_side(lengths), "shingle").select("content", "size", F.explode("lengths").alias("n"), (F.col("place") + 1).alias("at"))
+            .groupBy("content", "size", "n").agg(F.sort_array(F.collect_set("at")).alias("hits")))
+    starts = (hits.select("content", "n", window_starts(F.col("hits"), F.col("size"), F.col("n"), threshold).alias("starts")).where(F.size("starts") > 0)
+              .groupBy("content").agg(F.collect_list(F.struct("n", "starts")).alias("wanted")))
+    windows = F.flatten(F.transform("wanted", lambda x: F.transform(x["starts"], lambda start: F.struct(
+        x["n"].alias("n"), (start - 1).alias("first_word"), F.slice("shingles", start, x["n"] - SHINGLE + 1).alias("found")))))
+    windows = checkpointed(rows.join(narrow_side(checkpointed(starts)), "content").select("id", F.inline(windows))
+                           .withColumn("window", F.xxhash64("n", "found")))
+    different = checkpointed(windows.groupBy("window").agg(F.first("n").alias("n"), F.first("found").alias("found"))
+                             .withColumn("print", fingerprint(F.col("found"))))
+
+    # Several hundred changes, whatever the input: the values near a block.
+    changes = docs.sparkSession.range(1 << max(BLOCK_BITS)).where(F.bit_count("id") <= RADIUS // len(BLOCK_BITS)).agg(
+        F.collect_list(F.col("id").cast("int"))).scalar()
     printed = items.withColumn("item_print", fingerprint(F.col("shingles")))
-    # Several thousand changes, whatever the input: the values near a block.
     index = (printed.select("item", "n", "item_print", F.explode(_blocks(F.col("item_print"))).alias("part"))
-             .join(F.broadcast(near), F.col("change") < F.element_at(F.array(*[F.lit(1 << size) for size in BLOCK_BITS]), F.col("part.block") + 1))
-             .select("item", "n", "item_print", F.col("part.block").alias("block"), F.col("part.value").bitwiseXOR(F.col("change")).alias("value")))
-    probes = windows.select("id", "n", "first_word", "print", F.explode(_blocks(F.col("print"))).alias("part")).select(
-        "id", "n", "first_word", "print", F.col("part.block").alias("block"), F.col("part.value").alias("value"))
+             .select("item", "n", "item_print", F.col("part.block").alias("block"), "part.value", F.explode(changes).alias("change"))
+             .select("item", "n", "item_print", "block", F.col("value").bitwiseXOR(F.col("change")).alias("value")))
+    probes = different.select("window", "n", "print", F.explode(_blocks(F.col("print"))).alias("part")).select(
+        "window", "n", "print", F.col("part.block").alias("block"), F.col("part.value").alias("value"))
     close = (probes.join(index, ["n", "block", "value"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-             .select("id", "n", "first_word", "item").distinct())
-    verified = (close.join(windows.select("id", "n", "first_word", "found"), ["id", "n", "first_word"])
-                .join(items.select("item", "shingles"), "item")
-                .withColumn("similarity", similarity(F.col("found"), F.col("shingles"))).where(F.col("similarity") >= threshold))
-    best = verified.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n")).alias("best"))
+             .select("window", "item").distinct())
+    verified = (close.join(different.select("window", "found"), "window").join(items.select("item", "shingles"), "item")
+                .select("window", "item", similarity(F.col("found"), F.col("shingles")).alias("similarity")).where(F.col("similarity") >= threshold))
+    best = (windows.select("id", "n", "first_word", "window").join(narrow_side(checkpointed(verified)), "window")
+            .groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n")).alias("best")))
     return best.select(F.col("id").alias(key), F.col("item").alias(item), (-F.col("best.back")).alias("first_word"),
                        F.col("best.n").alias("n_words"), F.col("best.similarity").alias("similarity"))
