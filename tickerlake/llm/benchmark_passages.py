@@ -5,6 +5,8 @@ Everything here is built from column functions and runs in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again for each element that ``use`` visits."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingles_of(words: Column) -> Column:
     """A hash of each five consecutive words."""
     starts = F.sequence(F.lit(1), F.size(words) - SHINGLE + 1)
@@ -95,22 +102,22 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     a key and a text give one result, and so do rows with one key and different
     texts: that of the most similar. Null keys count as one key.
     """
-    items = checkpointed(benchmark.select(F.col(item).alias("item"), words_of(F.col(text)).alias("words"))
-                         .where(F.size("words") >= SHINGLE)
-                         .select("item", F.size("words").alias("n"), shingles_of(F.col("words")).alias("shingles")))
+    shingles = once(words_of(F.col(text)), shingles_of)
+    items = checkpointed(benchmark.select(F.col(item).alias("item"), shingles.alias("shingles"))
+                         .select("item", (F.size("shingles") + SHINGLE - 1).alias("n"), "shingles")).where(F.size("shingles") > 0)
     lengths = checkpointed(items.select("n", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.collect_set("n").alias("lengths")))
 
     # A key can be missing or stand for several texts; a text is known by its hash.
-    rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), words_of(F.col(text)).alias("words")).where(F.size("words") >= SHINGLE).select(
-        "id", "content", F.size("words").alias("size"), shingles_of(F.col("words")).alias("shingles"))
-    places = rows.select("id", "content", "size", F.posexplode("shingles").alias("place", "shingle"))
+    rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias(text))
+    places = rows.select("content", shingles.alias("shingles")).select(
+        "content", (F.size("shingles") + SHINGLE - 1).alias("size"), F.posexplode("shingles").alias("place", "shingle"))
     hits = (places.join(narrow_side(lengths), "shingle").select("content", "size", F.explode("lengths").alias("n"), (F.col("place") + 1).alias("at"))
             .groupBy("content", "size", "n").agg(F.sort_array(F.collect_set("at")).alias("hits")))
     starts = (hits.select("content", "n", window_starts(F.col("hits"), F.col("size"), F.col("n"), threshold).alias("starts")).where(F.size("starts") > 0)
               .groupBy("content").agg(F.collect_list(F.struct("n", "starts")).alias("wanted")))
-    windows = F.flatten(F.transform("wanted", lambda x: F.transform(x["starts"], lambda start: F.struct(
-        x["n"].alias("n"), (start - 1).alias("first_word"), F.slice("shingles", start, x["n"] - SHINGLE + 1).alias("found")))))
-    windows = checkpointed(rows.join(narrow_side(checkpointed(starts)), "content").select("id", F.inline(windows))
+    cut = lambda found: F.flatten(F.transform("wanted", lambda x: F.transform(x["starts"], lambda start: F.struct(
+        x["n"].alias("n"), (start - 1).alias("first_word"), F.slice(found, start, x["n"] - SHINGLE + 1).alias("found")))))
+    windows = checkpointed(rows.join(narrow_side(checkpointed(starts)), "content").select("id", F.inline(once(shingles, cut)))
                            .withColumn("window", F.xxhash64("n", "found")))
     different = checkpointed(windows.groupBy("window").agg(F.first("n").alias("n"), F.first("found").alias("found"))
                              .withColumn("print", fingerprint(F.col("found"))))
