@@ -1,6 +1,9 @@
 """Page texts and URL rules."""
 
 import itertools
+import time
+
+from pyspark.sql import functions as F
 
 from tickerlake.llm import url_rules
 from tickerlake.llm.main_text import candidate, main_text, text_at
@@ -85,3 +88,11 @@ def test_equal_digests_do_not_mix_rules_up(spark, monkeypatch, tmp_path):
     url_rules.write_rules(RULES, str(tmp_path / "rules"))
     got = url_rules.RuleIndex(str(tmp_path / "rules")).judge(pd.Series(["b.com", "b.net"]), pd.Series(["/de/a", "/de/a"]))
     assert got.rule.tolist() == ["com/de/", None] and got.verdict.tolist() == ["block", None]
+
+
+def test_long_broken_pages_take_seconds(spark):
+    pages = ["<div>" * 200_000 + "deep", "a <b " * 200_000, "<p>text " * 100_000, "<div><span>" * 80_000 + "x</span></div>" * 1000]
+    started = time.monotonic()
+    texts = [row.text for row in main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("url", F.lit("http://a.example/"))).orderBy("page_id").collect()]
+    assert time.monotonic() - started < 60
+    assert texts[0] == "deep" and texts[2].count("text") == 100_000

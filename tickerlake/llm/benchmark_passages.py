@@ -109,9 +109,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     # A key can be missing or stand for several texts; a text is known by its hash.
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias(text))
-    places = rows.select("content", shingles.alias("shingles")).select(
-        "content", (F.size("shingles") + SHINGLE - 1).alias("size"), F.posexplode("shingles").alias("place", "shingle"))
-    hits = (places.join(narrow_side(lengths), "shingle").select("content", "size", F.explode("lengths").alias("n"), (F.col("place") + 1).alias("at"))
+    texts = rows.select("content", F.explode(F.array(words_of(F.col(text)))).alias("words"))  # one row a text, its words made once
+    starts = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(1), F.size("words") - SHINGLE + 1)).otherwise(F.array().cast("array<int>"))
+    places = texts.select("content", "words", F.explode(starts).alias("at")).select(
+        "content", F.size("words").alias("size"), "at", _hash(F.col("words"), F.col("at")).alias("shingle"))
+    hits = (places.join(narrow_side(lengths), "shingle").select("content", "size", F.explode("lengths").alias("n"), "at")
             .groupBy("content", "size", "n").agg(F.sort_array(F.collect_set("at")).alias("hits")))
     starts = (hits.select("content", "n", window_starts(F.col("hits"), F.col("size"), F.col("n"), threshold).alias("starts")).where(F.size("starts") > 0)
               .groupBy("content").agg(F.collect_list(F.struct("n", "starts")).alias("wanted")))

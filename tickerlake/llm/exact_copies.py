@@ -19,6 +19,10 @@ def text_digest(text: Column) -> Column:
     return F.sha2(lowered, 256)
 
 
+#: Stands for a missing key, below all others.
+NO_KEY = -2 ** 63
+
+
 class CuckooFilter:
     """Approximate set of 64-bit keys that supports deletion.
 
@@ -145,13 +149,14 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", withd
     hold texts (in column ``text``) that must not stay at all.
 
     Returns ``key``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``,
-    one row per input row. Rows that repeat a key share its decision, rows with
-    a null key count as copies but never stay, a withdrawn text has a null
-    ``keep_id`` and size 0, and an empty input gives no rows.
+    one row per input row. Rows that repeat a key share its decision. A null key
+    is smaller than all others, so a row without one stays only if no copy has
+    a key; ``keep_id`` is then null. A withdrawn text has a null ``keep_id`` and
+    size 0, and an empty input gives no rows.
     """
     rows = checkpointed(docs.select(F.col(key).cast("long").alias("id"), text_digest(F.col(text)).alias("digest")))
     schema = "digest string, keep_id long, group_size long"
-    known = rows.select("digest", F.coalesce("id", F.lit(-2 ** 63)).alias("id")).mapInPandas(_combine, schema)
+    known = rows.select("digest", F.coalesce("id", F.lit(NO_KEY)).alias("id")).mapInPandas(_combine, schema)
     if withdrawn is not None:
         gone = withdrawn.select(text_digest(F.col(text)).alias("digest")).distinct()
         known = known.unionByName(gone.select("digest", F.lit(0).alias("keep_id"), F.lit(0).alias("group_size")))
@@ -159,6 +164,6 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", withd
     else:
         known = known.repartition("digest")
     live = known.mapInPandas(_index, schema)
-    return (rows.join(live, "digest", "left")
+    return (rows.join(live.withColumn("keep_id", F.nullif("keep_id", F.lit(NO_KEY))), "digest", "left")
             .select(F.col("id").alias(key), "keep_id", F.coalesce("group_size", F.lit(0)).alias("group_size"),
-                    F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"), F.col("digest").alias("text_sha256")))
+                    (F.col("group_size").isNotNull() & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"), F.col("digest").alias("text_sha256")))

@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.storage import checkpointed, narrow_side
 from tickerlake.llm.url_rules import host_of
 
 TAG = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""")
@@ -37,6 +38,8 @@ COMMENTS = re.compile(r"(?:(?:user|reader|post|article)[-_])?(?:comments?|replie
 HEADER = re.compile(r"(?:(?:site|page|top|main|global)[-_])?header", re.I)
 ARTICLE = re.compile(r"(?:[\w-]*[-_])?(?:article|post|entry|story|content|main|body|text)(?:[-_](?:body|content|text|main))?", re.I)
 
+#: Elements that are open at once, as in browsers; deeper ones count as part of the last.
+DEEPEST = 512
 STORY = re.compile(r"\.[^>]*(?:article|post|entry|story)[^>]*$", re.I)
 
 
@@ -94,6 +97,7 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
     root = Element("html", "", None)
     open_elements, found, pieces = [root], [], []
     linked = position = 0
+    last = page.rfind(">") + 1  # no tag ends after this
 
     def close(count: int) -> None:
         nonlocal linked
@@ -112,7 +116,7 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
                 break
         return 0
 
-    while match := TAG.search(page, position):
+    while match := TAG.search(page, position, last):
         text = page[position:match.start()]
         pieces.append(text)
         if text and any(e.tag == "a" for e in open_elements[-3:]):
@@ -142,7 +146,7 @@ def blocks_of(page: str) -> list[tuple[Element, str, int]]:
                 close(nearest({"p"}) or len(open_elements))
                 if tag in SIBLINGS and (place := nearest(set(SIBLINGS[tag][0].split()), set(SIBLINGS[tag][1].split()))):
                     close(place)
-            if tag not in VOID:
+            if tag not in VOID and len(open_elements) < DEEPEST:
                 open_elements.append(Element(tag, match[3] or match[6] or "", open_elements[-1]))
     pieces.append(page[position:])
     close(1)
@@ -238,10 +242,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 texts.append(chosen_text(own, agreed, blocks))
             yield batch[["id", "url", "path"]].assign(text=texts)
 
-    pages_parsed = rows.mapInPandas(parsed, f"id {pages.schema[key].dataType.simpleString()}, url string, host string, own string, blocks binary")
+    pages_parsed = checkpointed(rows.mapInPandas(parsed, f"id {pages.schema[key].dataType.simpleString()}, url string, host string, own string, blocks binary"))
     votes = pages_parsed.where("own != ''").groupBy("host", "own").count()
     first = Window.partitionBy("host").orderBy(F.desc("count"), "own")
     agreed = votes.withColumn("_place", F.row_number().over(first)).where("_place = 1").select("host", F.col("own").alias("path"))
-    out = pages_parsed.join(agreed, "host", "left").mapInPandas(
+    out = pages_parsed.join(narrow_side(checkpointed(agreed)), "host", "left").mapInPandas(
         extracted, f"id {pages.schema[key].dataType.simpleString()}, url string, path string, text string")
     return out.select(F.col("id").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"), "path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,8 +81,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit a model to labelled documents.
 
     At most ``most_rows`` labelled documents are used, chosen by a hash of
-    their keys. Their features are made on the executors, one task learns from
-    them, and the weights come to the driver, which L1 keeps few. Null labels
+    their keys. Their features are made on the executors. One task writes them
+    to a file and reads that on each pass, so its memory does not grow with the
+    texts. The weights come to the driver, which L1 keeps few. Null labels
     are left out; without any label nothing counts as toxic and every score is near 0.
     """
     chosen = (labels.where(F.col(label).isNotNull()).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
@@ -98,10 +100,17 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 yield pd.DataFrame({"id": batch["id"][part], "label": batch["label"][part], "features": [x.tobytes() for x in sets]})
 
     def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = [(np.frombuffer(x, np.uint32), y) for batch in batches for x, y in zip(batch["features"], batch["label"], strict=True)]
-        if not kept:
-            return
-        model = learn([x for x, _ in kept], [y for _, y in kept], passes)
+        known, sizes = [], []
+        with tempfile.TemporaryFile() as file:
+            for batch in batches:
+                known.extend(batch["label"])
+                sizes += [len(x) // 4 for x in batch["features"]]
+                file.writelines(batch["features"])
+            if not known:
+                return
+            file.write(bytes(4))  # an empty file cannot be mapped
+            file.flush()
+            model = learn(np.split(np.memmap(file, np.uint32, "r"), np.cumsum(sizes))[:-1], known, passes)
         yield pd.DataFrame({"hash": [-1, *model.hashes.astype(np.int64)], "weight": [model.intercept, *model.weights]})
 
     sample = rows.mapInPandas(hashed, "id long, label int, features binary")
