@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from conftest import landing
 from frames import sorted_rows
 from pyspark.sql import functions as F
@@ -25,3 +28,17 @@ def test_a_bucket_lost_between_staging_and_writing_is_restored(spark, warehouse)
     history.stage_merge(spark, stopped, merged.withColumn(history.BUCKET, history.ticker_bucket()))
     history.merge_into_history(spark, stopped, late)  # the replay
     assert sorted_rows(hist.history_view(history.read_history(spark, stopped))) == sorted_rows(hist.history_view(hist.consolidate(landed)))
+
+
+def test_merges_leave_no_copies_and_rewrite_only_touched_buckets(spark, warehouse):
+    landed = Landings.read(spark, landing("sf0.001"))
+    candidates = hist.history_candidates(landed)
+    history.merge_into_history(spark, warehouse, candidates)
+    files = lambda: {file: os.path.getmtime(file) for file in glob.glob(f"{warehouse}/{history.HISTORY_TABLE}/*/*.parquet")}
+    before = files()
+    ticker = candidates.select("Ticker").first()[0]
+    touched = history.merge_into_history(spark, warehouse, candidates.where(F.col("Ticker") == ticker))
+    assert len(touched) == 1
+    kept = {file: when for file, when in before.items() if f"{history.BUCKET}={touched[0]}/" not in file}
+    assert kept and kept.items() <= files().items() and len(kept) < len(before)
+    assert glob.glob(f"{warehouse}/{history.HISTORY_TABLE}_merges/*") == []

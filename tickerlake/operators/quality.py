@@ -93,11 +93,12 @@ def exchange_session_gaps(history: DataFrame, snapshot: DataFrame, run_date: str
     """Per exchange and local trading day, how many tickers have a bar in one run and in any run.
 
     Covers the twelve months up to the run. A session that the run missed
-    altogether stays, with 0 tickers. Bars are reduced to one row per ticker
-    and day before they are counted.
+    altogether stays, with 0 tickers. A bar that many runs fetched is one row
+    before its day is worked out.
     """
     bars = (history.select("Ticker", "Date", F.lit(0).alias("fetched"))
-            .unionByName(snapshot.select("Ticker", "Date", F.lit(1).alias("fetched"))))
+            .unionByName(snapshot.select("Ticker", "Date", F.lit(1).alias("fetched")))
+            .groupBy("Ticker", "Date").agg(F.max("fetched").alias("fetched")))
     zone, run_day = exchange_zone("Ticker"), run_date_to_day(F.lit(run_date))
     city = F.translate(F.substring_index(zone, "/", -1), "_", " ")
     known = (bars.select(city.alias("exchange"), local_day("Date", zone).alias("Date"), "Ticker", "fetched")

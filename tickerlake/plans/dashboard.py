@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import dashboard as dash
 from tickerlake.operators import marts
+from tickerlake.operators.acceptance import request_outcomes, run_winners
 from tickerlake.operators.bronze import bronze_rows
 from tickerlake.operators.indicators import with_gain_loss, with_price_change
 from tickerlake.operators.silver import to_silver
@@ -117,9 +118,14 @@ def _silver(spark, landing_dir, run_date):
     return run_silver(landings, run_date)
 
 
-def _members(spark, landing_dir, silver):
-    members = dash.watchlist_members(watchlists(spark, landing_dir), marts.price_mart(silver))
-    return stored(members)
+def _run_tickers(spark, landing_dir, run_date):
+    """The tickers of a run's marts, known from its accepted responses without building any mart."""
+    l = start(spark, landing_dir)[0].for_runs([run_date])
+    return run_winners(request_outcomes(l.requests, l.info, l.bars)).select("Ticker")
+
+
+def _members(spark, landing_dir, run_date):
+    return stored(dash.watchlist_members(watchlists(spark, landing_dir), _run_tickers(spark, landing_dir, run_date)))
 
 
 def _mart(spark, landing_dir, run_date, tickers, published, read, derive):
@@ -173,28 +179,26 @@ def price_mart_local_dates(spark: SparkSession, landing_dir: str,
 
 
 def watchlist_members(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    silver = _silver(spark, landing_dir, run_date)
-    return _members(spark, landing_dir, silver)
+    return _members(spark, landing_dir, run_date)
 
 
 def watchlist_unresolved_symbols(spark: SparkSession, landing_dir: str,
                                  run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Per watchlist, the typed symbols that match no ticker of the run's price mart."""
-    silver = _silver(spark, landing_dir, run_date)
-    return dash.watchlist_unresolved_symbols(watchlists(spark, landing_dir), marts.price_mart(silver))
+    return dash.watchlist_unresolved_symbols(watchlists(spark, landing_dir), _run_tickers(spark, landing_dir, run_date))
 
 
 def watchlist_price_trend(spark: SparkSession, landing_dir: str,
                           run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver)
+    members = _members(spark, landing_dir, run_date)
     return dash.watchlist_price_trend(members, marts.price_mart(silver))
 
 
 def watchlist_lowest_volatility(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                                 k: int = 5) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver)
+    members = _members(spark, landing_dir, run_date)
     series = stored(marts.indicator_mart(silver).select("Ticker", "Date", "Volatility_30d"))
     return dash.watchlist_lowest_volatility(members, series, k)
 
@@ -202,13 +206,13 @@ def watchlist_lowest_volatility(spark: SparkSession, landing_dir: str, run_date:
 def watchlist_market_cap_share(spark: SparkSession, landing_dir: str,
                                run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver)
+    members = _members(spark, landing_dir, run_date)
     return dash.watchlist_market_cap_share(members, marts.fundamentals_mart(silver))
 
 
 def watchlist_pe_vs_pb(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     silver = _silver(spark, landing_dir, run_date)
-    members = _members(spark, landing_dir, silver)
+    members = _members(spark, landing_dir, run_date)
     return dash.watchlist_pe_vs_pb(members, marts.fundamentals_mart(silver))
 
 

@@ -78,8 +78,8 @@ INDICATOR_HISTORY_STORED = T.StructType(
     + [T.StructField(BUCKET, T.IntegerType())])
 
 
-def ticker_bucket(ticker="Ticker", buckets: int = HISTORY_BUCKETS):
-    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
+def ticker_bucket(ticker="Ticker"):
+    return F.pmod(F.xxhash64(ticker), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -87,18 +87,18 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_table(spark, root, HISTORY_TABLE, HISTORY_STORED)
 
 
-def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
-                       buckets: int = HISTORY_BUCKETS) -> list[int]:
+def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame) -> list[int]:
     """Upsert candidate bars (history columns plus ``fetched_at``) into the history.
 
     Replacing a bucket removes its old files before the new ones are in place.
     So the merged buckets are stored beside the history first and named as
     pending until they are in place; after a stop, the next merge puts them in
-    place before anything else. Returns the ticker buckets that were rewritten.
+    place before anything else. A merge that is in place is deleted by the call
+    that stored it. Returns the ticker buckets that were rewritten.
     """
     finish_merge(spark, root)
-    incoming = hist.latest_bars(candidates).withColumn(BUCKET, ticker_bucket(buckets=buckets))
-    # At most `buckets` distinct ids reach Spark's driver: a fixed bound.
+    incoming = hist.latest_bars(candidates).withColumn(BUCKET, ticker_bucket())
+    # At most HISTORY_BUCKETS distinct ids reach Spark's driver: a fixed bound.
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
         return touched
@@ -106,9 +106,10 @@ def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame,
     if wh.table_exists(spark, root, HISTORY_TABLE):
         existing = read_history(spark, root).where(F.col(BUCKET).isin(touched))
         union = existing.drop(BUCKET).unionByName(incoming.drop(BUCKET))
-        merged = hist.latest_bars(union).withColumn(BUCKET, ticker_bucket(buckets=buckets))
-    stage_merge(spark, root, merged)
+        merged = hist.latest_bars(union).withColumn(BUCKET, ticker_bucket())
+    staged = stage_merge(spark, root, merged)
     finish_merge(spark, root)
+    wh.delete_table(spark, root, staged)
     return touched
 
 
@@ -117,11 +118,12 @@ def _name_pending(spark: SparkSession, root: str, name: str) -> None:
     pending.write.mode("overwrite").parquet(wh.table_path(root, PENDING_MERGE))
 
 
-def stage_merge(spark: SparkSession, root: str, merged: DataFrame) -> None:
-    """Store whole merged buckets beside the history and name them as pending."""
+def stage_merge(spark: SparkSession, root: str, merged: DataFrame) -> str:
+    """Store whole merged buckets beside the history and name them as pending; returns their new table."""
     name = f"{HISTORY_TABLE}_merges/{uuid.uuid4().hex}"
     merged.select(*HISTORY_STORED.fieldNames()).write.parquet(wh.table_path(root, name))
     _name_pending(spark, root, name)
+    return name
 
 
 def finish_merge(spark: SparkSession, root: str) -> None:

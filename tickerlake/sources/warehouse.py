@@ -88,6 +88,12 @@ def write_date_partitioned(df: DataFrame, root: str, table: str, cluster: str =
        .write.mode("overwrite").partitionBy("Date").parquet(table_path(root, table)))
 
 
+def delete_table(spark: SparkSession, root: str, table: str) -> None:
+    """Delete a table that the caller has just written for its own use."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 # Readers ---------------------------------------------------------------------
 
 def read_run(spark: SparkSession, root: str, table: str, run_date: str,
