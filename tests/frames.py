@@ -49,9 +49,10 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "", 0) if v is None else
-                 (1, "num", v) if isinstance(v, (int, float)) else (1, type(v).__name__, repr(v))
-                 for v in row)
+    """Order rows by texts and dates first, as numbers may differ in their last digits."""
+    numbers = [v for v in row if isinstance(v, (int, float))]
+    others = [(v is not None, type(v).__name__, repr(v)) for v in row if not isinstance(v, (int, float))]
+    return others, [float(f"{v:.7g}") for v in numbers]
 
 
 def _close(a, b, rel):
