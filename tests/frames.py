@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["quote_bars", "quote_info", "fetch_requests", "web_pages", "watchlists"]
+TABLES = ["quote_bars", "quote_info", "fetch_requests", "web_pages", "watchlists", "events"]
 
 
 def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
@@ -52,7 +52,7 @@ def _key(row):
     """Order rows by texts and dates first, as numbers may differ in their last digits."""
     numbers = [v for v in row if isinstance(v, (int, float))]
     others = [(v is not None, type(v).__name__, repr(v)) for v in row if not isinstance(v, (int, float))]
-    return others, [float(f"{v:.7g}") for v in numbers]
+    return others, [float(v) if float(v).is_integer() else float(f"{v:.7g}") for v in numbers]
 
 
 def _close(a, b, rel):

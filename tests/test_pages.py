@@ -99,6 +99,16 @@ def test_company_tenure(spark):
     assert got == {"Acme": (2, 2001, 2003, 1, 3), "Beta": (1, 2003, 2003, 1, 1)}
 
 
+def test_companies_still_ranked_in_later_years(spark):
+    entries = {2001: ["1. Acme", "2. Acme", "3. Beta", "4. Core"], 2002: [], 2003: ["1. acme", "2. Core"], 2005: ["1. Acme", "2. Core"]}
+    html = "".join(f'<section id="{year}y">' + "".join(f'<div class="bar" title="{title}"></div>' for title in titles) + "</section>"
+                   for year, titles in entries.items())
+    other = '<section id="2007y"><div class="bar" title="1. Acme"></div></section>'
+    sections = pg.section_rows(_pages(spark, [_page(8, html), _page(9, other)]))
+    got = sorted(tuple(row) for row in pg.rankings_survival(pg.yearly_rankings(sections)).collect())
+    assert got == [(8, 2001, 2003, 3, 1), (8, 2001, 2005, 3, 2), (8, 2003, 2005, 2, 1)]
+
+
 def test_csv_quoting(spark):
     html = '<section id="2000y"><div class="bar" title="1. Smith, Jones &amp; &quot;Co&quot;"></div></section>'
     sections = pg.section_rows(_pages(spark, [_page(9, html)]))

@@ -10,9 +10,12 @@ import datetime as dt
 import sys
 
 import pandas as pd
+from frames import sorted_rows
+from landing_rows import bar, info, request, write_landings
 from pyspark import cloudpickle
 
 from tickerlake.plans import ingest
+from tickerlake.plans.collection import ingest_price_history
 from tickerlake.schemas import FETCH_REQUESTS
 from tickerlake.sources.provider import fetch_to_landing
 
@@ -70,3 +73,20 @@ def test_batches_of_one_run_are_kept_apart(spark, warehouse):
     assert {r.Ticker for r in spark.read.parquet(f"{landing}/fetch_requests.parquet").collect()} == {"AAA", "CCC"}
     bronze = ingest.ingest_bronze_snapshot(spark, landing, "20261207", warehouse=f"{warehouse}/lake")
     assert {r.Ticker for r in bronze.collect()} == {"AAA", "CCC"}
+
+
+def test_landed_answers_land_again_as_they_were(spark, warehouse):
+    nan = float("nan")
+    bars = [bar("AAA", 1, 1.0, 1, volume=2**60 + 1), bar("AAA", 1, 1.0, 1, volume=2**60 + 1), bar("AAA", 2, nan, 1, volume=None), bar("AAA", 3, None, 1),
+            bar("BBB", 1, 5.0, 1), bar("CCC", 1, 6.0, 1), bar("AAA", 1, 9.0, 2), bar("EEE", 1, 7.0, 1)]
+    payloads = [info("AAA", 1, '{"marketCap": NaN, "trailingPE": 2.5}'), info("BBB", 1, None, error="no info (made up)"), info("EEE", 1, None)]
+    asked = [request(1, "AAA", 1), request(2, "BBB", 1), request(3, "CCC", 1), request(4, "DDD", 1), request(5, "AAA", 2, error="timed out (made up)"),
+             request(6, "EEE", 1)]
+    source, target = write_landings(spark, f"{warehouse}/source", bars, payloads, asked), f"{warehouse}/target"
+    found = ingest_price_history(spark, source, target=target)
+    got = sorted((row.request_id, row.Date and row.Date.day, repr(row.Close), row.Volume, row.error) for row in found.collect())
+    assert got == [(1, 1, "1.0", 2**60 + 1, None), (1, 2, "nan", None, None), (1, 3, "None", 1000, None), (2, 1, "5.0", 1000, "no info (made up)"),
+                   (3, 1, "6.0", 1000, None), (4, None, "None", None, None), (5, None, "None", None, "timed out (made up)"), (6, 1, "7.0", 1000, None)]
+    for job in (ingest.ingest_bronze_snapshot, ingest.fetch_rejects):
+        before, after = (job(spark, place, warehouse=f"{warehouse}/{name}") for name, place in (("one", source), ("two", target)))
+        assert sorted_rows(before) == sorted_rows(after) and before.count() > 0

@@ -5,10 +5,21 @@ from __future__ import annotations
 import pytest
 from frames import sorted_rows
 from landing_rows import bar, info, request, write_landings
+from pyspark.sql import functions as F
 
 from tickerlake.plans import marts
 from tickerlake.schemas import INDICATOR_MART_TABLE, PRICE_MART_TABLE, PUBLISHED
-from tickerlake.sources.releases import NotPublishedError, name_tables, published, read_published, release
+from tickerlake.sources.releases import (
+    NotPublishedError,
+    name_tables,
+    publish_runs,
+    published,
+    read_published,
+    read_run_release,
+    read_run_releases,
+    release,
+)
+from tickerlake.sources.warehouse import with_run_date
 
 
 def area(spark, folder, close):
@@ -70,3 +81,26 @@ def test_overview_and_extract_read_marts_and_not_landings(spark, warehouse):
     assert {(row.Ticker, row.calm_rank, row.PE_Ratio, row.cap_share) for row in rows} == {("AAA", 1, 2.0, 0.75), ("BBB", 2, 0.0, 0.25)} and len(rows) == 4
     alone = marts.dashboard_extract(spark, nowhere, tickers=["BBB", "BBB", "none"], warehouse=lake).collect()
     assert {(row.Ticker, row.calm_rank, row.cap_share) for row in alone} == {("BBB", 1, 1.0)} and len(alone) == 2
+
+
+def test_runs_keep_releases_of_their_own(spark, warehouse):
+    def rows(*runs):
+        return spark.createDataFrame([("AAA", None, close, close, close, close, 1, run) for run, close in runs], with_run_date(PUBLISHED[PRICE_MART_TABLE]))
+
+    def closes(run=None):
+        return [row.Close for row in read_run_release(spark, warehouse, PRICE_MART_TABLE, run).collect()]
+
+    with pytest.raises(NotPublishedError):
+        closes()
+    publish_runs({PRICE_MART_TABLE: rows(("20261201", 1.0), ("20261202", 2.0))}, warehouse)
+    assert closes() == [2.0] and closes("20261201") == [1.0]
+    broken = rows(("20261202", 9.0)).withColumn("Ticker", F.raise_error(F.lit("stopped for the test")).cast("string"))
+    with pytest.raises(Exception, match="stopped for the test"):  # after the first of two tables is written
+        publish_runs({PRICE_MART_TABLE: rows(("20261202", 9.0)), "fact_technical_indicators": broken}, warehouse)
+    assert closes() == [2.0]
+    for close in (3.0, 4.0):
+        publish_runs({PRICE_MART_TABLE: rows(("20261202", close))}, warehouse)
+        assert closes() == [close] and closes("20261201") == [1.0]
+    assert sorted(row.Close for row in read_run_releases(spark, warehouse, PRICE_MART_TABLE).collect()) == [1.0, 4.0]
+    with pytest.raises(NotPublishedError):
+        closes("20261203")

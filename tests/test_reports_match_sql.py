@@ -8,11 +8,12 @@ import pytest
 from conftest import landing
 from frames import assert_same, duck
 
-from tickerlake.plans import dashboard, history, ingest, marts, reports, research, silver
+from tickerlake.plans import collection, dashboard, history, ingest, market, marts, reports, research, silver
 from tickerlake.streaming import jobs as streams
 
 REPORTS = [
     (ingest.ingest_bronze_snapshot, ingest.INGEST_BRONZE_SNAPSHOT_SQL),
+    (collection.ingest_price_history, collection.INGEST_PRICE_HISTORY_SQL),
     (ingest.fetch_rejects, ingest.FETCH_REJECTS_SQL),
     (ingest.fundamentals_payload, ingest.FUNDAMENTALS_PAYLOAD_SQL),
     (ingest.backfill_bronze_snapshots, ingest.BACKFILL_BRONZE_SNAPSHOTS_SQL),
@@ -52,7 +53,12 @@ REPORTS = [
     (research.point_in_time_fundamentals, research.POINT_IN_TIME_FUNDAMENTALS_SQL),
     (research.split_adjusted_history, research.SPLIT_ADJUSTED_HISTORY_SQL),
     (research.crossover_backtest, research.CROSSOVER_BACKTEST_SQL),
-    (research.risk_and_return_past_year, research.RISK_AND_RETURN_PAST_YEAR_SQL),
+    (research.tick_indicators, research.TICK_INDICATORS_SQL),
+    (market.risk_and_return_past_year, market.RISK_AND_RETURN_PAST_YEAR_SQL),
+    (market.benchmark_comparison, market.BENCHMARK_COMPARISON_SQL),
+    (market.watchlist_performance, market.WATCHLIST_PERFORMANCE_SQL),
+    (market.price_outliers, market.PRICE_OUTLIERS_SQL),
+    (marts.publish_mart_releases, marts.PUBLISH_MART_RELEASES_SQL),
     (research.technical_indicators_in_parts, history.TECHNICAL_INDICATORS_HISTORY_SQL),
     (marts.ticker_overview, marts.TICKER_OVERVIEW_SQL),
     (marts.dashboard_extract, marts.DASHBOARD_EXTRACT_SQL),

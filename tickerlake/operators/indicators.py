@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import positive_part, relative_strength, rsi_from_rs
+from tickerlake.operators.ranking import global_rank
 
 MOVING_AVERAGES = {"Moving_Avg_5": 5, "Moving_Avg_20": 20, "Moving_Avg_50": 50}
 VOLATILITY_ROWS = 30
 
 
-def ticker_window(keys=("Ticker",), order: str = "Date"):
-    return Window.partitionBy(*keys).orderBy(order)
+def ticker_window(keys=("Ticker",), order=("Date",)):
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
 def trailing_mean(value: str, rows: int, w) -> Column:
@@ -58,9 +59,9 @@ def with_gain_loss(df: DataFrame, keys=("Ticker",)) -> DataFrame:
                .withColumn("RSI_14", rsi_from_rs("RS")))
 
 
-def with_sliding(df: DataFrame, keys=("Ticker",), value: str = "Close") -> DataFrame:
+def with_sliding(df: DataFrame, keys=("Ticker",), value: str = "Close", order=("Date",)) -> DataFrame:
     """Add what depends on the last rows alone: the moving averages, ``Volatility_30d`` and ``Price_Change``."""
-    w = ticker_window(keys)
+    w = ticker_window(keys, order)
     deviation = F.stddev_samp(value).over(w.rowsBetween(-(VOLATILITY_ROWS - 1), Window.currentRow))
     return df.select(
         "*", *[trailing_mean(value, n, w).alias(name) for name, n in MOVING_AVERAGES.items()],
@@ -78,36 +79,31 @@ def with_indicators(df: DataFrame, keys=("Ticker",), value: str = "Close") -> Da
     return out.drop("Price_Change", "Gain", "Loss", "Avg_Gain", "Avg_Loss", "RS")
 
 
-def with_indicators_in_parts(df: DataFrame, keys=("Ticker",), value: str = "Close", part_rows: int = 100_000, span: str = "month") -> DataFrame:
-    """``with_indicators`` for series too long for one task, such as bars of minutes.
+def with_indicators_in_parts(df: DataFrame, keys=("Ticker",), value: str = "Close", part_rows: int = 100_000, order=("Date",)) -> DataFrame:
+    """``with_indicators`` for series too long for one task, such as bars of minutes or single trades.
 
-    Each series is cut into parts of ``part_rows`` rows, and every part also
+    The rows are cut into parts of ``part_rows``, and every part also
     gets the rows before it that its first frames reach back to. Sums of gains
-    and losses are carried from part to part. Rows are counted by spans of time
-    (``date_trunc`` units), so no step orders a whole series; ``df`` is read
-    twice, so pass stored rows if they are costly.
+    and losses and numbers of rows are carried from part to part.
+    Parts are cut from a sort by ranges, so no task orders a whole series,
+    however close its rows lie in time. ``keys`` and ``order`` must be unique together.
     """
     keys, reach = list(keys), max(*MOVING_AVERAGES.values(), VOLATILITY_ROWS) - 1
     if part_rows < reach:
         raise ValueError(f"a part needs at least the {reach} rows that a frame reaches back to")
-    dated = df.withColumn("_span", F.date_trunc(span, "Date"))
-    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    counts = dated.groupBy(*keys, "_span").agg(F.count(F.lit(1)).alias("_rows"))
-    starts = counts.select(*keys, "_span", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    within = F.row_number().over(ticker_window([*keys, "_span"]))
-    placed = dated.join(starts, [*keys, "_span"]).withColumn("_place", F.col("_start") + within - 1)
-
-    own = F.floor(F.col("_place") / part_rows)
-    parts = F.when(F.col("_place") % part_rows >= part_rows - reach, F.array(own, own + 1)).otherwise(F.array(own))
-    spread = placed.withColumn("_own", own).withColumn("_part", F.explode(parts))
-    sliding = (with_sliding(spread, [*keys, "_part"], value).where("_own = _part")
-               .withColumns({"Gain": positive_part("Price_Change"), "Loss": positive_part(-F.col("Price_Change"))}))
-    running = ticker_window([*keys, "_part"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliding.withColumns({f"_{name}": F.sum(name).over(running) for name in ("Gain", "Loss")})
+    ranked = global_rank(df, [*keys, *order], "_rank", "long")
+    own = F.floor(F.col("_rank") / part_rows)
+    parts = F.when(F.col("_rank") % part_rows >= part_rows - reach, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = ranked.withColumn("_own", own).withColumn("_part", F.explode(parts))
+    summed = ("Gain", "Loss", "Rows")
+    sliding = (with_sliding(spread, [*keys, "_part"], value, order).where("_own = _part")
+               .withColumns({"Gain": positive_part("Price_Change"), "Loss": positive_part(-F.col("Price_Change")), "Rows": F.lit(1)}))
+    running = ticker_window([*keys, "_part"], order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = sliding.withColumns({f"_{name}": F.sum(name).over(running) for name in summed})
 
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliding.groupBy(*keys, "_part").agg(F.sum("Gain").alias("_gains"), F.sum("Loss").alias("_losses"))
-    carried = totals.select(*keys, "_part", *[F.coalesce(F.sum(name).over(before), F.lit(0.0)).alias(name) for name in ("_gains", "_losses")])
-    gain, loss = (F.col("_gains") + F.col("_Gain")) / (F.col("_place") + 1), (F.col("_losses") + F.col("_Loss")) / (F.col("_place") + 1)
-    out = summed.join(carried, [*keys, "_part"]).withColumn("RSI_14", rsi_from_rs(relative_strength(gain, loss)))
+    totals = sliding.groupBy(*keys, "_part").agg(*[F.sum(name).alias(name) for name in summed])
+    carried = totals.select(*keys, "_part", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_before_{name}") for name in summed])
+    gain, loss, rows = (F.col(f"_before_{name}") + F.col(f"_{name}") for name in summed)
+    out = within.join(carried, [*keys, "_part"]).withColumn("RSI_14", rsi_from_rs(relative_strength(gain / rows, loss / rows)))
     return out.select(*df.columns, *MOVING_AVERAGES, "Volatility_30d", "RSI_14")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 import tickerlake.functions.html as html_helpers
 from tickerlake.functions.columns import strip_rank_prefix
 from tickerlake.functions.html import first_table_rows, section_entries
+from tickerlake.session import stored
 
 TABLE_ROWS = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -207,3 +208,18 @@ def rankings_csv_lines(by_year: DataFrame) -> DataFrame:
 
     lines = F.transform(F.sequence(F.lit(0), longest), line)
     return pages.select("page_id", F.posexplode(lines).alias("line_no", "line"))
+
+
+def rankings_survival(rankings: DataFrame) -> DataFrame:
+    """How many of a year's ranked companies are ranked in each later year, per page.
+
+    Only years with a ranked company are compared; a company counts once a year.
+    """
+    ranked = stored(rankings.select("page_id", "year", "company").distinct())
+    later = ranked.withColumnRenamed("year", "later_year")
+    kept = (ranked.join(later, ["page_id", "company"]).where("year < later_year")
+            .groupBy("page_id", "year", "later_year").agg(F.count(F.lit(1)).alias("survivors")))
+    years = ranked.groupBy("page_id", "year").agg(F.count(F.lit(1)).alias("companies"))
+    pairs = years.join(years.select("page_id", F.col("year").alias("later_year")), "page_id").where("year < later_year")
+    return pairs.join(kept, ["page_id", "year", "later_year"], "left").select(
+        "page_id", "year", "later_year", "companies", F.coalesce("survivors", F.lit(0)).cast("long").alias("survivors"))

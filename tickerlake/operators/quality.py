@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import exchange_zone, local_day, run_date_to_day, utc_day
+from tickerlake.operators.indicators import ticker_window
+from tickerlake.operators.performance import positive
 from tickerlake.schemas import QUOTE_BARS
 
 INT32_MAX = 2147483647
+#: Median distance from the median of a normal distribution, in standard deviations.
+DEVIATIONS = 0.6745
 
 
 def _count_if(cond, weight="n"):
@@ -105,3 +109,22 @@ def exchange_session_gaps(history: DataFrame, snapshot: DataFrame, run_date: str
              .where((F.col("Date") > F.add_months(run_day, -12)) & (F.col("Date") <= run_day))
              .groupBy("exchange", "Date", "Ticker").agg(F.max("fetched").alias("fetched")))
     return known.groupBy("exchange", "Date").agg(F.sum("fetched").alias("tickers"), F.count("Ticker").alias("known_tickers"))
+
+
+def price_outliers(changes: DataFrame, cutoff: float = 3.5) -> DataFrame:
+    """Each bar's relative move, and whether it lies far out of line for its ticker.
+
+    The score is the distance from the ticker's median move in units of the
+    median distance, scaled to standard deviations of a normal distribution; one
+    wild price hardly shifts either median. A move needs two finite closes above
+    0 in a row. Scores are NULL where half of the moves are the same.
+    """
+    before = F.lag("Close").over(ticker_window())
+    each = Window.partitionBy("Ticker")
+    usable = positive("Close") & positive("_before")
+    moves = changes.withColumn("_before", before).withColumn("move", F.when(usable, F.col("Close") / F.col("_before") - 1))
+    distances = moves.withColumn("_distance", F.abs(F.col("move") - F.median("move").over(each)))
+    spread = F.median("_distance").over(each)
+    scored = distances.withColumn("_spread", spread).withColumn(
+        "score", F.when(F.col("_spread") > 0, DEVIATIONS * F.col("_distance") / F.col("_spread")))
+    return scored.select("Ticker", "Date", "Close", "move", "score", F.coalesce(F.col("score") > cutoff, F.lit(False)).alias("outlier"))

@@ -12,10 +12,38 @@ from tickerlake.operators.bronze import bronze_from
 from tickerlake.operators.worklist import listed_tickers, open_requests, worklist
 from tickerlake.plans.common import start
 from tickerlake.schemas import BRONZE, LISTED_BRONZE_TABLE
-from tickerlake.session import stored
+from tickerlake.session import DEFAULT_RUN_DATE, stored
 from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings, web_pages
-from tickerlake.sources.provider import ArchivedQuotes, fetch_to_landing
+from tickerlake.sources.provider import ArchivedQuotes, LandedAnswers, fetch_to_landing, with_answers
+
+# DuckDB statement of what the entry point returns, defaults.
+INGEST_PRICE_HISTORY_SQL = f"""
+SELECT DISTINCT r.request_id, r.batch_id, r.Ticker, b.Date, b.Open, b.High, b.Low, b.Close, b.Volume, b.Dividends, b.Stock_Splits,
+       coalesce(r.error, CASE WHEN b.Date IS NOT NULL THEN i.error END) AS error
+FROM fetch_requests r
+LEFT JOIN quote_bars b ON b.batch_id = r.batch_id AND b.Ticker = r.Ticker AND r.error IS NULL
+LEFT JOIN quote_info i ON i.batch_id = r.batch_id AND i.Ticker = r.Ticker
+WHERE r.run_date = '{DEFAULT_RUN_DATE}'"""
+
+
+def ingest_price_history(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE, provider=None,
+                         target: str | None = None, **options) -> DataFrame:
+    """Fetch every request of a run and return its bars, or its error, as they landed.
+
+    Answers land in ``target``, by default in a new folder for each call, where
+    the other jobs can read them. Without a ``provider``, requests get the answers that landed for them
+    before. ``options`` go to ``fetch_to_landing``.
+    """
+    landings, root = start(spark, landing_dir, None, "ingest_price_history")
+    run = landings.for_runs([run_date])
+    requests = run.requests if provider else with_answers(run.requests, landings.bars, landings.info)
+    landed = fetch_to_landing(requests, provider or LandedAnswers(), target or wh.table_path(root, f"fetched/{uuid.uuid4().hex}"), **options)
+    asked = landed.where("source = 'requests'").select("request_id", "batch_id", "Ticker", "request_error")
+    failed = landed.where("source = 'info'").select("request_id", "info_error")
+    bars = landed.where("source = 'bars'").select("request_id", *LandedAnswers.BAR).dropDuplicates(["request_id", "Date"])
+    return (asked.join(failed, "request_id", "left").join(bars, "request_id", "left")
+            .select("request_id", "batch_id", "Ticker", *LandedAnswers.BAR, F.coalesce("request_error", "info_error").alias("error")))
 
 
 def listed_fetch_worklist(spark: SparkSession, landing_dir: str) -> DataFrame:

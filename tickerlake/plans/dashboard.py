@@ -60,9 +60,7 @@ FROM caps"""
 
 PRICE_MART_LOCAL_DATES_SQL = f"""WITH {sq.bronze_ctes(sq.run_filter())}
 SELECT Ticker,
-       CAST(timezone(CASE WHEN Ticker LIKE '%.T' THEN 'Asia/Tokyo'
-                          WHEN Ticker LIKE '%.L' THEN 'Europe/London'
-                          ELSE 'America/New_York' END, Date) AS DATE) AS Date,
+       {sq.LOCAL_DAY} AS Date,
        Open, High, Low, Close, Volume
 FROM bronze"""
 

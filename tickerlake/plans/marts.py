@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators import dashboard as dash
 from tickerlake.operators import marts
 from tickerlake.plans.common import start
-from tickerlake.plans.ingest import EmptyRunError, ingest_run
-from tickerlake.plans.silver import read_silver, silver_run
+from tickerlake.plans.ingest import EmptyRunError, backfill_runs, ingest_run
+from tickerlake.plans.silver import read_silver, silver_all_runs, silver_run
 from tickerlake.schemas import (
     BRONZE,
     BRONZE_TABLE,
@@ -20,11 +20,13 @@ from tickerlake.schemas import (
     PRICE_MART_TABLE,
     REJECTS,
     REJECTS_TABLE,
+    SILVER,
+    SILVER_BY_RUN_TABLE,
     SILVER_TABLE,
 )
 from tickerlake.session import DEFAULT_RUN_DATE, prepare, warehouse_root
 from tickerlake.sources import warehouse as wh
-from tickerlake.sources.releases import Release, name_tables, published, read_published, release
+from tickerlake.sources.releases import Release, name_tables, publish_runs, published, read_published, read_run_releases, release
 
 from tickerlake.plans import sqlparts as sq
 
@@ -67,6 +69,14 @@ SELECT Ticker, {MART_DAY}, Close, Volatility_30d, CASE WHEN place <= 5 THEN CAST
        ranked.PE_Ratio, ranked.PB_Ratio, ranked.Market_Cap, CASE WHEN total <> 0 THEN ranked.Market_Cap / total END AS cap_share
 FROM silver JOIN ranked USING (Ticker)"""
 
+PUBLISH_MART_RELEASES_SQL = f"""WITH {sq.bronze_ctes()},
+runs AS (SELECT run_date, count(*) AS row_count, count(DISTINCT Ticker) AS tickers, min(CAST(timezone('UTC', Date) AS DATE)) AS first_date,
+                max(CAST(timezone('UTC', Date) AS DATE)) AS last_date, run_date = max(run_date) OVER () AS is_current
+         FROM bronze GROUP BY run_date)
+SELECT run_date, table_name, row_count, tickers, CASE WHEN dated THEN first_date END AS first_date,
+       CASE WHEN dated THEN last_date END AS last_date, is_current
+FROM runs, (VALUES ('fact_stock_prices', true), ('fact_technical_indicators', true), ('fact_fundamental_metrics', false)) AS t(table_name, dated)"""
+
 
 TICKER_OVERVIEW = """
 SELECT latest.Ticker, latest.last.Date, latest.last.Close,
@@ -176,6 +186,29 @@ def refresh_marts(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_mart_releases(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the marts of every landed run as releases of their own; return what each holds.
+
+    ``sources.releases.read_run_release`` reads a mart of one run, or of the latest.
+    """
+    landings, root = start(spark, landing_dir, warehouse, "publish_mart_releases")
+    backfill_runs(landings, root)
+    silver_all_runs(spark, root)
+    silver = wh.read_runs(spark, root, SILVER_BY_RUN_TABLE, SILVER)
+    derive = {PRICE_MART_TABLE: marts.price_mart, INDICATOR_MART_TABLE: marts.indicator_mart, FUNDAMENTALS_MART_TABLE: marts.fundamentals_mart}
+    publish_runs({name: mart(silver, ["run_date"]) for name, mart in derive.items()}, root)
+
+    def held(name):
+        rows = read_run_releases(spark, root, name)
+        day = F.col("Date") if "Date" in rows.columns else F.lit(None).cast("date")
+        return rows.groupBy("run_date").agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.countDistinct("Ticker").alias("tickers"),
+            F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+
+    found = reduce(DataFrame.unionByName, [held(name) for name in derive])  # three rows a run
+    return found.withColumn("is_current", F.col("run_date") == F.max("run_date").over(Window.partitionBy()))
+
+
 def price_window_lookup(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE,
                         tickers=None, start_date=None, end_date=None,
                         warehouse: str | None = None, refresh: bool | None = None) -> DataFrame:

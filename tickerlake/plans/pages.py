@@ -53,6 +53,11 @@ def rankings_company_tenure(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pg.company_tenure(pg.yearly_rankings(pg.section_rows(_pages(spark, landing_dir))))
 
 
+def rankings_survival(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per page and pair of years, how many companies of the first are still ranked in the second."""
+    return pg.rankings_survival(pg.yearly_rankings(pg.section_rows(_pages(spark, landing_dir))))
+
+
 def write_rankings_csv(lines: DataFrame, path: str) -> None:
     """One CSV file per page under ``path/page_id=<id>/``, lines in order.
 

@@ -1,19 +1,19 @@
-"""Research jobs over all landed runs: adjusted prices, dated fundamentals, returns and replayed trades."""
+"""Research jobs over all landed runs: adjusted prices, dated fundamentals, replayed trades, and indicators of long series."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.functions.columns import nan_to_null
 from tickerlake.operators import history as hist
-from tickerlake.operators.acceptance import RESPONSE_KEY, request_outcomes, run_winners
 from tickerlake.operators.indicators import with_indicators_in_parts
-from tickerlake.operators.performance import crossover_trades, risk_and_return, split_adjusted
+from tickerlake.operators.performance import crossover_trades, split_adjusted
+from tickerlake.operators.ticks import ticks
 from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.common import start
 from tickerlake.plans.history import indicator_history_as_of
 from tickerlake.schemas import FUNDAMENTAL_COLUMNS, INDICATOR_HISTORY_COLUMNS
-from tickerlake.session import DEFAULT_AS_OF, DEFAULT_RUN_DATE, stored
+from tickerlake.session import DEFAULT_AS_OF, DEFAULT_RUN_DATE, prepare, stored
+from tickerlake.sources.landings import events
 
 # DuckDB statements of what the entry points return, defaults.
 POINT_IN_TIME_FUNDAMENTALS_SQL = f"""WITH {sq.history_ctes()},
@@ -46,18 +46,11 @@ SELECT x.Ticker, entry_date, entry_close, exit_date, s.Close AS exit_close,
        CASE WHEN entry_close <> 0 THEN s.Close / entry_close - 1 END AS trade_return
 FROM exits x LEFT JOIN states s ON s.Ticker = x.Ticker AND s.Date = x.exit_date"""
 
-RISK_AND_RETURN_PAST_YEAR_SQL = f"""WITH {sq.outcome_ctes(sq.run_filter())},
-landed AS (SELECT DISTINCT b.Ticker, Date, Close, Dividends, Close > 0 AND isfinite(Close) AS used
-           FROM quote_bars b JOIN winners w ON w.batch_id = b.batch_id AND w.Ticker = b.Ticker),
-prices AS (SELECT Ticker, Date, Close, Close / lag(Close) OVER w - 1 AS step, 1 - Close / max(Close) OVER (w ROWS UNBOUNDED PRECEDING) AS fall
-           FROM landed WHERE used WINDOW w AS (PARTITION BY Ticker ORDER BY Date)),
-found AS (SELECT Ticker, count(*) AS bars, min(Date) AS first_date, max(Date) AS last_date, arg_min(Close, Date) AS first_close,
-                 arg_max(Close, Date) AS last_close, stddev_samp(step) AS return_volatility, max(fall) AS max_drawdown
-          FROM prices GROUP BY Ticker HAVING count(*) >= 2),
-paid AS (SELECT f.Ticker, sum(Dividends) AS dividends FROM found f JOIN landed l ON l.Ticker = f.Ticker AND l.Date > first_date AND l.Date <= last_date GROUP BY ALL)
-SELECT f.Ticker, bars, last_close / first_close - 1 AS price_return, (last_close + coalesce(dividends, 0)) / first_close - 1 AS total_return,
-       return_volatility, max_drawdown
-FROM found f LEFT JOIN paid USING (Ticker)"""
+TICK_INDICATORS_SQL = f"""WITH ticks AS (
+  SELECT event_type AS Ticker, timezone('UTC', ts) AS Date, event_id, max(value) AS Close FROM events
+  WHERE ts IS NOT NULL AND event_type IS NOT NULL AND isfinite(value) GROUP BY ALL)
+SELECT Ticker, Date, event_id, Close, Moving_Avg_5, Moving_Avg_20, Moving_Avg_50, Volatility_30d, {sq.rsi()} AS RSI_14
+FROM ({sq.indicator_select('ticks', order='Date, event_id')})"""
 
 
 def point_in_time_fundamentals(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -77,17 +70,15 @@ def crossover_backtest(spark: SparkSession, landing_dir: str, as_of: str = DEFAU
     return crossover_trades(indicator_history_as_of(spark, landing_dir, as_of))
 
 
-def risk_and_return_past_year(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """A year's return, volatility of returns and worst fall of each ticker of a run."""
-    landings, _ = start(spark, landing_dir)
-    l = landings.for_runs([run_date])
-    winners = run_winners(request_outcomes(l.requests, l.info, l.bars)).select(*RESPONSE_KEY)
-    bars = l.bars.join(winners, RESPONSE_KEY).select("Ticker", "Date", nan_to_null("Close").alias("Close"), "Dividends")
-    return risk_and_return(bars.distinct())
-
-
 def technical_indicators_in_parts(spark: SparkSession, landing_dir: str, part_rows: int = 100) -> DataFrame:
     """The indicator history, with each ticker's rows spread over several tasks."""
     landings, _ = start(spark, landing_dir)
-    bars = stored(hist.consolidate(landings).select("Ticker", "Date", "Close"))
+    bars = hist.consolidate(landings).select("Ticker", "Date", "Close")
     return with_indicators_in_parts(bars, part_rows=part_rows).select(*INDICATOR_HISTORY_COLUMNS)
+
+
+def tick_indicators(spark: SparkSession, landing_dir: str, part_rows: int = 100_000) -> DataFrame:
+    """The five indicators over single trades, where one series can be too long for one task."""
+    prepare(spark)
+    trades = ticks(events(spark, landing_dir))
+    return with_indicators_in_parts(trades, part_rows=part_rows, order=["Date", "event_id"])

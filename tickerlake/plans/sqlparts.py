@@ -78,9 +78,9 @@ def run_filter(run_date: str = DEFAULT_RUN) -> str:
     return f"run_date = '{run_date}'"
 
 
-def indicator_select(src: str, keys: str = "Ticker", close: str = "Close") -> str:
-    """SELECT adding the five indicators to ``src`` (per ``keys`` in Date order)."""
-    w = f"PARTITION BY {keys} ORDER BY Date"
+def indicator_select(src: str, keys: str = "Ticker", close: str = "Close", order: str = "Date") -> str:
+    """SELECT adding the five indicators to ``src`` (per ``keys`` in ``order``)."""
+    w = f"PARTITION BY {keys} ORDER BY {order}"
     return f"""
 SELECT *,
   CASE WHEN avg_loss = 0 THEN avg_gain ELSE avg_gain / avg_loss END AS RS
@@ -102,6 +102,10 @@ FROM (
       FROM {src})))"""
 
 
+LOCAL_DAY = """CAST(timezone(CASE WHEN Ticker LIKE '%.T' THEN 'Asia/Tokyo' WHEN Ticker LIKE '%.L' THEN 'Europe/London'
+                                  ELSE 'America/New_York' END, Date) AS DATE)"""
+
+
 def rsi(rs: str = "RS") -> str:
     return f"100.0 - 100.0 / (1.0 + {rs})"
 

@@ -59,6 +59,14 @@ def watchlists(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_landing(spark, landing_dir, "watchlists")
 
 
+def events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Timed events; times without a zone are UTC, as sessions are."""
+    path = landing_path(landing_dir, "events")
+    rows = spark.read.parquet(path)
+    check_columns(rows.columns, ["event_id", "ts", "event_type", "value"], path)
+    return rows.select("event_id", F.col("ts").cast("timestamp").alias("ts"), "event_type", "value")
+
+
 class Landings:
     """The three provider landings a market-data job reads, filtered lazily."""
 

@@ -8,10 +8,11 @@ Close, Volume`` plus optional ``Dividends`` and ``Stock Splits``) and
 * the history call raising is a failed request (its error text is kept);
 * an empty history lands nothing else;
 * otherwise the bars land, then the fundamentals call: its payload lands as
-  JSON, or its error text if it raised (which later rejects the prices too).
+  JSON, or its error text if it raised (which later rejects the prices too);
+  no payload at all lands nothing, which rejects them as well.
 
 Requests are spread over ``tasks`` partitions and each task runs
-``threads`` calls at a time, so total concurrency is ``tasks * threads``.
+``threads`` calls at a time, so up to ``tasks * threads`` calls run at once.
 Provider calls are side effects whose answers change over time, and Spark
 may rerun a task, so the responses are written to the landing tables right
 away and every downstream job reads those tables, never the provider.
@@ -28,12 +29,15 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import dataset
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickerlake.schemas import FETCH_REQUESTS, QUOTE_BARS
+from tickerlake.operators.acceptance import RESPONSE_KEY
+from tickerlake.schemas import FETCH_REQUESTS, PRICE_COLUMNS, QUOTE_BARS
 from tickerlake.session import prepare
 from tickerlake.streaming.landings import ENVELOPE
 
@@ -76,6 +80,54 @@ class ArchivedQuotes:
         return json.loads(payloads["info"].iloc[-1])
 
 
+class LandedError(Exception):
+    """A failure that landed before and lands again with the same text."""
+
+    def __str__(self) -> str:
+        return self.args[0]
+
+
+class LandedAnswers:
+    """Gives each request the answer that landed for it, instead of calling a live service.
+
+    The answers travel with the requests: pass requests from ``with_answers``.
+    """
+
+    BAR = ["Date", *PRICE_COLUMNS, "Volume", "Dividends", "Stock_Splits"]
+
+    def __init__(self, request: dict | None = None) -> None:
+        self.request = request
+
+    def for_request(self, request: dict) -> LandedAnswers:
+        return LandedAnswers(request)
+
+    def history(self, ticker: str, period: str) -> pd.DataFrame:
+        if self.request["landed_error"] is not None:
+            raise LandedError(self.request["landed_error"])
+        # Objects keep NULL and NaN apart, and volumes whole.
+        bars = self.request["landed_bars"] or []
+        days = pd.DatetimeIndex([bar["Date"] for bar in bars])
+        return pd.DataFrame(bars, index=days, columns=self.BAR[1:], dtype=object).rename(columns={"Stock_Splits": "Stock Splits"})
+
+    def info(self, ticker: str) -> str | None:
+        if self.request["landed_info_error"] is not None:
+            raise LandedError(self.request["landed_info_error"])
+        return self.request["landed_info"]
+
+
+def with_answers(requests: DataFrame, bars: DataFrame, info: DataFrame) -> DataFrame:
+    """Requests with what landed for their batch and ticker, for ``LandedAnswers``.
+
+    One row holds the bars of one response, each day once.
+    """
+    days = bars.dropDuplicates([*RESPONSE_KEY, "Date"])
+    answers = days.groupBy(*RESPONSE_KEY).agg(F.sort_array(F.collect_list(F.struct(*LandedAnswers.BAR))).alias("landed_bars"))
+    payload = F.when(F.col("error").isNull(), F.coalesce("info", F.lit("null")))  # an empty payload is still an answer
+    payloads = info.groupBy(*RESPONSE_KEY).agg(F.max(payload).alias("landed_info"), F.max("error").alias("landed_info_error"))
+    return (requests.withColumn("landed_error", F.col("error"))
+            .join(answers, RESPONSE_KEY, "left").join(payloads, RESPONSE_KEY, "left"))
+
+
 def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -89,15 +141,20 @@ def _num(v):
         return None
 
 
+def _error_text(exc: Exception) -> str:
+    return str(exc) if isinstance(exc, LandedError) else f"{type(exc).__name__}: {exc}"
+
+
 def fetch_one(provider, request: dict) -> list[dict]:
-    """Envelope rows (bars, payload, request) for one request."""
-    base = {"batch_id": request["batch_id"], "Ticker": request["Ticker"], "run_date": request["run_date"]}
-    req = {**base, "source": "requests", "request_id": request["request_id"],
-           "requested_at": request["requested_at"], "period": request["period"], "request_error": None}
+    """Envelope rows (bars, payload, request) for one request, each with its ``request_id``."""
+    base = {name: request[name] for name in ("request_id", "batch_id", "Ticker", "run_date")}
+    req = {**base, "source": "requests", "requested_at": request["requested_at"], "period": request["period"], "request_error": None}
+    if hasattr(provider, "for_request"):
+        provider = provider.for_request(request)
     try:
         history = provider.history(request["Ticker"], request["period"])
     except Exception as exc:  # the provider's failure is data: it lands as the request's error
-        return [{**req, "request_error": f"{type(exc).__name__}: {exc}"}]
+        return [{**req, "request_error": _error_text(exc)}]
     rows = [req]
     if history is None or len(history) == 0:
         return rows
@@ -117,47 +174,34 @@ def fetch_one(provider, request: dict) -> list[dict]:
     payload = {**base, "source": "info", "info": None, "info_error": None}
     try:
         info = provider.info(request["Ticker"])
-        payload["info"] = json.dumps(info, allow_nan=True, default=str)
+        if info is None:
+            return rows
+        payload["info"] = info if isinstance(info, str) else json.dumps(info, allow_nan=True, default=str)
     except Exception as exc:  # a failed fundamentals call lands as the payload's error
-        payload["info_error"] = f"{type(exc).__name__}: {exc}"
+        payload["info_error"] = _error_text(exc)
     payload["info_fetched_at"] = _now()
     rows.append(payload)
     return rows
 
 
-def _typed(rows: list[dict], fields: list[tuple[str, str]]) -> pd.DataFrame:
-    """Envelope rows as a frame with one pandas dtype per declared column."""
-    frame = pd.DataFrame(rows).reindex(columns=[name for name, _ in fields])
-    for name, kind in fields:
-        if kind == "timestamp":
-            frame[name] = pd.to_datetime(frame[name])
-        elif kind == "double":
-            frame[name] = frame[name].astype("float64")
-        elif kind == "bigint":
-            frame[name] = frame[name].astype("Int64")
-        else:
-            frame[name] = frame[name].astype("object").where(frame[name].notna(), None)
-    return frame
-
-
 def _fetch_partition(provider, threads: int):
-    fields = [(f.name, f.dataType.simpleString()) for f in ENVELOPE.fields]
+    schema = to_arrow_schema(ENVELOPE)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
-                requests = batch.to_dict("records")
-                out = [row for rows in pool.map(lambda r: fetch_one(provider, r), requests) for row in rows]
-                if out:
-                    yield _typed(out, fields)
+                for rows in pool.map(lambda request: fetch_one(provider, request), batch.to_pylist()):
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
     return run
 
 
 def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int = 10,
-                     threads: int = 10) -> None:
-    """Fetch every request through ``provider`` and land the three tables.
+                     threads: int = 1) -> DataFrame:
+    """Fetch every request through ``provider``, land the three tables and return this fetch's responses.
 
-    ``requests`` has the ``fetch_requests`` columns except ``error``. The
+    ``requests`` has the ``fetch_requests`` columns except ``error``; others go
+    to a provider that has ``for_request``, which returns the provider of one
+    request. The
     responses are written once, as one envelope table in a folder of this
     fetch under ``<landing_dir>/_fetched`` (each provider call happens in exactly
     one committed task attempt), and then split into ``quote_bars.parquet``,
@@ -167,8 +211,7 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     spark = requests.sparkSession
     prepare(spark)
     root = landing_dir.rstrip("/")
-    todo = requests.select(*[c for c in FETCH_REQUESTS.fieldNames() if c != "error"])
-    fetched = todo.repartition(tasks).mapInPandas(_fetch_partition(provider, threads), ENVELOPE)
+    fetched = requests.drop("error").repartition(tasks).mapInArrow(_fetch_partition(provider, threads), ENVELOPE)
     responses = f"{root}/_fetched/{uuid.uuid4().hex}"  # fetches may run side by side
     fetched.write.partitionBy("source").parquet(responses)
     landed = spark.read.schema(ENVELOPE).parquet(responses)
@@ -184,3 +227,4 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     for name, table in tables.items():
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("run_date", "batch_id").parquet(f"{root}/{name}.parquet"))
+    return landed

@@ -7,21 +7,28 @@ everything as it was, and the next one writes the same folders again.
 
 One job at a time may publish to a warehouse. A reader that is still busy when
 the second release after its own is written can lose its files.
+
+``publish_runs`` keeps a release of every run beside the current tables, in the
+same way: each run has two folders in each table, and one new file switches all
+runs that a job publishes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.schemas import PUBLISHED
+from tickerlake.session import stored
 from tickerlake.sources import warehouse as wh
 
 RELEASES_TABLE = "releases"
+RUN_RELEASES_TABLE = "run_releases"
 FOLDERS = ("a", "b")
 
 
@@ -98,3 +105,50 @@ def name_tables(spark: SparkSession, root: str, database: str | None = None) ->
         else:
             wh.read_table(spark, root, folder, PUBLISHED[table]).createOrReplaceTempView(table)
     return sorted(found)
+
+
+def run_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Each published run with its last release number and the folder that holds it."""
+    schema = "release long, run_date string, folder string"
+    try:
+        log = spark.read.schema(schema).parquet(wh.table_path(root, RUN_RELEASES_TABLE))
+    except AnalysisException:
+        log = spark.createDataFrame([], schema)
+    return log.groupBy("run_date").agg(F.max(F.struct("release", "folder")).alias("last")).select("run_date", "last.*")
+
+
+def publish_runs(tables: dict[str, DataFrame], root: str) -> None:
+    """Publish the runs in ``tables``, frames with a ``run_date``, as one release for each run.
+
+    Only runs with rows are published, and those of other runs stay. Rows are
+    sorted by day and ticker, so that reads of a few skip most of a run's files.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    runs = reduce(DataFrame.unionByName, [rows.select("run_date") for rows in tables.values()]).distinct()
+    other = F.when(F.col("folder") == FOLDERS[0], FOLDERS[1]).otherwise(FOLDERS[0])
+    new = stored(runs.join(run_releases(spark, root), "run_date", "left")
+                 .select((F.coalesce("release", F.lit(0)) + 1).alias("release"), "run_date", other.alias("folder")))
+    for name, rows in tables.items():
+        order = ["folder", "run_date", *[key for key in ("Date", "Ticker") if key in rows.columns]]
+        (rows.join(new.select("run_date", "folder"), "run_date").repartitionByRange(*order).sortWithinPartitions(*order)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("folder", "run_date").parquet(wh.table_path(root, f"{name}_{RUN_RELEASES_TABLE}")))
+    new.coalesce(1).write.mode("append").parquet(wh.table_path(root, RUN_RELEASES_TABLE))
+
+
+def read_run_releases(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table's rows in the current releases of all runs, with their ``run_date``."""
+    columns = wh.with_run_date(PUBLISHED[table])
+    rows = spark.read.schema(columns.add("folder", "string")).parquet(wh.table_path(root, f"{table}_{RUN_RELEASES_TABLE}"))
+    return rows.join(run_releases(spark, root), ["run_date", "folder"], "left_semi").select(*PUBLISHED[table].fieldNames(), "run_date")
+
+
+def read_run_release(spark: SparkSession, root: str, table: str, run_date: str | None = None) -> DataFrame:
+    """A table as one run published it: the run named, else the latest."""
+    found = run_releases(spark, root)
+    if run_date:
+        found = found.where(F.col("run_date") == run_date)
+    run = found.orderBy(F.desc("run_date")).first()
+    if run is None:
+        raise NotPublishedError(f"no release of {run_date or 'any run'} in {root}")
+    return wh.read_table(spark, root, f"{table}_{RUN_RELEASES_TABLE}/folder={run.folder}/run_date={run.run_date}", PUBLISHED[table])
