@@ -42,6 +42,8 @@ NEARBY = {
 }
 GAIN = 0.3
 REACH = 50
+#: Matches that are placed and scored together.
+PART = 256
 #: A text without a match of this has no span of the kind; checking it is cheap.
 HINTS = {"email": "@", "phone": "+"}
 
@@ -71,6 +73,26 @@ def _valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
+def _parts(text: Column, pairs: Column, passed) -> Column:
+    """Runs of ``PART`` gaps and matches, each with its place and the text around it.
+
+    What is looked up for each match then never passes the whole text again.
+    """
+    def part(every: Column, seen: Column, number: Column) -> Column:
+        own = F.slice(every, number * PART + 1, F.lit(PART))
+        end = F.aggregate(own, seen["end"], lambda place, pair: place + F.length(pair["gap"]) + passed(pair["match"]))
+        first = F.greatest(seen["end"] - REACH, F.lit(0))
+        around = F.substr(text, first + 1, end - first + 2 * REACH)  # a match can end after its part
+        return F.struct(end.alias("end"), F.array_append(seen["parts"], F.struct(
+            seen["end"].alias("start"), first.alias("first"), around.alias("around"), own.alias("pairs"))).alias("parts"))
+
+    none = F.array().cast("array<struct<start:int,first:int,around:string,pairs:array<struct<match:string,gap:string>>>>")
+    # An array of one array, so that the patterns are matched once and not for each part.
+    return F.transform(F.array(pairs), lambda every: F.aggregate(
+        F.sequence(F.lit(0), F.floor(F.size(every) / PART).cast("int")), F.struct(F.lit(0).alias("end"), none.alias("parts")),
+        lambda seen, number: part(every, seen, number), lambda seen: seen["parts"]))[0]
+
+
 def spans_of(kind: str, text: Column) -> Column:
     """The valid matches of one kind as structs of kind, start, end and score, in text order.
 
@@ -86,16 +108,19 @@ def spans_of(kind: str, text: Column) -> Column:
         F.concat(seen["found"], F.when(_valid(kind, pair["match"]), F.array(F.struct(
             (seen["end"] + F.length(pair["gap"])).alias("start"), pair["match"].alias("match")))).otherwise(none)).alias("found"))
     pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("found")), place, lambda seen: seen["found"])
 
-    def scored(span: Column) -> Column:
+    def scored(span: Column, part: Column) -> Column:
         end = span["start"] + F.length(span["match"])
-        before = F.substr(text, F.greatest(span["start"] - REACH, F.lit(0)) + 1, F.least(span["start"], F.lit(REACH)))
-        near = F.lower(F.concat_ws(" ", before, F.substr(text, end + 1, F.lit(REACH))))
+        before = F.substr(part["around"], F.greatest(span["start"] - REACH, F.lit(0)) - part["first"] + 1, F.least(span["start"], F.lit(REACH)))
+        near = F.lower(F.concat_ws(" ", before, F.substr(part["around"], end - part["first"] + 1, F.lit(REACH))))
         score = F.lit(SCORES[kind]) + F.when(near.rlike(NEARBY[kind]), GAIN).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
 
-    spans = F.transform(found, scored)
+    def found(part: Column) -> Column:
+        spans = F.aggregate(part["pairs"], F.struct(part["start"].alias("end"), none.alias("found")), place, lambda seen: seen["found"])
+        return F.transform(spans, lambda span: scored(span, part))
+
+    spans = F.flatten(F.transform(_parts(text, pairs, passed), found))
     hint = text.contains(HINTS[kind]) if kind in HINTS else text.rlike("[0-9]")
     return F.when(hint, spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
 
