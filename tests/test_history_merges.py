@@ -14,31 +14,51 @@ from tickerlake.plans import history
 from tickerlake.sources.landings import Landings
 
 
-def test_a_bucket_lost_between_staging_and_writing_is_restored(spark, warehouse):
-    landed = Landings.read(spark, landing("sf0.001"))
-    candidates = hist.history_candidates(landed)
+def _halves(candidates):
     middle = candidates.agg(F.percentile_approx(F.unix_timestamp(hist.ARRIVAL), 0.6)).first()[0]
-    early, late = (candidates.where(when) for when in (F.unix_timestamp(hist.ARRIVAL) <= middle, F.unix_timestamp(hist.ARRIVAL) > middle))
+    return [candidates.where(when) for when in (F.unix_timestamp(hist.ARRIVAL) <= middle, F.unix_timestamp(hist.ARRIVAL) > middle)]
+
+
+def _files(root, table=history.HISTORY_TABLE):
+    return {file: os.stat(file).st_mtime_ns for file in glob.glob(f"{root}/{table}/*/*/*.parquet")}
+
+
+def test_a_part_lost_between_staging_and_writing_is_restored(spark, warehouse):
+    landed = Landings.read(spark, landing("sf0.001"))
+    early, late = _halves(hist.history_candidates(landed))
     whole, stopped = f"{warehouse}/whole", f"{warehouse}/stopped"
     history.merge_into_history(spark, whole, early)
-    before = history.read_history(spark, whole)
-    largest = before.groupBy(history.BUCKET).count().orderBy(F.desc("count")).first()[0]
-    history.write_buckets(before.where(F.col(history.BUCKET) != largest), stopped, history.HISTORY_TABLE)
-    merged = hist.latest_bars(before.drop(history.BUCKET).unionByName(hist.latest_bars(late)))
-    history.stage_merge(spark, stopped, merged.withColumn(history.BUCKET, history.ticker_bucket()))
+    merged = history.merged_parts(spark, whole, late, [tuple(row) for row in history.with_parts(late).select(*history.PARTS).distinct().collect()])
+    lost = merged.where(~F.col(history.KNOWN)).select(*history.PARTS).first()
+    left = history.read_history(spark, whole).where((F.col(history.BUCKET) != lost[0]) | (F.col(history.YEAR) != lost[1]))
+    history.write_parts(left, stopped, history.HISTORY_TABLE)
+    history.stage_merge(spark, stopped, merged)
     history.merge_into_history(spark, stopped, late)  # the replay
     assert sorted_rows(hist.history_view(history.read_history(spark, stopped))) == sorted_rows(hist.history_view(hist.consolidate(landed)))
 
 
-def test_merges_leave_no_copies_and_rewrite_only_touched_buckets(spark, warehouse):
+def test_merges_leave_no_copies_and_rewrite_only_changed_parts(spark, warehouse):
     landed = Landings.read(spark, landing("sf0.001"))
     candidates = hist.history_candidates(landed)
     history.merge_into_history(spark, warehouse, candidates)
-    files = lambda: {file: os.path.getmtime(file) for file in glob.glob(f"{warehouse}/{history.HISTORY_TABLE}/*/*.parquet")}
-    before = files()
+    before = _files(warehouse)
+    assert history.merge_into_history(spark, warehouse, candidates) and _files(warehouse) == before  # nothing new
     ticker = candidates.select("Ticker").first()[0]
-    touched = history.merge_into_history(spark, warehouse, candidates.where(F.col("Ticker") == ticker))
-    assert len(touched) == 1
-    kept = {file: when for file, when in before.items() if f"{history.BUCKET}={touched[0]}/" not in file}
-    assert kept and kept.items() <= files().items() and len(kept) < len(before)
+    newer = candidates.where((F.col("Ticker") == ticker) & (F.year("Date") == 2026)).withColumn(hist.ARRIVAL, F.lit("2027-01-01").cast("timestamp"))
+    touched = history.merge_into_history(spark, warehouse, newer)
+    assert list(touched.values()) == [2026]
+    changed = f"{history.BUCKET}={list(touched)[0]}/{history.YEAR}=2026/"
+    kept = {file: when for file, when in before.items() if changed not in file}
+    after = _files(warehouse)
+    assert len(kept) < len(before) and kept == {file: when for file, when in after.items() if changed not in file}
     assert glob.glob(f"{warehouse}/{history.HISTORY_TABLE}_merges/*") == []
+
+
+def test_indicators_are_rewritten_from_the_first_change_on(spark, warehouse):
+    early, late = _halves(hist.history_candidates(Landings.read(spark, landing("sf0.001"))))
+    history.refresh_indicators(spark, warehouse, history.merge_into_history(spark, warehouse, early))
+    before = _files(warehouse, history.INDICATOR_HISTORY_TABLE)
+    history.refresh_indicators(spark, warehouse, history.merge_into_history(spark, warehouse, late.where(F.year("Date") == 2026)))
+    after = _files(warehouse, history.INDICATOR_HISTORY_TABLE)
+    assert {f: t for f, t in before.items() if "=2025/" in f} == {f: t for f, t in after.items() if "=2025/" in f} != {}
+    assert sorted_rows(history.read_indicator_history(spark, warehouse)) == sorted_rows(hist.indicator_history(history.read_history(spark, warehouse)))

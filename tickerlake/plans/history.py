@@ -1,18 +1,22 @@
 """History jobs: the persistent, upserted daily price history and its readers.
 
-The history table lives at ``<warehouse>/price_history``, partitioned by a
-hash bucket of the ticker. An upsert reads only the buckets its incoming bars
-touch, merges them with the incoming bars by the latest-arrival rule, stores
-the merge in the checkpoint folder to cut the lineage (the job overwrites the
-files it read) and replaces just those buckets. Nothing is ever deleted, and
-merging the same landings again leaves the table unchanged.
+The history table lives at ``<warehouse>/price_history``, in parts: a hash
+bucket of the ticker and a calendar year. An upsert reads only the parts its
+incoming bars lie in, merges them by the latest-arrival rule, stores the merge
+beside the table (the job overwrites the files it read) and replaces just the
+parts in which a bar changed. A daily refetch of the trailing year thus costs
+two years however long the history is. Nothing is ever deleted, and merging
+the same landings again writes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,51 +70,79 @@ SELECT * FROM ind QUALIFY row_number() OVER (PARTITION BY Ticker ORDER BY Date D
 
 HISTORY_BUCKETS = 32
 BUCKET = "ticker_bucket"
+YEAR = "bar_year"
+PARTS = [BUCKET, YEAR]
+# Marks a merged bar that was in the history before.
+KNOWN = "known"
 PENDING_MERGE = "price_history_pending_merge"
 HISTORY_STORED = T.StructType(list(HISTORY.fields) + [
     T.StructField(hist.ARRIVAL, T.TimestampType(), True),
     T.StructField(BUCKET, T.IntegerType(), True),
+    T.StructField(YEAR, T.IntegerType(), True),
 ])
+MERGED = T.StructType(list(HISTORY_STORED.fields) + [T.StructField(KNOWN, T.BooleanType(), True)])
 INDICATOR_HISTORY_STORED = T.StructType(
     [T.StructField("Ticker", T.StringType()), T.StructField("Date", T.TimestampType()),
      T.StructField("Close", T.DoubleType())]
     + [T.StructField(c, T.DoubleType()) for c in INDICATOR_COLUMNS]
-    + [T.StructField(BUCKET, T.IntegerType())])
+    + [T.StructField(c, T.IntegerType()) for c in PARTS])
 
 
-def ticker_bucket(ticker="Ticker"):
-    return F.pmod(F.xxhash64(ticker), F.lit(HISTORY_BUCKETS)).cast("int")
+def with_parts(bars: DataFrame) -> DataFrame:
+    """``bars`` with the part of the history that each lies in; bars without a date are of year 0."""
+    return bars.withColumns({BUCKET: F.pmod(F.xxhash64("Ticker"), F.lit(HISTORY_BUCKETS)).cast("int"),
+                             YEAR: F.coalesce(F.year("Date"), F.lit(0))})
+
+
+def _in_parts(parts: Iterable[tuple[int, int]]) -> Column:
+    """Whether a row lies in one of the parts; over stored tables a choice of folders."""
+    buckets: dict[int, list[int]] = {}
+    for bucket, year in parts:
+        buckets.setdefault(year, []).append(bucket)
+    return reduce(or_, [(F.col(YEAR) == year) & F.col(BUCKET).isin(found) for year, found in buckets.items()])
+
+
+def _parts_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The parts that rows lie in: at most ``HISTORY_BUCKETS`` for each year."""
+    return [(row[BUCKET], row[YEAR]) for row in rows.select(*PARTS).distinct().collect()]
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The stored history, including its merge column and bucket."""
+    """The stored history, including its merge column and parts."""
     return wh.read_table(spark, root, HISTORY_TABLE, HISTORY_STORED)
 
 
-def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame) -> list[int]:
+def merged_parts(spark: SparkSession, root: str, candidates: DataFrame, parts: list[tuple[int, int]]) -> DataFrame:
+    """Whole parts of the history after an upsert of ``candidates``.
+
+    Where a candidate equals the stored bar, the stored one counts as the winner (``KNOWN``).
+    """
+    rows = candidates.withColumn(KNOWN, F.lit(False))
+    if wh.table_exists(spark, root, HISTORY_TABLE):
+        existing = read_history(spark, root).where(_in_parts(parts)).drop(*PARTS)
+        rows = rows.unionByName(existing.withColumn(KNOWN, F.lit(True)))
+    return with_parts(hist.latest_bars(rows, (KNOWN,)))
+
+
+def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame) -> dict[int, int]:
     """Upsert candidate bars (history columns plus ``fetched_at``) into the history.
 
-    Replacing a bucket removes its old files before the new ones are in place.
-    So the merged buckets are stored beside the history first and named as
+    Replacing a part removes its old files before the new ones are in place.
+    So the merged parts are stored beside the history first and named as
     pending until they are in place; after a stop, the next merge puts them in
     place before anything else. A merge that is in place is deleted by the call
-    that stored it. Returns the ticker buckets that were rewritten.
+    that stored it. Returns the first year with candidates for each ticker
+    bucket that has any, whether or not they changed a bar: a job that was
+    stopped after the merge finds the same when it repeats it.
     """
     finish_merge(spark, root)
-    incoming = hist.latest_bars(candidates).withColumn(BUCKET, ticker_bucket())
-    # At most HISTORY_BUCKETS distinct ids reach Spark's driver: a fixed bound.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return touched
-    merged = incoming
-    if wh.table_exists(spark, root, HISTORY_TABLE):
-        existing = read_history(spark, root).where(F.col(BUCKET).isin(touched))
-        union = existing.drop(BUCKET).unionByName(incoming.drop(BUCKET))
-        merged = hist.latest_bars(union).withColumn(BUCKET, ticker_bucket())
-    staged = stage_merge(spark, root, merged)
+    parts = _parts_of(with_parts(candidates))
+    if not parts:
+        return {}
+    staged = stage_merge(spark, root, merged_parts(spark, root, candidates, parts))
     finish_merge(spark, root)
     wh.delete_table(spark, root, staged)
-    return touched
+    return {bucket: min(year for other, year in parts if other == bucket) for bucket, _ in parts}
 
 
 def _name_pending(spark: SparkSession, root: str, name: str) -> None:
@@ -119,42 +151,45 @@ def _name_pending(spark: SparkSession, root: str, name: str) -> None:
 
 
 def stage_merge(spark: SparkSession, root: str, merged: DataFrame) -> str:
-    """Store whole merged buckets beside the history and name them as pending; returns their new table."""
+    """Store whole merged parts beside the history and name them as pending; returns their new table."""
     name = f"{HISTORY_TABLE}_merges/{uuid.uuid4().hex}"
-    merged.select(*HISTORY_STORED.fieldNames()).write.parquet(wh.table_path(root, name))
+    merged.select(*MERGED.fieldNames()).write.parquet(wh.table_path(root, name))
     _name_pending(spark, root, name)
     return name
 
 
 def finish_merge(spark: SparkSession, root: str) -> None:
-    """Put the pending merge's buckets in place, if there is one; repeating it changes nothing."""
+    """Put the changed parts of the pending merge in place, if there is one; repeating it changes nothing."""
     if not wh.table_exists(spark, root, PENDING_MERGE):
         return
     name = spark.read.schema("name string").parquet(wh.table_path(root, PENDING_MERGE)).first()
     if name and name[0]:
-        write_buckets(wh.read_table(spark, root, name[0], HISTORY_STORED), root, HISTORY_TABLE)
+        merged = wh.read_table(spark, root, name[0], MERGED)
+        changed = _parts_of(merged.where(~F.col(KNOWN)))
+        if changed:
+            write_parts(merged.where(_in_parts(changed)).drop(KNOWN), root, HISTORY_TABLE)
         _name_pending(spark, root, "")
 
 
-def write_buckets(df: DataFrame, root: str, table: str) -> None:
-    """Replace the ticker buckets present in ``df``; other buckets stay untouched."""
-    keys = [BUCKET, "Ticker", "Date"]
+def write_parts(df: DataFrame, root: str, table: str) -> None:
+    """Replace the parts present in ``df``; other parts stay untouched."""
+    keys = [*PARTS, "Ticker", "Date"]
     (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET).parquet(wh.table_path(root, table)))
+       .partitionBy(*PARTS).parquet(wh.table_path(root, table)))
 
 
-def refresh_indicators(spark: SparkSession, root: str, touched: list[int]) -> None:
-    """Recompute the indicator history of every ticker in the given buckets.
+def refresh_indicators(spark: SparkSession, root: str, touched: dict[int, int]) -> None:
+    """Bring the indicator history up to date from the given year on, for each ticker bucket given.
 
     A revised or late bar changes its own row and every later row of its
-    ticker (the expanding RSI reaches back to the first bar), so each touched
-    ticker is recomputed whole from the stored history; other buckets are
-    not read or written.
+    ticker (the expanding RSI reaches back to the first bar), so touched
+    buckets are computed from their whole stored history, but years before the
+    first change are not written. Other buckets are not read or written.
     """
-    history = read_history(spark, root).where(F.col(BUCKET).isin(touched))
-    indicators = hist.indicator_history(history).withColumn(BUCKET, ticker_bucket())
-    write_buckets(indicators, root, INDICATOR_HISTORY_TABLE)
+    history = read_history(spark, root).where(F.col(BUCKET).isin(list(touched)))
+    changed = reduce(or_, [(F.col(BUCKET) == bucket) & (F.col(YEAR) >= year) for bucket, year in touched.items()])
+    write_parts(with_parts(hist.indicator_history(history)).where(changed), root, INDICATOR_HISTORY_TABLE)
 
 
 def read_indicator_history(spark: SparkSession, root: str) -> DataFrame:

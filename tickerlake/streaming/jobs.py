@@ -4,10 +4,10 @@ Each job reads the landings as one stream (``landings.landing_stream``) and
 handles a micro-batch in ``foreachBatch``:
 
 1. stage the micro-batch (idempotent per micro-batch id);
-2. recompute what the touched runs determine, from the staged rows, with the
-   same operators as the batch jobs;
+2. recompute from the staged rows, with the same operators as the batch jobs,
+   what it can change: its runs for bronze, its responses for the history;
 3. replace only the affected partitions: bronze run folders and their
-   rejects, or the touched ticker buckets of the history and indicators.
+   rejects, or the changed parts of the history and indicators.
 
 Progress lives in the query's checkpoint folder beside the tables it
 maintains, so a restarted query resumes at the first uncommitted micro-batch
@@ -38,12 +38,16 @@ from tickerlake.schemas import (
     BRONZE_TABLE,
     HISTORY,
     HISTORY_TABLE,
+    INDICATOR_HISTORY_COLUMNS,
     INDICATOR_HISTORY_TABLE,
     REJECTS_TABLE,
 )
 from tickerlake.session import prepare, warehouse_root
 from tickerlake.sources import warehouse as wh
-from tickerlake.streaming.landings import batch_runs, landing_stream, stage, staged_landings
+from tickerlake.streaming.landings import batch_runs, landing_stream, stage, staged_landings, touched_landings
+
+#: Most new files of each landed table in a micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_TRIGGER = 1000
 
 
 def _checkpoint(root: str, name: str) -> str:
@@ -109,14 +113,14 @@ def history_batch(root: str, staging: str, with_indicators: bool):
             stage(batch, staging, epoch)
         finally:
             batch.unpersist()
-        touched = merge_into_history(spark, root, history_candidates(staged_landings(spark, staging, runs)))
+        touched = merge_into_history(spark, root, history_candidates(touched_landings(spark, staging, runs, epoch)))
         if with_indicators and touched:
             refresh_indicators(spark, root, touched)
     return handle
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, name: str, handler, *,
-          checkpoint: str | None = None, max_files: int | None = None,
+          checkpoint: str | None = None, max_files: int | None = FILES_PER_TRIGGER,
           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Start a landing stream with ``handler``; drain what is landed or run continuously."""
     writer = (landing_stream(spark, landing_dir, max_files).writeStream
@@ -162,5 +166,5 @@ def stream_indicator_refresh(spark: SparkSession, landing_dir: str, warehouse: s
     root = _drain(spark, landing_dir, warehouse, "stream_indicator_refresh",
                   lambda r, s: history_batch(r, s, with_indicators=True), **opts)
     if not wh.table_exists(spark, root, INDICATOR_HISTORY_TABLE):
-        return spark.createDataFrame([], INDICATOR_HISTORY_STORED).drop("ticker_bucket")
+        return spark.createDataFrame([], INDICATOR_HISTORY_STORED).select(*INDICATOR_HISTORY_COLUMNS)
     return read_indicator_history(spark, root)

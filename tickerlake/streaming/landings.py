@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.operators.acceptance import RESPONSE_KEY
 from tickerlake.schemas import FETCH_REQUESTS, QUOTE_BARS, QUOTE_INFO
 from tickerlake.sources.landings import Landings
 
@@ -83,6 +84,18 @@ def staged_landings(spark: SparkSession, staging: str, runs: list[str]) -> Landi
     return Landings(bars, info, requests)
 
 
+def touched_landings(spark: SparkSession, staging: str, runs: list[str], epoch: int) -> Landings:
+    """As ``staged_landings``, with only the requests whose answer a staged micro-batch adds to.
+
+    Whether a response is accepted depends on its own rows alone, so no other
+    response can change with the micro-batch.
+    """
+    found = staged_landings(spark, staging, runs)
+    added = spark.read.schema(STAGED).parquet(staging).where(F.col("run_date").isin(runs) & (F.col("epoch") == epoch))
+    requests = found.requests.join(added.select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_semi")
+    return Landings(found.bars, found.info, requests)
+
+
 def batch_runs(batch: DataFrame) -> list[str]:
     """The run dates a micro-batch touches (a handful: runs are daily)."""
     return sorted(r[0] for r in batch.select("run_date").distinct().collect() if r[0] is not None)
