@@ -105,3 +105,12 @@ def test_token_files_are_read_by_their_index(spark, warehouse):
     damaged.write.parquet(f"{warehouse}/damaged")
     with pytest.raises(Exception, match="has no ids for key"):
         read_token_files(spark, f"{warehouse}/damaged").collect()
+
+
+def test_looking_up_a_key_reads_its_block_alone(spark, warehouse):
+    docs = spark.range(0, 20_000, 2).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("text of"), "id").alias("text"))
+    write_token_files(docs, f"{warehouse}/ids", vocabulary("byte_bpe_50k.json"), end_id=0, block_tokens=500)
+    found = look_up(spark, f"{warehouse}/ids", [7000, 7001])
+    assert [row.key for row in found.collect()] == [7000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1 and spark.read.parquet(f"{warehouse}/ids").count() > 90

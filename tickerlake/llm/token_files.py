@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.tokens import SPACED_WORDS, Encoder
 
-#: A block's place in the order of keys, its smallest and largest key, its number of ids, the
-#: raw ids (16 bits each if the vocabulary allows, else 32), its keys and first ids in order,
-#: and the hash index: bits of each level, their numbers, and per hash value a row and fingerprint.
-SCHEMA = ("part int, block int, first_key long, last_key long, tokens long, width int, ids binary, keys binary, "
-          "starts binary, bits binary, level_sizes array<long>, rows binary, fingerprints binary")
+#: A block's place in the order of keys, its smallest and largest key, the ids of its part before it,
+#: its number of ids, the raw ids (16 bits each if the vocabulary allows, else 32), its keys and first
+#: ids in order, and the hash index: the size of each level, their bits in words of 64, how many bits
+#: are set before each word, and per hash value a row and fingerprint.
+SCHEMA = ("part int, block int, first_key long, last_key long, before long, tokens long, width int, ids binary, keys binary, "
+          "starts binary, level_sizes array<long>, bits binary, ranks binary, rows binary, fingerprints binary")
+COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
+
+#: A page of its own for each block, so that one can be read without its neighbours.
+PAGES = {"parquet.page.row.count.limit": "1", "parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false", "compression": "zstd"}
+#: Blocks that a task hands to Spark at once.
+TOGETHER = 32
 
 #: Most ranges of keys that a look-up asks the scan for.
 RANGES = 64
@@ -36,33 +43,37 @@ class KeyIndex:
 
     A level is a bit array in which a key's bit is set if no other key of the
     level shares it; keys that do share go to the next level. A key's number is
-    the count of set bits before its own.
+    the count of set bits before its own, which is stored for every 64 bits, so
+    finding it takes the same time in an index of any size.
     """
 
     FINGERPRINT = -1
 
-    def __init__(self, levels: list[np.ndarray]) -> None:
-        self.levels = levels
-        counts = np.cumsum([0, *(level.sum() for level in levels)])
-        self.ranks = [before + np.cumsum(level) - 1 for before, level in zip(counts, levels, strict=False)]
+    def __init__(self, sizes: list[int], words: np.ndarray, ranks: np.ndarray) -> None:
+        self.sizes, self.words, self.ranks = sizes, words, ranks
 
     @classmethod
     def build(cls, keys: np.ndarray) -> KeyIndex:
-        left, levels = np.unique(keys), []
+        left, levels = np.unique(keys), [np.zeros(0, bool)]
         while len(left):
             size = 2 * len(left) + 8
-            places = _mixed(left, len(levels)) % np.uint64(size)
-            alone = np.bincount(places.astype(np.int64), minlength=size) == 1
-            levels.append(alone)
-            left = left[~alone[places]]
-        return cls(levels)
+            places = _mixed(left, len(levels) - 1) % np.uint64(size)
+            levels.append(np.bincount(places.astype(np.int64), minlength=size) == 1)
+            left = left[~levels[-1][places]]
+        bits = np.concatenate(levels)
+        words = np.packbits(np.append(bits, np.zeros(-len(bits) % 64, bool)), bitorder="little").view("<u8")
+        counts = np.bitwise_count(words)
+        return cls([len(level) for level in levels[1:]], words, (np.cumsum(counts) - counts).astype("<u4"))
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key; -1 or any number for a key that is not in the index."""
-        found = np.full(len(keys), -1, np.int64)
-        for depth, (level, ranks) in enumerate(zip(self.levels, self.ranks, strict=True)):
-            places = _mixed(keys, depth) % np.uint64(len(level))
-            found = np.where((found < 0) & level[places], ranks[places], found)
+        found, first = np.full(len(keys), -1, np.int64), 0
+        for depth, size in enumerate(self.sizes):
+            places = _mixed(keys, depth) % np.uint64(size) + np.uint64(first)
+            word, bit = places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63))
+            before = np.bitwise_count(self.words[word] & (bit - np.uint64(1)))
+            found = np.where((found < 0) & (self.words[word] & bit > 0), self.ranks[word].astype(np.int64) + before, found)
+            first += size
         return found
 
     @classmethod
@@ -70,59 +81,56 @@ class KeyIndex:
         return (_mixed(keys, cls.FINGERPRINT) >> np.uint64(32)).astype("<u4")
 
 
-def _block(part: int, block: int, keys: list, ids: list[bytes], width: int) -> tuple:
+def _block(part: int, block: int, before: int, keys: list, ids: list[bytes], width: int) -> tuple:
     keys = np.array(keys, "<i8")
     starts = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype("<i8")
     known, rows = np.unique(keys, return_index=True)  # of rows with one key, the first is found
     index = KeyIndex.build(known)
     order = np.argsort(index.numbers(known))
     raw = np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}")
-    bits = np.packbits(np.concatenate([np.zeros(0, bool), *index.levels]))
-    return (part, block, int(keys.min()), int(keys.max()), int(starts[-1]), width, raw.tobytes(), keys.tobytes(), starts.tobytes(),
-            bits.tobytes(), [len(level) for level in index.levels], rows[order].astype("<u4").tobytes(),
-            KeyIndex.fingerprints(known[order]).tobytes())
+    return (part, block, int(keys.min()), int(keys.max()), before, int(starts[-1]), width, raw.tobytes(), keys.tobytes(), starts.tobytes(),
+            index.sizes, index.words.tobytes(), index.ranks.tobytes(), rows[order].astype("<u4").tobytes(), KeyIndex.fingerprints(known[order]).tobytes())
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text",
-                      block_tokens: int = 1 << 22) -> None:
+                      block_tokens: int = 1 << 16) -> None:
     """Write the ids of all documents to ``folder`` in ascending key order, ``end_id`` after each.
 
     Documents are sorted over the cluster, and each task writes blocks of about
     ``block_tokens`` ids, as rows of Parquet files so that any store Spark can
-    write to will do and a repeated task leaves no half-written block. Null
+    write to will do and a repeated task leaves no half-written block. A block
+    is what a look-up reads; a document is never cut between two. Null
     texts count as empty, rows with a null key are left out since nothing could
     ask for them, and rows that repeat a key are all kept.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = Encoder.of_worker(tokenizer, SPACED_WORDS), end_id.to_bytes(4, "little")
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        part, block, keys, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
-        columns = [field.split()[0] for field in SCHEMA.split(", ")]
+        part, number, before, done, keys, ids, held = TaskContext.get().partitionId(), 0, 0, [], [], [], 0
         for batch in batches:
             for doc, text_ids in zip(batch["id"], encoder(batch["text"]), strict=True):
                 keys.append(doc)
                 ids.append(text_ids + end)
                 held += len(ids[-1]) // 4
                 if held >= block_tokens:
-                    yield pd.DataFrame([_block(part, block, keys, ids, width)], columns=columns)
-                    block, keys, ids, held = block + 1, [], [], 0
+                    done.append(_block(part, number, before, keys, ids, width))
+                    number, before, keys, ids, held = number + 1, before + held, [], [], 0
+                    if len(done) == TOGETHER:
+                        yield pd.DataFrame(done, columns=COLUMNS)
+                        done = []
         if ids:
-            yield pd.DataFrame([_block(part, block, keys, ids, width)], columns=columns)
+            done.append(_block(part, number, before, keys, ids, width))
+        if done:
+            yield pd.DataFrame(done, columns=COLUMNS)
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
     ordered = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", "text")
-    ordered.mapInPandas(blocks, SCHEMA).write.option("compression", "zstd").parquet(folder)
-
-
-def _ids(row: object, start: int, end: int) -> np.ndarray:
-    return np.frombuffer(row.ids, f"<u{row.width}", end - start, start * row.width)
+    ordered.mapInPandas(blocks, SCHEMA).write.options(**PAGES).parquet(folder)
 
 
 def _first_rows(row: object, keys: np.ndarray) -> np.ndarray:
     """The first row of each key in a block, found by the hash index; -1 for a key whose fingerprint is not there."""
-    sizes = np.cumsum(row.level_sizes)
-    bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), count=int(sizes[-1])).astype(bool)
-    numbers = KeyIndex(np.split(bits, sizes[:-1])).numbers(keys)
+    numbers = KeyIndex(list(row.level_sizes), np.frombuffer(row.bits, "<u8"), np.frombuffer(row.ranks, "<u4")).numbers(keys)
     known = (numbers >= 0) & (np.frombuffer(row.fingerprints, "<u4")[numbers] == KeyIndex.fingerprints(keys))
     return np.where(known, np.frombuffer(row.rows, "<u4")[numbers].astype(np.int64), -1)
 
@@ -135,9 +143,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     the file is damaged then.
     """
     files = spark.read.schema(SCHEMA).parquet(folder)
-    before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    # One small row for each block of ids.
-    firsts = files.select("part", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task that wrote.
+    parts = files.groupBy("part").agg(F.sum("tokens").alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("earlier"))
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,19 +156,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError(f"block {row.block} of part {row.part} has no ids for key {keys[first < 0][0]}")
                 places = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
                 starts, ends = bounds[places], bounds[places + 1]
-                crcs = [zlib.crc32(_ids(row, *pair).astype("<u4").tobytes()) for pair in zip(starts, ends, strict=True)]
-                yield pd.DataFrame({"key": np.repeat(keys, times), "start": starts + row.before, "n_tokens": ends - starts, "ids_crc32": crcs})
+                ids = memoryview(np.frombuffer(row.ids, f"<u{row.width}").astype("<u4"))
+                crcs = [zlib.crc32(ids[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+                yield pd.DataFrame({"key": np.repeat(keys, times), "start": starts + row.before + row.earlier, "n_tokens": ends - starts, "ids_crc32": crcs})
 
-    blocks = files.drop("first_key", "last_key", "tokens").join(F.broadcast(firsts), ["part", "block"])
+    blocks = files.drop("first_key", "last_key", "tokens").join(F.broadcast(parts), "part")
     return blocks.mapInPandas(documents, "key long, start long, n_tokens long, ids_crc32 long")
 
 
 def look_up(spark: SparkSession, folder: str, keys: list[int]) -> DataFrame:
     """Fetch the ids of single documents: ``key`` and ``ids``, no row for a key that the files lack.
 
-    The scan gets the asked keys as at most ``RANGES`` ranges, by which it can
-    skip blocks; in the others the hash index leads straight to the ids, and the
-    stored fingerprint rejects other keys.
+    The scan gets the asked keys as at most ``RANGES`` ranges, by which it
+    skips the blocks of others; in a block the hash index leads straight to the
+    ids, and the stored fingerprint rejects other keys.
     """
     asked = np.unique(np.array(keys, np.int64))
 
@@ -169,11 +178,11 @@ def look_up(spark: SparkSession, folder: str, keys: list[int]) -> DataFrame:
             for row in batch.itertuples():
                 here = asked[(asked >= row.first_key) & (asked <= row.last_key)]
                 places, starts = _first_rows(row, here), np.frombuffer(row.starts, "<i8")
-                yield pd.DataFrame({"key": here[places >= 0], "ids": [
-                    _ids(row, starts[p], starts[p + 1]).astype(np.int64) for p in places[places >= 0]]})
+                ids = np.frombuffer(row.ids, f"<u{row.width}")
+                yield pd.DataFrame({"key": here[places >= 0], "ids": [ids[starts[p]:starts[p + 1]].astype(np.int64) for p in places[places >= 0]]})
 
     within = F.lit(False)
     for part in np.array_split(asked, min(RANGES, len(asked)) or 1):
         if len(part):
             within |= (F.col("last_key") >= int(part[0])) & (F.col("first_key") <= int(part[-1]))
-    return spark.read.schema(SCHEMA).parquet(folder).where(within).mapInPandas(found, "key long, ids array<long>")
+    return spark.read.schema(SCHEMA).parquet(folder).where(within).drop("keys").mapInPandas(found, "key long, ids array<long>")
