@@ -149,6 +149,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for row in batch.itertuples():
                 keys, times = np.unique(np.frombuffer(row.keys, "<i8"), return_counts=True)
                 first, bounds = _first_rows(row, keys), np.frombuffer(row.starts, "<i8")
@@ -158,7 +159,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts, ends = bounds[places], bounds[places + 1]
                 ids = memoryview(np.frombuffer(row.ids, f"<u{row.width}").astype("<u4"))
                 crcs = [zlib.crc32(ids[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-                yield pd.DataFrame({"key": np.repeat(keys, times), "start": starts + row.before + row.earlier, "n_tokens": ends - starts, "ids_crc32": crcs})
+                found.append((np.repeat(keys, times), starts + row.before + row.earlier, ends - starts, np.array(crcs, np.int64)))
+            if found:
+                yield pd.DataFrame(dict(zip(["key", "start", "n_tokens", "ids_crc32"], map(np.concatenate, zip(*found, strict=True)), strict=False)))
 
     blocks = files.drop("first_key", "last_key", "tokens").join(F.broadcast(parts), "part")
     return blocks.mapInPandas(documents, "key long, start long, n_tokens long, ids_crc32 long")
