@@ -11,9 +11,10 @@ from pyspark import cloudpickle
 from test_provider import MadeUpProvider
 
 from tickerlake.plans import collection, ingest
-from tickerlake.schemas import LISTED_BRONZE_TABLE, WEB_PAGES
+from tickerlake.schemas import FETCH_REQUESTS, LISTED_BRONZE_TABLE, WEB_PAGES
 from tickerlake.sources import warehouse as wh
-from tickerlake.sources.provider import ArchivedQuotes
+from tickerlake.sources.landings import Landings
+from tickerlake.sources.provider import ArchivedQuotes, with_archive
 
 cloudpickle.register_pickle_by_value(sys.modules["test_provider"])
 
@@ -82,3 +83,19 @@ def test_archived_history_keeps_the_latest_bars_of_the_period(spark, warehouse):
     assert quotes.history("CCC", "1y").empty
     with pytest.raises(LookupError):
         quotes.info("BBB")
+
+
+def test_requests_carry_the_archive_of_their_ticker(spark, warehouse):
+    late = dt.datetime(2026, 12, 8)
+    folder = write_landings(spark, warehouse, [bar("AAA", 1, 1.0, 1), bar("AAA", 1, 2.0, 2, fetched=late), bar("AAA", 2, None, 1), bar("BBB", 1, 3.0, 1)],
+                            [info("AAA", 1, {"marketCap": 1}), info("AAA", 2, {"marketCap": 5}, fetched=late), info("AAA", 3, None, error="made up", fetched=late)],
+                            [request(1, "AAA", 1)])
+    asked = spark.createDataFrame([(number, 9, "20261207", ticker, late, "1y", None) for number, ticker in enumerate(["AAA", "BBB", "CCC", "AAA"])], FETCH_REQUESTS)
+    landed = Landings.read(spark, folder)
+    rows = [row.asDict(recursive=True) for row in with_archive(asked, landed.bars, landed.info).orderBy("request_id").collect()]
+    first, second, third, again = (ArchivedQuotes("no-such-folder").for_request(row) for row in rows)
+    for quotes in (first, again):
+        assert (list(quotes.history("AAA", "1y")["Close"]), quotes.info("AAA")) == ([2.0, None], {"marketCap": 5})
+    assert list(second.history("BBB", "1y")["Close"]) == [3.0] and third.history("CCC", "1y").empty
+    with pytest.raises(LookupError):
+        second.info("BBB")

@@ -15,7 +15,7 @@ from tickerlake.schemas import BRONZE, LISTED_BRONZE_TABLE
 from tickerlake.session import DEFAULT_RUN_DATE, stored
 from tickerlake.sources import warehouse as wh
 from tickerlake.sources.landings import Landings, web_pages
-from tickerlake.sources.provider import ArchivedQuotes, LandedAnswers, fetch_to_landing, with_answers
+from tickerlake.sources.provider import ArchivedQuotes, LandedAnswers, fetch_to_landing, with_answers, with_archive
 
 # DuckDB statement of what the entry point returns, defaults.
 INGEST_PRICE_HISTORY_SQL = f"""
@@ -52,17 +52,21 @@ def listed_fetch_worklist(spark: SparkSession, landing_dir: str) -> DataFrame:
     return worklist(listed_tickers(web_pages(spark, landing_dir)), request_outcomes(landings.requests, landings.info, landings.bars))
 
 
-def fetch_listed(spark: SparkSession, landing_dir: str, provider, target: str | None = None, run_date: str | None = None, **options) -> None:
+def fetch_listed(spark: SparkSession, landing_dir: str, provider, target: str | None = None, run_date: str | None = None,
+                 archive: Landings | None = None, **options) -> None:
     """Fetch what the work list still has open (of one run, if named) and land it in ``target``, by default where the lists came from.
 
-    Calling it again fetches only what failed or was missing. ``options`` go to
-    ``fetch_to_landing``.
+    Calling it again fetches only what failed or was missing. Requests carry
+    what ``archive`` holds of their tickers, for ``ArchivedQuotes``. ``options``
+    go to ``fetch_to_landing``.
     """
     work = listed_fetch_worklist(spark, landing_dir)
     if run_date:
         work = work.where(F.col("run_date") == run_date)
-    requests = open_requests(work, Landings.read(spark, landing_dir).requests)
-    fetch_to_landing(stored(requests), provider, target or landing_dir, **options)
+    requests = stored(open_requests(work, Landings.read(spark, landing_dir).requests))
+    if archive:
+        requests = with_archive(requests, archive.bars, archive.info)
+    fetch_to_landing(requests, provider, target or landing_dir, **options)
 
 
 def replay_listed_fetch(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -72,9 +76,9 @@ def replay_listed_fetch(spark: SparkSession, landing_dir: str, warehouse: str |
     land in a folder of their own in the warehouse. ``reason`` says why a request
     still has no usable bars.
     """
-    _, root = start(spark, landing_dir, warehouse, "replay_listed_fetch")
+    landings, root = start(spark, landing_dir, warehouse, "replay_listed_fetch")
     target = wh.table_path(root, f"replayed/{uuid.uuid4().hex}")
-    fetch_listed(spark, landing_dir, ArchivedQuotes(landing_dir), target)
+    fetch_listed(spark, landing_dir, ArchivedQuotes(landing_dir), target, archive=landings)
     landed = Landings.read(spark, target)
     bars = landed.bars.groupBy("batch_id", "Ticker").agg(F.count(F.lit(1)).alias("bars"))
     outcomes = request_outcomes(landed.requests, landed.info, landed.bars)

@@ -45,39 +45,64 @@ from tickerlake.streaming.landings import ENVELOPE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+BAR = ["Date", *PRICE_COLUMNS, "Volume", "Dividends", "Stock_Splits"]
+
+
+def bar_frame(bars: list[dict] | None) -> pd.DataFrame:
+    """Landed bars as a provider returns them. Objects keep NULL and NaN apart, and volumes whole."""
+    days = pd.DatetimeIndex([bar["Date"] for bar in bars or []])
+    return pd.DataFrame(bars or [], index=days, columns=BAR[1:], dtype=object).rename(columns={"Stock_Splits": "Stock Splits"})
+
+
 class ArchivedQuotes:
     """Answers requests from landed responses instead of a live service.
 
-    ``folder`` holds ``quote_bars`` and ``quote_info`` (``<name>.parquet``) at a
-    path that every executor can open. A ticker has its latest landed bar of each
-    day within the period asked for, counted back from its last day, and its
-    latest payload.
+    A ticker has its latest landed bar of each day within the period asked for,
+    counted back from its last day, and its latest payload. Requests from
+    ``with_archive`` carry them. Any other call searches ``folder``, which holds
+    ``quote_bars`` and ``quote_info`` (``<name>.parquet``) at a path that every
+    executor can open; each of these calls reads the tables again.
     """
 
     UNITS = {"d": "days", "mo": "months", "y": "years"}
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, request: dict | None = None) -> None:
         self.folder = folder.rstrip("/")
+        self.request = request
+
+    def for_request(self, request: dict) -> ArchivedQuotes:
+        return ArchivedQuotes(self.folder, request) if "archived_bars" in request else self
 
     def _rows(self, name: str, ticker: str) -> pd.DataFrame:
         landed = dataset.dataset(f"{self.folder}/{name}.parquet", partitioning="hive")
         rows = landed.to_table(filter=dataset.field("Ticker") == ticker).to_pandas()
         return rows.sort_values(["fetched_at", "batch_id"], kind="stable")
 
+    def _bars(self, ticker: str) -> pd.DataFrame:
+        if self.request:
+            return bar_frame(self.request["archived_bars"])
+        return self._rows("quote_bars", ticker).drop_duplicates("Date", keep="last").set_index("Date").rename(columns={"Stock_Splits": "Stock Splits"})
+
     def history(self, ticker: str, period: str) -> pd.DataFrame:
-        bars = self._rows("quote_bars", ticker).drop_duplicates("Date", keep="last").set_index("Date").sort_index()
+        bars = self._bars(ticker).sort_index()
         if bars.empty:
             return bars
         unit = period.lstrip("0123456789")
         reach = pd.DateOffset(**{self.UNITS[unit]: int(period[:-len(unit)])})
-        return bars[bars.index > bars.index[-1] - reach].rename(columns={"Stock_Splits": "Stock Splits"})
+        return bars[bars.index > bars.index[-1] - reach]
 
-    def info(self, ticker: str) -> dict:
+    def _payload(self, ticker: str) -> str | None:
+        if self.request:
+            return self.request["archived_info"]
         payloads = self._rows("quote_info", ticker)
         payloads = payloads[payloads["error"].isna() & payloads["info"].notna()]
-        if payloads.empty:
+        return None if payloads.empty else payloads["info"].iloc[-1]
+
+    def info(self, ticker: str) -> dict:
+        payload = self._payload(ticker)
+        if payload is None:
             raise LookupError(f"no payload of {ticker} has landed")
-        return json.loads(payloads["info"].iloc[-1])
+        return json.loads(payload)
 
 
 class LandedError(Exception):
@@ -93,7 +118,7 @@ class LandedAnswers:
     The answers travel with the requests: pass requests from ``with_answers``.
     """
 
-    BAR = ["Date", *PRICE_COLUMNS, "Volume", "Dividends", "Stock_Splits"]
+    BAR = BAR
 
     def __init__(self, request: dict | None = None) -> None:
         self.request = request
@@ -104,10 +129,7 @@ class LandedAnswers:
     def history(self, ticker: str, period: str) -> pd.DataFrame:
         if self.request["landed_error"] is not None:
             raise LandedError(self.request["landed_error"])
-        # Objects keep NULL and NaN apart, and volumes whole.
-        bars = self.request["landed_bars"] or []
-        days = pd.DatetimeIndex([bar["Date"] for bar in bars])
-        return pd.DataFrame(bars, index=days, columns=self.BAR[1:], dtype=object).rename(columns={"Stock_Splits": "Stock Splits"})
+        return bar_frame(self.request["landed_bars"])
 
     def info(self, ticker: str) -> str | None:
         if self.request["landed_info_error"] is not None:
@@ -128,6 +150,22 @@ def with_answers(requests: DataFrame, bars: DataFrame, info: DataFrame) -> DataF
             .join(answers, RESPONSE_KEY, "left").join(payloads, RESPONSE_KEY, "left"))
 
 
+def with_archive(requests: DataFrame, bars: DataFrame, info: DataFrame) -> DataFrame:
+    """Requests with the latest landed bar of each day and the latest payload of their ticker, for ``ArchivedQuotes``.
+
+    The tables are read once for all requests, and only rows of tickers asked for are kept.
+    """
+    asked = requests.select("Ticker").distinct()
+    # A missing time or number counts as the latest.
+    order = F.struct(*[part for name in ("fetched_at", "batch_id") for part in (F.col(name).isNull(), F.col(name))])
+    latest = (bars.join(asked, "Ticker", "left_semi").groupBy("Ticker", "Date")
+              .agg(F.max(F.struct(order.alias("_order"), *BAR[1:])).alias("_bar")))
+    archived = latest.groupBy("Ticker").agg(F.collect_list(F.struct("Date", *[f"_bar.{name}" for name in BAR[1:]])).alias("archived_bars"))
+    usable = info.join(asked, "Ticker", "left_semi").where(F.col("error").isNull() & F.col("info").isNotNull())
+    payloads = usable.groupBy("Ticker").agg(F.max_by("info", order).alias("archived_info"))
+    return requests.join(archived, "Ticker", "left").join(payloads, "Ticker", "left")
+
+
 def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -159,7 +197,7 @@ def fetch_one(provider, request: dict) -> list[dict]:
     if history is None or len(history) == 0:
         return rows
     arrived = _now()
-    for when, bar in history.iterrows():
+    for when, bar in zip(history.index, history.to_dict("records")):
         stamp = pd.Timestamp(when)
         stamp = stamp.tz_convert("UTC").tz_localize(None) if stamp.tzinfo else stamp
         volume = bar.get("Volume")
@@ -211,7 +249,9 @@ def fetch_to_landing(requests: DataFrame, provider, landing_dir: str, tasks: int
     spark = requests.sparkSession
     prepare(spark)
     root = landing_dir.rstrip("/")
-    fetched = requests.drop("error").repartition(tasks).mapInArrow(_fetch_partition(provider, threads), ENVELOPE)
+    # Neighbouring requests share a task, so that a batch lands in few files.
+    spread = requests.drop("error").repartitionByRange(tasks, "run_date", "batch_id", "request_id")
+    fetched = spread.mapInArrow(_fetch_partition(provider, threads), ENVELOPE)
     responses = f"{root}/_fetched/{uuid.uuid4().hex}"  # fetches may run side by side
     fetched.write.partitionBy("source").parquet(responses)
     landed = spark.read.schema(ENVELOPE).parquet(responses)
