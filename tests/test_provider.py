@@ -10,6 +10,7 @@ import datetime as dt
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from frames import sorted_rows
 from landing_rows import bar, info, request, write_landings
 from pyspark import cloudpickle
@@ -17,7 +18,7 @@ from pyspark import cloudpickle
 from tickerlake.plans import ingest
 from tickerlake.plans.collection import ingest_price_history
 from tickerlake.schemas import FETCH_REQUESTS
-from tickerlake.sources.provider import fetch_to_landing
+from tickerlake.sources.provider import _fetch_partition, fetch_to_landing
 
 
 # Python workers cannot import this test module: ship it with the tasks.
@@ -90,3 +91,18 @@ def test_landed_answers_land_again_as_they_were(spark, warehouse):
     for job in (ingest.ingest_bronze_snapshot, ingest.fetch_rejects):
         before, after = (job(spark, place, warehouse=f"{warehouse}/{name}") for name, place in (("one", source), ("two", target)))
         assert sorted_rows(before) == sorted_rows(after) and before.count() > 0
+
+
+def test_few_requests_and_answers_are_held_at_once():
+    asked = []
+
+    class Counting(MadeUpProvider):
+        def history(self, ticker, period):
+            asked.append(ticker)
+            return super().history(ticker, period)
+
+    at = dt.datetime(2026, 12, 7, 21, 30)
+    requests = pa.RecordBatch.from_pylist([dict(request_id=i, batch_id=7, Ticker=f"T{i}", run_date="20261207", requested_at=at, period="1y") for i in range(100)])
+    answers = _fetch_partition(Counting(), 2)(iter([requests]))
+    assert next(answers).num_rows == 5 and len(asked) <= 4
+    assert [answer.column("Ticker")[0].as_py() for answer in answers] == [f"T{i}" for i in range(1, 100)]

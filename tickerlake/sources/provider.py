@@ -25,8 +25,9 @@ import json
 import math
 import sys
 import uuid
+from collections import deque
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pandas as pd
 import pyarrow as pa
@@ -226,10 +227,16 @@ def _fetch_partition(provider, threads: int):
     schema = to_arrow_schema(ENVELOPE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Requests and answers can be long, so only those of the running calls and as many more are held.
+        running: deque[Future] = deque()
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
-                for rows in pool.map(lambda request: fetch_one(provider, request), batch.to_pylist()):
-                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                for place in range(batch.num_rows):
+                    running.append(pool.submit(fetch_one, provider, batch.slice(place, 1).to_pylist()[0]))
+                    if len(running) >= 2 * threads:
+                        yield pa.RecordBatch.from_pylist(running.popleft().result(), schema=schema)
+            while running:
+                yield pa.RecordBatch.from_pylist(running.popleft().result(), schema=schema)
     return run
 
 
