@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from frames import sorted_rows
 from landing_rows import bar, info, request, write_landings
@@ -104,3 +106,11 @@ def test_runs_keep_releases_of_their_own(spark, warehouse):
     assert sorted(row.Close for row in read_run_releases(spark, warehouse, PRICE_MART_TABLE).collect()) == [1.0, 4.0]
     with pytest.raises(NotPublishedError):
         closes("20261203")
+
+
+def test_releases_keep_ranges_of_tickers_apart(spark, warehouse):
+    bars = [(ticker, dt.date(2026, 12, day), 1.0, 1.0, 1.0, 1.0, 1, "20261202") for day in (1, 2) for ticker in ("AAA", "BBB")]
+    rows = spark.createDataFrame(bars, with_run_date(PUBLISHED[PRICE_MART_TABLE])).repartitionByRange(2, "Ticker")
+    publish_runs({PRICE_MART_TABLE: rows}, warehouse)
+    files = read_run_release(spark, warehouse, PRICE_MART_TABLE).groupBy(F.input_file_name()).agg(F.collect_set("Ticker"), F.count("Date"))
+    assert sorted((tickers, days) for _, tickers, days in files.collect()) == [(["AAA"], 2), (["BBB"], 2)]

@@ -120,8 +120,10 @@ def run_releases(spark: SparkSession, root: str) -> DataFrame:
 def publish_runs(tables: dict[str, DataFrame], root: str) -> None:
     """Publish the runs in ``tables``, frames with a ``run_date``, as one release for each run.
 
-    Only runs with rows are published, and those of other runs stay. Rows are
-    sorted by day and ticker, so that reads of a few skip most of a run's files.
+    Only runs with rows are published, and those of other runs stay. Rows stay
+    where the frames have them, and are sorted by day and ticker there. So with
+    frames in ranges of tickers, reads of a few tickers skip most of a run's files,
+    and reads of a few days most of each file.
     """
     spark = next(iter(tables.values())).sparkSession
     runs = reduce(DataFrame.unionByName, [rows.select("run_date") for rows in tables.values()]).distinct()
@@ -130,7 +132,7 @@ def publish_runs(tables: dict[str, DataFrame], root: str) -> None:
                  .select((F.coalesce("release", F.lit(0)) + 1).alias("release"), "run_date", other.alias("folder")))
     for name, rows in tables.items():
         order = ["folder", "run_date", *[key for key in ("Date", "Ticker") if key in rows.columns]]
-        (rows.join(new.select("run_date", "folder"), "run_date").repartitionByRange(*order).sortWithinPartitions(*order)
+        (rows.join(F.broadcast(new.select("run_date", "folder")), "run_date").sortWithinPartitions(*order)  # a row for each run
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("folder", "run_date").parquet(wh.table_path(root, f"{name}_{RUN_RELEASES_TABLE}")))
     new.coalesce(1).write.mode("append").parquet(wh.table_path(root, RUN_RELEASES_TABLE))
