@@ -7,6 +7,7 @@ import os
 
 from conftest import landing
 from frames import sorted_rows
+from landing_rows import bar, info, landings, request
 from pyspark.sql import functions as F
 
 from tickerlake.operators import history as hist
@@ -62,3 +63,18 @@ def test_indicators_are_rewritten_from_the_first_change_on(spark, warehouse):
     after = _files(warehouse, history.INDICATOR_HISTORY_TABLE)
     assert {f: t for f, t in before.items() if "=2025/" in f} == {f: t for f, t in after.items() if "=2025/" in f} != {}
     assert sorted_rows(history.read_indicator_history(spark, warehouse)) == sorted_rows(hist.indicator_history(history.read_history(spark, warehouse)))
+
+
+def test_first_merge_works_candidates_out_once(spark, warehouse):
+    seen = spark.sparkContext.accumulator(0)
+    source = landings(spark, [bar("AAA", day, 1.0, 1) for day in (1, 2)], [info("AAA", 1, {})], [request(1, "AAA", 1)])
+    found = history.hist.history_candidates(source).coalesce(1)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    touched = history.merge_into_history(spark, warehouse, found.mapInPandas(counted, found.schema))
+    assert list(touched.values()) == [2026] and history.read_history(spark, warehouse).count() == 2
+    assert seen.value == 2

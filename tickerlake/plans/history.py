@@ -118,7 +118,7 @@ def merged_parts(spark: SparkSession, root: str, candidates: DataFrame, parts: l
     Where a candidate equals the stored bar, the stored one counts as the winner (``KNOWN``).
     """
     rows = candidates.withColumn(KNOWN, F.lit(False))
-    if wh.table_exists(spark, root, HISTORY_TABLE):
+    if parts and wh.table_exists(spark, root, HISTORY_TABLE):
         existing = read_history(spark, root).where(_in_parts(parts)).drop(*PARTS)
         rows = rows.unionByName(existing.withColumn(KNOWN, F.lit(True)))
     return with_parts(hist.latest_bars(rows, (KNOWN,)))
@@ -136,10 +136,10 @@ def merge_into_history(spark: SparkSession, root: str, candidates: DataFrame) ->
     stopped after the merge finds the same when it repeats it.
     """
     finish_merge(spark, root)
-    parts = _parts_of(with_parts(candidates))
-    if not parts:
-        return {}
-    staged = stage_merge(spark, root, merged_parts(spark, root, candidates, parts))
+    # The first merge has no stored bars to find, so the candidates are worked out once.
+    known = _parts_of(with_parts(candidates)) if wh.table_exists(spark, root, HISTORY_TABLE) else []
+    staged = stage_merge(spark, root, merged_parts(spark, root, candidates, known))
+    parts = _parts_of(wh.read_table(spark, root, staged, MERGED))
     finish_merge(spark, root)
     wh.delete_table(spark, root, staged)
     return {bucket: min(year for other, year in parts if other == bucket) for bucket, _ in parts}
@@ -171,10 +171,15 @@ def finish_merge(spark: SparkSession, root: str) -> None:
         _name_pending(spark, root, "")
 
 
-def write_parts(df: DataFrame, root: str, table: str) -> None:
-    """Replace the parts present in ``df``; other parts stay untouched."""
+def write_parts(df: DataFrame, root: str, table: str, partitioned: bool = False) -> None:
+    """Replace the parts present in ``df``; other parts stay untouched.
+
+    With ``partitioned`` the frame is in ranges of buckets and tickers already.
+    """
     keys = [*PARTS, "Ticker", "Date"]
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if not partitioned:
+        df = df.repartitionByRange(*keys)
+    (df.sortWithinPartitions(*keys)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*PARTS).parquet(wh.table_path(root, table)))
 
@@ -185,11 +190,13 @@ def refresh_indicators(spark: SparkSession, root: str, touched: dict[int, int])
     A revised or late bar changes its own row and every later row of its
     ticker (the expanding RSI reaches back to the first bar), so touched
     buckets are computed from their whole stored history, but years before the
-    first change are not written. Other buckets are not read or written.
+    first change are not written. Other buckets are not read or written. The
+    bars are put in ranges of buckets and tickers once, for the windows and the write.
     """
-    history = read_history(spark, root).where(F.col(BUCKET).isin(list(touched)))
+    history = read_history(spark, root).where(F.col(BUCKET).isin(list(touched))).select("Ticker", "Date", "Close", *PARTS)
+    computed = with_indicators(history.repartitionByRange(BUCKET, "Ticker"), keys=(BUCKET, "Ticker"))
     changed = reduce(or_, [(F.col(BUCKET) == bucket) & (F.col(YEAR) >= year) for bucket, year in touched.items()])
-    write_parts(with_parts(hist.indicator_history(history)).where(changed), root, INDICATOR_HISTORY_TABLE)
+    write_parts(computed.where(changed), root, INDICATOR_HISTORY_TABLE, partitioned=True)
 
 
 def read_indicator_history(spark: SparkSession, root: str) -> DataFrame:
