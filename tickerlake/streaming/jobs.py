@@ -44,7 +44,7 @@ from tickerlake.schemas import (
 )
 from tickerlake.session import prepare, warehouse_root
 from tickerlake.sources import warehouse as wh
-from tickerlake.streaming.landings import batch_runs, landing_stream, stage, staged_landings, touched_landings
+from tickerlake.streaming.landings import batch_runs, landing_stream, stage, staged_landings, staged_runs, touched_landings
 
 #: Most new files of each landed table in a micro-batch, so that a long backlog is worked off in steps.
 FILES_PER_TRIGGER = 1000
@@ -105,14 +105,10 @@ def history_batch(root: str, staging: str, with_indicators: bool):
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         prepare(spark)
-        batch.persist()
-        try:
-            runs = batch_runs(batch)
-            if not runs:
-                return
-            stage(batch, staging, epoch)
-        finally:
-            batch.unpersist()
+        stage(batch, staging, epoch)
+        runs = staged_runs(spark, staging, epoch)
+        if not runs:
+            return
         touched = merge_into_history(spark, root, history_candidates(touched_landings(spark, staging, runs, epoch)))
         if with_indicators and touched:
             refresh_indicators(spark, root, touched)

@@ -71,6 +71,11 @@ def stage(batch: DataFrame, staging: str, epoch: int) -> None:
           .partitionBy("source", "run_date", "epoch").parquet(staging))
 
 
+def staged_runs(spark: SparkSession, staging: str, epoch: int) -> list[str]:
+    """The run dates that a staged micro-batch touches; only its folders are looked at."""
+    return batch_runs(spark.read.schema(STAGED).parquet(staging).where(F.col("epoch") == epoch))
+
+
 def staged_landings(spark: SparkSession, staging: str, runs: list[str]) -> Landings:
     """The staged rows of some runs, back in the three landing schemas."""
     staged = spark.read.schema(STAGED).parquet(staging).where(F.col("run_date").isin(runs))
