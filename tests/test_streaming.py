@@ -6,6 +6,7 @@ import os
 
 from conftest import landing
 from frames import sorted_rows
+from landing_rows import bar, info, request, write_landings
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bronze import bronze_rows
@@ -55,3 +56,13 @@ def test_streams_survive_restarts_and_match_batch(spark, warehouse):
     assert _rows(jobs.stream_ingest_bronze(spark, live, **opts)) == expected_bronze
     assert _rows(jobs.stream_consolidate_history(spark, live, **opts)) == _rows(history_view(consolidate(land)))
     assert _rows(jobs.stream_indicator_refresh(spark, live, **opts)) == _rows(indicator_history(consolidate(land)))
+
+
+def test_micro_batches_are_staged_without_a_copy_in_memory(spark, warehouse, monkeypatch):
+    live = write_landings(spark, f"{warehouse}/landing", [bar("AAA", 1, 1.0, 1)], [info("AAA", 1, {})], [request(1, "AAA", 1)])
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows, *level: kept.append(rows.columns) or persist(rows, *level))
+    for job in (jobs.stream_ingest_bronze, jobs.stream_consolidate_history):
+        assert job(spark, live, warehouse=f"{warehouse}/lake").count() == 1
+    assert not [columns for columns in kept if "source" in columns]

@@ -69,14 +69,10 @@ def ingest_batch(root: str, staging: str):
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         prepare(spark)
-        batch.persist()
-        try:
-            runs = batch_runs(batch)
-            if not runs:
-                return
-            stage(batch, staging, epoch)
-        finally:
-            batch.unpersist()
+        stage(batch, staging, epoch)
+        runs = staged_runs(spark, staging, epoch)
+        if not runs:
+            return
         landings = staged_landings(spark, staging, runs)
         outcomes = request_outcomes(landings.requests, landings.info, landings.bars).persist()
         try:
