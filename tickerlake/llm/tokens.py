@@ -5,47 +5,52 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from unicodedata import is_normalized
 
+import numpy as np
 from tokenizers import Tokenizer
 
-#: How a text can be cut so that the parts encode as they do in the text: into runs of letters
-#: and digits and runs of other characters, but words with an apostrophe stay whole. The first
-#: is for vocabularies that drop white space, the second for byte-level ones that join a space
-#: to what follows.
-WORDS = re.compile(r"[^\s']*+'\S*|[^\W_]+|(?:[^\w\s]|_)+")
-SPACED_WORDS = re.compile(r" ?[^\s']*+'\S*| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s")
+#: What a text can be cut before and after, besides before single spaces, so that the parts encode as
+#: they do in the text: whole runs of common signs behind a letter or digit, with no apostrophe among them.
+#: The first is for vocabularies that drop white space, where the run may also follow that; the second is
+#: for byte-level ones, which join a space to what follows.
+SIGNS = "[!-&(-/:-@\\[-^`{-~\xa1\xab\xbb\xbf\u2010-\u2027\u3001\u3002\u3008-\u3011\uff01\uff0c\uff1a\uff1b\uff1f]"
+WORDS = re.compile(rf"{SIGNS}(?<=[^\W_].|\s.){SIGNS}*+(?![^\w\s]|_)")
+SPACED_WORDS = re.compile(rf"{SIGNS}(?<=[^\W_].){SIGNS}*+(?![^\w\s]|_)")
 #: White space to Python but not to the tokenizers, and a letter that lower case takes apart.
 SPECIAL = ("\x1c", "\x1d", "\x1e", "\x1f", "\u0130")
 #: A space amid or at the end of white space, and the place before a space between two words.
 INNER_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-
-
-def _between_spaces(text: str) -> list[str]:
-    """Cut a text before its single spaces, which is fast and never parts what encodes as one."""
-    if INNER_SPACE.search(text):
-        return BEFORE_SPACE.split(text)
-    return text.replace(" ", "\x1c ").split("\x1c")  # a text with this character is not cut
+#: Words given to the tokenizer at once, which needs far more memory for them than their ids take.
+AT_ONCE = 2000
+#: Characters of texts whose new words are looked for together.
+TOGETHER = 1 << 20
 
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each different word once.
 
-    Up to ``most_words`` encoded words are remembered, at about 200 bytes each;
-    the first ones met are mostly the frequent ones. Texts with the string
-    of an added token, with a special character or with uncomposed accents
-    could be cut wrongly and are encoded whole.
+    The words used last are remembered, up to about ``most_words`` at some 200
+    bytes each. Texts with the string of an added token, with a special
+    character or with uncomposed accents could be cut wrongly and are encoded
+    whole.
     """
 
     def __init__(self, file: str, cut: re.Pattern, most_words: int = 700_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
         self.tokenizer = Tokenizer.from_file(file)
-        self.cut, self.most_words, self.known = cut, most_words, {}
+        self.cut, self.most_words = cut, most_words
+        self.recent, self.older = {}, {}
         added = self.tokenizer.get_added_tokens_decoder()
         self.uncut = [*SPECIAL, *(token.content for token in added.values())]
+        # A vocabulary marks the tokens that end a word, or else those that begin one after a space.
+        self.suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.edges = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edges[[number for token, number in vocabulary.items() if (token.endswith(self.suffix) if self.suffix else token[0] == "\u0120")]] = True
 
     @classmethod
     def of_worker(cls, file: str, cut: re.Pattern) -> Encoder:
@@ -55,28 +60,55 @@ class Encoder:
             cls.kept = kept = ((file, cut), cls(file, cut))
         return kept[1]
 
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         return (array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
-        """Encode words not met before, from smaller parts of which many are known."""
-        parts = {word: self.cut.findall(word) for word in words}
-        new = list(set(chain.from_iterable(parts.values())).difference(self.known))
-        found = dict(zip(new, self._encode(new), strict=True))
-        return found | {word: b"".join([found[x] if x in found else self.known[x] for x in cut]) for word, cut in parts.items()}
+    def _is_plain(self, word: str) -> bool:
+        """Whether a word is of letters alone, after a space."""
+        return word[:1] == " " and word[1:].isalpha()
+
+    def _encode_plain(self, words: list[str]) -> Iterable[bytes]:
+        """Encode plain words as one text, which takes half the time, and part its ids at the marked tokens."""
+        found, = self._encode(["".join(words)])
+        edges = np.flatnonzero(self.edges[np.frombuffer(found, "<u4")])
+        if len(edges) != len(words):  # a letter that the tokenizer takes for something else
+            return self._encode(words)
+        starts = [0, *(4 * edges + 4).tolist()] if self.suffix else [*(4 * edges).tolist(), len(found)]
+        return [found[start:end] for start, end in pairwise(starts)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Have the ids of words among the recent ones."""
+        missing = words.difference(self.recent)
+        again = {word: self.older[word] for word in missing if word in self.older}
+        self.recent.update(again)
+        new = missing.difference(again)
+        plain = set(filter(self._is_plain, new))
+        for encode, some in (self._encode_plain, list(plain)), (self._encode, list(new - plain)):
+            for at in range(0, len(some), AT_ONCE):
+                self.recent.update(zip(some[at:at + AT_ONCE], encode(some[at:at + AT_ONCE]), strict=True))
+
+    def _words(self, text: str) -> list[str]:
+        """Cut a text where its parts encode as they do together; one that holds the mark itself never gets here."""
+        if INNER_SPACE.search(text):
+            return BEFORE_SPACE.split(text)
+        return self.cut.sub("\x1c\\g<0>\x1c", text).replace(" ", "\x1c ").split("\x1c")
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        cuts = [None if any(map(text.__contains__, self.uncut)) or not is_normalized("NFC", text) else self._words(text) for text in texts]
+        self._learn(set().union(*filter(None, cuts)))
+        known = self.recent
+        if len(known) > self.most_words // 2:
+            self.recent, self.older = {}, known
+        for text, words in zip(texts, cuts, strict=True):
+            yield from self._encode([text]) if words is None else [b"".join(map(known.__getitem__, words))]
 
-    def __call__(self, texts: Iterable[str]) -> list[bytes]:
-        out = []
+    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
+        held, size = [], 0
         for text in texts:
-            if any(map(text.__contains__, self.uncut)) or not is_normalized("NFC", text):
-                out += self._encode([text])
-                continue
-            words = _between_spaces(text)
-            if new := set(words).difference(self.known):
-                found = self._encode_new(new)
-                if len(self.known) + len(found) > self.most_words:
-                    out.append(b"".join([found[word] if word in found else self.known[word] for word in words]))
-                    continue
-                self.known.update(found)
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+            held.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        if held:
+            yield from self._encode_together(held)
