@@ -10,7 +10,7 @@ from tickerlake.operators import history as hist
 from tickerlake.operators import marts, pages
 from tickerlake.operators.bronze import bronze_rows
 from tickerlake.operators.indicators import with_indicators
-from tickerlake.plans import dashboard
+from tickerlake.plans import dashboard, reports
 from tickerlake.plans import marts as mart_jobs
 from tickerlake.sources import landings
 from tickerlake.sources.landings import Landings
@@ -41,6 +41,11 @@ def test_indicators_plan_one_exchange_by_ticker(spark):
     assert len(feeding) == 1 and "hashpartitioning(Ticker" in feeding[0], feeding
 
 
+def test_session_gaps_tell_bars_apart_without_their_prices(spark):
+    plan = _plan(reports.exchange_session_gaps(spark, landing("sf0.001")))
+    assert "HashAggregate(keys=[Ticker" in plan and "Close" not in plan
+
+
 def test_each_page_is_parsed_once(spark):
     web_pages = landings.web_pages(spark, landing("sf0.001"))
     by_year = pages.companies_by_year(pages.section_rows(web_pages))

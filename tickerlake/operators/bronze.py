@@ -60,3 +60,13 @@ def bronze_rows(landings: Landings, run_dates=None) -> DataFrame:
     l = landings.for_runs(run_dates)
     outcomes = request_outcomes(l.requests, l.info, l.bars)
     return bronze_from(l.bars, run_winners(outcomes), l.info)
+
+
+def bronze_days(landings: Landings, run_dates=None) -> DataFrame:
+    """``Ticker`` and ``Date`` of the given runs' bronze rows, repeated where a bar landed twice.
+
+    For plans that need no prices: telling repeated bars apart takes whole rows.
+    """
+    l = landings.for_runs(run_dates)
+    winners = run_winners(request_outcomes(l.requests, l.info, l.bars)).select(*RESPONSE_KEY)
+    return l.bars.join(winners, RESPONSE_KEY, "left_semi").select("Ticker", truncate_to_millis("Date").alias("Date"))

@@ -97,18 +97,19 @@ def exchange_session_gaps(history: DataFrame, snapshot: DataFrame, run_date: str
     """Per exchange and local trading day, how many tickers have a bar in one run and in any run.
 
     Covers the twelve months up to the run. A session that the run missed
-    altogether stays, with 0 tickers. A bar that many runs fetched is one row
-    before its day is worked out.
+    altogether stays, with 0 tickers. Both frames need only ``Ticker`` and
+    ``Date`` and may repeat bars: each is one small row per ticker and day
+    before anything is shuffled.
     """
     bars = (history.select("Ticker", "Date", F.lit(0).alias("fetched"))
-            .unionByName(snapshot.select("Ticker", "Date", F.lit(1).alias("fetched")))
-            .groupBy("Ticker", "Date").agg(F.max("fetched").alias("fetched")))
+            .unionByName(snapshot.select("Ticker", "Date", F.lit(1).alias("fetched"))))
     zone, run_day = exchange_zone("Ticker"), run_date_to_day(F.lit(run_date))
-    city = F.translate(F.substring_index(zone, "/", -1), "_", " ")
-    known = (bars.select(city.alias("exchange"), local_day("Date", zone).alias("Date"), "Ticker", "fetched")
+    known = (bars.select("Ticker", local_day("Date", zone).alias("Date"), "fetched")
              .where((F.col("Date") > F.add_months(run_day, -12)) & (F.col("Date") <= run_day))
-             .groupBy("exchange", "Date", "Ticker").agg(F.max("fetched").alias("fetched")))
-    return known.groupBy("exchange", "Date").agg(F.sum("fetched").alias("tickers"), F.count("Ticker").alias("known_tickers"))
+             .groupBy("Ticker", "Date").agg(F.max("fetched").alias("fetched")))
+    city = F.translate(F.substring_index(zone, "/", -1), "_", " ")
+    return (known.groupBy(city.alias("exchange"), "Date")
+            .agg(F.sum("fetched").alias("tickers"), F.count("Ticker").alias("known_tickers")))
 
 
 def price_outliers(changes: DataFrame, cutoff: float = 3.5) -> DataFrame:

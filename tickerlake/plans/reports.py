@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import quality
 from tickerlake.operators.acceptance import request_outcomes
-from tickerlake.operators.bronze import bronze_rows
+from tickerlake.operators.bronze import bronze_days, bronze_rows
 from tickerlake.operators.history import history_candidates
 from tickerlake.plans import sqlparts as sq
 from tickerlake.plans.common import start
@@ -91,4 +91,4 @@ def snapshot_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
 def exchange_session_gaps(spark: SparkSession, landing_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Tickers with a bar per exchange and trading day, in one run and in any, to spot missed sessions."""
     landings, _ = start(spark, landing_dir)
-    return quality.exchange_session_gaps(history_candidates(landings), bronze_rows(landings, [run_date]), run_date)
+    return quality.exchange_session_gaps(history_candidates(landings), bronze_days(landings, [run_date]), run_date)
