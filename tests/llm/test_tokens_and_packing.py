@@ -35,7 +35,7 @@ def test_cached_words_encode_like_whole_texts(name):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_words_used_last_stay_known(name, monkeypatch):
     encoder = Encoder(vocabulary(name), VOCABULARIES[name], most_words=40)
-    list(encoder(["".join(f" a{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(200))]))
+    list(encoder([f" a{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(200)]))
     first = list(encoder(["some newer words, seen again."]))
     monkeypatch.setattr(encoder, "tokenizer", None)
     assert list(encoder(["some newer words, seen again."])) == first
