@@ -8,10 +8,13 @@ import math
 from landing_rows import FETCHED, bar, info, landings, request
 
 from tickerlake.functions.columns import truncate_to_millis
-from tickerlake.operators import marts
+from tickerlake.operators import bronze, marts
 from tickerlake.operators.acceptance import rejects, request_outcomes
 from tickerlake.operators.bronze import bronze_rows, fundamentals_payload
 from tickerlake.operators.silver import to_silver
+from tickerlake.plans.ingest import backfill_runs
+from tickerlake.schemas import BRONZE, BRONZE_TABLE
+from tickerlake.sources import warehouse as wh
 
 COMPLETE = {"marketCap": 2000, "trailingPE": 12.5, "priceToBook": 3.0, "trailingAnnualDividendYield": 0.01,
             "trailingEps": -1.5, "fiftyTwoWeekHigh": 99.0, "fiftyTwoWeekLow": 1.0, "longName": "Made Up Co"}
@@ -60,6 +63,15 @@ def test_bronze_keeps_latest_accepted_response(spark):
     assert all(r.run_date == "20261207" for r in rows.values())
 
 
+def test_more_bars_are_written_by_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(bronze, "TASK_BARS", 1)
+    land = _scenario(spark)
+    backfill_runs(land, str(tmp_path))
+    assert len(list((tmp_path / BRONZE_TABLE / "run_date=20261207").glob("*.parquet"))) > 1
+    written = wh.read_runs(spark, str(tmp_path), BRONZE_TABLE, BRONZE)
+    assert sorted(map(str, written.collect())) == sorted(map(str, bronze_rows(land).collect()))
+
+
 def test_rejects_reasons(spark):
     land = _scenario(spark).for_runs(["20261207"])
     out = {r.request_id: (r.reason, r.error) for r in

@@ -8,6 +8,8 @@ backfill of every landed run.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ from tickerlake.operators.acceptance import RESPONSE_KEY, request_outcomes, run_
 from tickerlake.schemas import BRONZE_COLUMNS, FUNDAMENTAL_COLUMNS, PRICE_COLUMNS
 from tickerlake.sources.landings import Landings
 
+#: Bars that one task joins, tells apart and sorts at a time, at some 500 bytes of memory each.
+TASK_BARS = 500_000
+
+
+def bar_parts(bars: DataFrame) -> int:
+    """How many tasks these bars are dealt to, so that a task's memory does not grow with their number."""
+    return max(bars.sparkSession.sparkContext.defaultParallelism, math.ceil(bars.count() / TASK_BARS))
+
 
 def fundamentals_payload(info: DataFrame) -> DataFrame:
     """Typed fundamentals of every landed payload, one row per ``(batch_id, Ticker)``."""
@@ -31,7 +41,7 @@ def payload_fundamentals(info: DataFrame) -> DataFrame:
                 .agg(*[F.first(c).alias(c) for c in FUNDAMENTAL_COLUMNS]))
 
 
-def bronze_from(bars: DataFrame, winners: DataFrame, info: DataFrame) -> DataFrame:
+def bronze_from(bars: DataFrame, winners: DataFrame, info: DataFrame, parts: int | None = None) -> DataFrame:
     """Bars of the winning responses with their fundamentals, as bronze columns plus ``run_date``.
 
     NaN prices become NULL, dates are truncated to milliseconds, dividends and
@@ -41,8 +51,11 @@ def bronze_from(bars: DataFrame, winners: DataFrame, info: DataFrame) -> DataFra
     the join keys, so it needs no shuffle beyond the join's. Fundamentals are
     attached afterwards by a left join to one row per payload (winners always
     have one), which adds columns but never rows: a plan that uses no
-    fundamentals drops it and never reads the payloads' JSON.
+    fundamentals drops it and never reads the payloads' JSON. With ``parts``
+    the bars are dealt to that many tasks by response, whatever their number.
     """
+    if parts:
+        bars = bars.repartition(parts, *RESPONSE_KEY)
     keys = winners.select("run_date", *RESPONSE_KEY)
     joined = bars.drop("run_date").join(keys, RESPONSE_KEY, "inner")
     cleaned = joined.select(

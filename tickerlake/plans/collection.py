@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.acceptance import request_outcomes, run_winners
-from tickerlake.operators.bronze import bronze_from
 from tickerlake.operators.worklist import listed_tickers, open_requests, worklist
 from tickerlake.plans.common import start
+from tickerlake.plans.ingest import write_bronze_runs
 from tickerlake.schemas import BRONZE, LISTED_BRONZE_TABLE
 from tickerlake.session import DEFAULT_RUN_DATE, stored
 from tickerlake.sources import warehouse as wh
@@ -95,7 +95,7 @@ def ingest_listed_tickers(spark: SparkSession, landing_dir: str, warehouse: str
     listed = listed_tickers(web_pages(spark, landing_dir))
     outcomes = request_outcomes(landings.requests.join(listed, ["run_date", "Ticker"], "left_semi"), landings.info, landings.bars)
     winners = stored(run_winners(outcomes))
-    wh.write_runs(bronze_from(landings.bars, winners, landings.info), root, LISTED_BRONZE_TABLE)
+    write_bronze_runs(landings, winners, root, LISTED_BRONZE_TABLE)
     runs = [row.run_date for row in winners.select("run_date").distinct().collect()]  # one for each day collected
     if not runs:
         return spark.createDataFrame([], wh.with_run_date(BRONZE))

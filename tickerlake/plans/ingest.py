@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.acceptance import rejects, request_outcomes, run_winners
-from tickerlake.operators.bronze import bronze_from, bronze_rows
+from tickerlake.operators.bronze import bar_parts, bronze_from, bronze_rows
 from tickerlake.operators.bronze import fundamentals_payload as parse_payloads
 from tickerlake.plans.common import start
 from tickerlake.plans.sqlparts import PAYLOAD_COLUMNS, bronze_ctes, outcome_ctes, run_filter
@@ -57,11 +57,17 @@ def ingest_run(landings: Landings, root: str, run_date: str) -> bool:
         outcomes.unpersist()
 
 
+def write_bronze_runs(landings: Landings, winners: DataFrame, root: str, table: str = BRONZE_TABLE) -> None:
+    """Replace the snapshots of all runs that have winning responses, with as many tasks as the bars need."""
+    parts = bar_parts(landings.bars)
+    wh.write_runs(bronze_from(landings.bars, winners, landings.info, parts), root, table, parts=parts)
+
+
 def backfill_runs(landings: Landings, root: str) -> None:
     """Write bronze snapshots and rejects of every landed run in one job."""
     outcomes = request_outcomes(landings.requests, landings.info, landings.bars).persist()
     try:
-        wh.write_runs(bronze_from(landings.bars, run_winners(outcomes), landings.info), root, BRONZE_TABLE)
+        write_bronze_runs(landings, run_winners(outcomes), root)
         wh.write_runs(rejects(outcomes), root, REJECTS_TABLE, sort=("request_id",))
     finally:
         outcomes.unpersist()

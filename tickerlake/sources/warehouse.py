@@ -54,15 +54,16 @@ def write_run(df: DataFrame, root: str, table: str, run_date: str, sort=("Ticker
 
 
 def write_runs(df: DataFrame, root: str, table: str, sort=("Ticker", "Date"),
-               partitioned: bool = False) -> None:
+               partitioned: bool = False, parts: int | None = None) -> None:
     """Replace the run folders present in ``df``; other runs stay untouched.
 
     With ``partitioned`` the frame is already range-partitioned by run and
     ticker (as the silver windows leave it), so only a local sort remains.
+    Otherwise ``parts`` tasks sort the rows, if given.
     """
     keys = ["run_date", *sort]
     if not partitioned:
-        df = df.repartitionByRange(*keys)
+        df = df.repartitionByRange(parts, *keys) if parts else df.repartitionByRange(*keys)
     (df.sortWithinPartitions(*keys)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("run_date").parquet(table_path(root, table)))

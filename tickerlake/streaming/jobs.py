@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators.acceptance import rejects, request_outcomes, run_winners
-from tickerlake.operators.bronze import bronze_from
 from tickerlake.operators.history import history_candidates, history_view
 from tickerlake.plans.history import (
     INDICATOR_HISTORY_STORED,
@@ -33,6 +32,7 @@ from tickerlake.plans.history import (
     read_indicator_history,
     refresh_indicators,
 )
+from tickerlake.plans.ingest import write_bronze_runs
 from tickerlake.schemas import (
     BRONZE,
     BRONZE_TABLE,
@@ -79,7 +79,7 @@ def ingest_batch(root: str, staging: str):
             winners = run_winners(outcomes)
             # Acceptance only grows, so a touched run never loses all its rows:
             # replacing the run folders present in the output is enough.
-            wh.write_runs(bronze_from(landings.bars, winners, landings.info), root, BRONZE_TABLE)
+            write_bronze_runs(landings, winners, root)
             run_rejects = rejects(outcomes).persist()
             try:
                 # One write replaces the folders of runs that still have rejects;
