@@ -41,6 +41,21 @@ def test_words_used_last_stay_known(name, monkeypatch):
     assert list(encoder(["some newer words, seen again."])) == first
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_repeated_word_is_looked_up_once(name):
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    encoder = Encoder(vocabulary(name), VOCABULARIES[name])
+    encoder.recent = Counted()
+    list(encoder(["again and again, " * 50] * 3))
+    assert encoder.recent.asked == len(encoder.recent)
+
+
 def test_windows_are_full_and_hold_each_id_once():
     draw = random.Random(3)
     for _ in range(200):

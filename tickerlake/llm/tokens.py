@@ -10,6 +10,8 @@ from itertools import pairwise
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: What a text can be cut before and after, besides before single spaces, so that the parts encode as
@@ -87,20 +89,34 @@ class Encoder:
             for at in range(0, len(some), AT_ONCE):
                 self.recent.update(zip(some[at:at + AT_ONCE], encode(some[at:at + AT_ONCE]), strict=True))
 
-    def _words(self, text: str) -> list[str]:
-        """Cut a text where its parts encode as they do together; one that holds the mark itself never gets here."""
+    def _marked(self, text: str) -> str:
+        """Mark where a text can be cut so that its parts encode as they do together; one that holds the mark itself never gets here."""
         if INNER_SPACE.search(text):
-            return BEFORE_SPACE.split(text)
-        return self.cut.sub("\x1c\\g<0>\x1c", text).replace(" ", "\x1c ").split("\x1c")
+            return BEFORE_SPACE.sub("\x1c", text)
+        return self.cut.sub("\x1c\\g<0>\x1c", text).replace(" ", "\x1c ").replace("\x1c\x1c", "\x1c")
+
+    def _encode_marked(self, texts: list[str]) -> Iterator[bytes]:
+        """Look up each different word once, and place its ids wherever it stands in the texts."""
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), "\x1c")
+        coded = parts.flatten().dictionary_encode()
+        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._learn(set(words))
+        known = list(map(self.recent.__getitem__, words))
+        ids = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        counts, firsts = sizes[which], (np.cumsum(sizes) - sizes)[which]
+        ends = np.cumsum(counts)
+        found = ids[np.repeat(firsts - ends + counts, counts) + np.arange(counts.sum())]
+        bounds = np.append(0, ends)[parts.offsets.to_numpy()].tolist()
+        return (found[start:end].tobytes() for start, end in pairwise(bounds))
 
     def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
-        cuts = [None if any(map(text.__contains__, self.uncut)) or not is_normalized("NFC", text) else self._words(text) for text in texts]
-        self._learn(set().union(*filter(None, cuts)))
-        known = self.recent
-        if len(known) > self.most_words // 2:
-            self.recent, self.older = {}, known
-        for text, words in zip(texts, cuts, strict=True):
-            yield from self._encode([text]) if words is None else [b"".join(map(known.__getitem__, words))]
+        whole = [any(map(text.__contains__, self.uncut)) or not is_normalized("NFC", text) for text in texts]
+        cut = self._encode_marked([self._marked(text) for text, uncut in zip(texts, whole, strict=True) if not uncut])
+        if len(self.recent) > self.most_words // 2:
+            self.recent, self.older = {}, self.recent
+        for text, uncut in zip(texts, whole, strict=True):
+            yield from self._encode([text]) if uncut else [next(cut)]
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         held, size = [], 0
