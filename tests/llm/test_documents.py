@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -194,6 +195,14 @@ def insults():
     return rows
 
 
+def test_learning_takes_little_memory_beyond_its_state():
+    tracemalloc.start()
+    model = toxicity.learn([np.arange(9, dtype=np.uint32), np.arange(5, 14, dtype=np.uint32)] * 40, [1, 0] * 40, passes=3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.hashes) and peak < 4 * 8 * toxicity.COORDINATES
+
+
 def test_toxicity_on_held_out_texts(spark, insults):
     docs = documents(spark, [text for text, _ in insults] + [None, ""])
     labels = spark.createDataFrame([(3 + 7 * n, label if n % 50 else None) for n, (_, label) in enumerate(insults)], "doc_id long, toxic int")

@@ -82,6 +82,11 @@ def documents(spark, texts):
     return spark.createDataFrame([(7 * number, text, "x") for number, text in enumerate(texts)], "doc_id long, text string, start string")
 
 
+def test_long_keys_stay_exact_beside_null_ones(spark):
+    rows = spark.createDataFrame([(2 ** 60 + 1, "one"), (None, "two")], "doc_id long, text string").coalesce(1)
+    assert {row.doc_id for row in pack_documents(rows, vocabulary("word_bpe_49k.json"), end_id=2).collect()} == {2 ** 60 + 1, None}
+
+
 def test_packed_pieces_rebuild_every_document(spark):
     name = "word_bpe_49k.json"
     texts = [*ODD, "word " * 9000, "same", "same"]

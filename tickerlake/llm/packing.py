@@ -7,7 +7,7 @@ import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tickerlake.llm.tokens import WORDS, Encoder
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, window int, step long")
+TYPES = {"long": pa.int64(), "int": pa.int32()}
 
 
 def pack(lengths: list[int], window: int) -> list[list[tuple[int, int, int]]]:
@@ -76,7 +77,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     """Tokenize documents and pack them into windows of ``window`` ids or a smaller power of two.
 
     Each task packs its own documents in pools of about ``pool_tokens`` ids, so
-    nothing is shuffled and memory does not follow the input. Every id, with
+    nothing is shuffled and memory does not follow the input. Texts stay in
+    Arrow's batches until their turn comes. Every id, with
     ``end_id`` after each document, lies in exactly one piece.
 
     Returns a row for each piece: the key, ``start`` and ``length`` in the
@@ -85,12 +87,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
     nearly equal numbers of ids. A null text counts as empty and gives its end
     id, repeated rows are packed each, and an empty input gives no rows.
     """
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder.of_worker(tokenizer, WORDS), end_id.to_bytes(4, "little")
         sequence = step = TaskContext.get().partitionId() << 40
         keys, ids, held = [], [], 0
 
-        def flush() -> pd.DataFrame:
+        def flush() -> pa.RecordBatch:
             nonlocal sequence, step
             windows = pack([len(x) // 4 for x in ids], window)
             sizes = [sum(length for _, _, length in pieces) for pieces in windows]
@@ -103,10 +105,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
                     offset += length
                 sequence += 1
             step += max(dealt) + 1
-            return pd.DataFrame(rows, columns=[field.split()[0] for field in SCHEMA.split(", ")])
+            names, kinds = zip(*(field.split() for field in SCHEMA.split(", ")), strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(column, TYPES[kind]) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
         for batch in batches:
-            for doc, text_ids in zip(batch["id"], encoder(batch["text"]), strict=True):
+            for doc, text_ids in zip(batch["id"].to_pylist(), encoder(text.as_py() for text in batch["text"]), strict=True):
                 keys.append(doc)
                 ids.append(text_ids + end)
                 held += len(ids[-1]) // 4
@@ -117,4 +120,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
             yield flush()
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return rows.mapInPandas(packed, SCHEMA).withColumnRenamed("doc_id", key)
+    return rows.mapInArrow(packed, SCHEMA).withColumnRenamed("doc_id", key)

@@ -71,7 +71,7 @@ def learn(rows: list[np.ndarray], labels: list[int], passes: int, rate: float =
             before = np.sqrt(squares[at])
             squares[at] += error ** 2
             pull[at] += error - (np.sqrt(squares[at]) - before) / rate * now
-    alive = np.append(weights(np.arange(COORDINATES)) != 0, False)
+    alive = np.abs(pull) > l1  # the others weigh 0
     hashes = np.unique(np.concatenate([np.zeros(0, np.uint32), *(row[alive[row % COORDINATES]] for row in rows)]))
     return Model(hashes, weights(hashes.astype(np.int64) % COORDINATES), float(weights(np.array([COORDINATES]))[0]))
 
