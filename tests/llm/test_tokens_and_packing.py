@@ -54,6 +54,9 @@ def test_a_repeated_word_is_looked_up_once(name):
     encoder.recent = Counted()
     list(encoder(["again and again, " * 50] * 3))
     assert encoder.recent.asked == len(encoder.recent)
+    encoder.recent = Counted()
+    list(encoder(["again and again, " * 25_000] * 4))
+    assert encoder.recent.asked == len(encoder.recent)
 
 
 def test_windows_are_full_and_hold_each_id_once():

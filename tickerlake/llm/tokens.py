@@ -29,7 +29,7 @@ BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 #: Words given to the tokenizer at once, which needs far more memory for them than their ids take.
 AT_ONCE = 2000
 #: Characters of texts whose new words are looked for together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 21
 
 
 class Encoder:
@@ -78,16 +78,25 @@ class Encoder:
         starts = [0, *(4 * edges + 4).tolist()] if self.suffix else [*(4 * edges).tolist(), len(found)]
         return [found[start:end] for start, end in pairwise(starts)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Have the ids of words among the recent ones."""
-        missing = words.difference(self.recent)
-        again = {word: self.older[word] for word in missing if word in self.older}
-        self.recent.update(again)
-        new = missing.difference(again)
-        plain = set(filter(self._is_plain, new))
-        for encode, some in (self._encode_plain, list(plain)), (self._encode, list(new - plain)):
+    def _known(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these different words, which are then among the recent ones."""
+        known = list(map(self.recent.get, words))
+        missing = [at for at, found in enumerate(known) if found is None]
+        new = []
+        for at in missing:
+            word = words[at]
+            if word in self.older:
+                self.recent[word] = self.older[word]
+            else:
+                new.append(word)
+        plain = [word for word in new if self._is_plain(word)]
+        others = [word for word in new if not self._is_plain(word)]
+        for encode, some in (self._encode_plain, plain), (self._encode, others):
             for at in range(0, len(some), AT_ONCE):
                 self.recent.update(zip(some[at:at + AT_ONCE], encode(some[at:at + AT_ONCE]), strict=True))
+        for at in missing:
+            known[at] = self.recent[words[at]]
+        return known
 
     def _marked(self, text: str) -> str:
         """Mark where a text can be cut so that its parts encode as they do together; one that holds the mark itself never gets here."""
@@ -99,9 +108,9 @@ class Encoder:
         """Look up each different word once, and place its ids wherever it stands in the texts."""
         parts = pc.split_pattern(pa.array(texts, pa.large_string()), "\x1c")
         coded = parts.flatten().dictionary_encode()
-        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        self._learn(set(words))
-        known = list(map(self.recent.__getitem__, words))
+        # to_pylist would make an Arrow scalar of each word first.
+        words, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        known = self._known(words)
         ids = np.frombuffer(b"".join(known), "<u4")
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         counts, firsts = sizes[which], (np.cumsum(sizes) - sizes)[which]
